@@ -1,0 +1,40 @@
+"""Bounded-memory frequency summaries: a count-min sketch built with DataFrame aggregates.
+
+The sketch has ``depth`` rows of ``width`` counters; row ``d`` counts the items whose
+seeded hash falls in each bucket. It never underestimates: the smallest of an item's
+``depth`` counters is an upper bound of its true count, and exceeds it by more than
+``e / width`` of all items only with probability ``exp(-depth)``. The sketch has at most
+``depth * width`` rows whatever the input size, so it is safe to broadcast.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, functions as F
+
+
+def _bucket(col: str, row: int, width: int):
+    return F.pmod(F.xxhash64(F.lit(row), F.col(col)), F.lit(width))
+
+
+def count_min_sketch(items: DataFrame, col: str, width: int = 1 << 16, depth: int = 4) -> DataFrame:
+    """(row, bucket, count) counters of the items in ``col``."""
+    cells = F.array(*[F.struct(F.lit(d).alias("row"), _bucket(col, d, width).alias("bucket"))
+                      for d in range(depth)])
+    return (items.select(F.explode(cells).alias("c"))
+                 .groupBy(F.col("c.row").alias("row"), F.col("c.bucket").alias("bucket"))
+                 .agg(F.count(F.lit(1)).alias("count")))
+
+
+def with_upper_bound(items: DataFrame, col: str, sketch: DataFrame, width: int = 1 << 16,
+                     depth: int = 4, out: str = "upper") -> DataFrame:
+    """Attach to each item the sketch's upper bound of its count (broadcast lookups)."""
+    bounded = items
+    parts = []
+    for d in range(depth):
+        row = (sketch.where(F.col("row") == d)
+                     .select(F.col("bucket").alias(f"_b{d}"), F.col("count").alias(f"_c{d}")))
+        bounded = (bounded.withColumn(f"_b{d}", _bucket(col, d, width))
+                          .join(F.broadcast(row), f"_b{d}", "left"))
+        parts.append(F.coalesce(F.col(f"_c{d}"), F.lit(0)))
+    bounded = bounded.withColumn(out, F.least(*parts) if depth > 1 else parts[0])
+    return bounded.drop(*[f"_b{d}" for d in range(depth)], *[f"_c{d}" for d in range(depth)])
