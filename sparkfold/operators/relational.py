@@ -82,3 +82,18 @@ def argmax_per_group(df: DataFrame, groups: Sequence[str], score: str, label: st
     best = F.max(F.struct(F.col(score).alias("s"), tie.alias("t"), F.col(label).alias("l")))
     return (df.groupBy(*groups).agg(best.alias("_b"))
               .select(*groups, F.col("_b.l").alias(label), F.col("_b.s").alias(score)))
+
+
+def merge_single_rows(frames: Sequence[DataFrame]) -> DataFrame:
+    """Fold one-row results with disjoint columns into one row, without a join.
+
+    The rows are stacked (missing columns null) and folded with ``max``, which ignores
+    the nulls; each input is a one-row aggregate, so this is a tiny final aggregate.
+    """
+    columns: list[str] = []
+    for f in frames:
+        columns.extend(c for c in f.columns if c not in columns)
+    stacked = frames[0]
+    for f in frames[1:]:
+        stacked = stacked.unionByName(f, allowMissingColumns=True)
+    return stacked.agg(*[F.max(c).alias(c) for c in columns])

@@ -22,3 +22,43 @@ def load_locations_spool(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_taxi_zones(spark: SparkSession, folder: str) -> DataFrame:
     return spool.taxi_zones(read_table(spark, folder, "exports"))
+
+
+# DuckDB statements of the same results. A CSV field is a quoted run or a run without
+# commas and quotes; quotes are then removed and U+0000..U+0020 trimmed.
+
+def _spool_sql(file_name: str, first_title: str, columns: list[str], ints=(), doubles=()) -> str:
+    cols = []
+    for i, c in enumerate(columns, start=1):
+        if c in ints:
+            cols.append(f"CASE WHEN regexp_full_match(f[{i}], '-?[0-9]+') THEN TRY_CAST(f[{i}] AS INTEGER) END AS {c}")
+        elif c in doubles:
+            cols.append(f"CASE WHEN regexp_full_match(replace(f[{i}], ',', '.'), '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?') "
+                        f"THEN TRY_CAST(replace(f[{i}], ',', '.') AS DOUBLE) END AS {c}")
+        else:
+            cols.append(f"f[{i}] AS {c}")
+    return (r"""WITH l AS (
+  SELECT line_no, list_transform(regexp_extract_all(line, '(?:^|,)("[^"]*"|[^,"]*)', 1),
+           lambda x: regexp_replace(replace(x, '"', ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) AS f
+  FROM exports WHERE file_name = '""" + file_name + r"""'
+)
+SELECT line_no, """ + ", ".join(cols) + f"""
+FROM l WHERE len(f) = {len(columns)} AND f[1] <> '' AND f[1] <> '{first_title}'""")
+
+
+LOAD_DEVICES_SPOOL_SQL = _spool_sql(spool.DEVICES_FILE, "ID_APPAREIL", spool.DEVICE_COLUMNS,
+                                    ints=("flag_jam", "flag_connect"))
+LOAD_SOURCES_SPOOL_SQL = _spool_sql(spool.SOURCES_FILE, "ID_SOURCE", spool.SOURCE_COLUMNS,
+                                    ints=("flag_algorithmic", "flag_autoplay"))
+LOAD_LOCATIONS_SPOOL_SQL = _spool_sql(spool.LOCATIONS_FILE, "ID_LOCALISATION", spool.LOCATION_COLUMNS,
+                                      doubles=("longitude", "latitude"))
+
+LOAD_TAXI_ZONES_SQL = r"""
+WITH l AS (
+  SELECT line_no, list_transform(regexp_extract_all(line, '(?:^|,)("[^"]*"|[^,"]*)', 1),
+                                 lambda x: replace(x, '"', '')) AS f
+  FROM exports WHERE file_name = 'taxi/zones.csv' AND line_no > 1
+)
+SELECT line_no, CAST(f[1] AS INTEGER) AS zone_id, f[2] AS borough, f[3] AS zone_name, f[4] AS service_zone
+FROM l WHERE len(f) = 4 AND regexp_full_match(f[1], '-?[0-9]+')
+"""

@@ -238,3 +238,49 @@ WITH k AS (
 SELECT dimension, dim_key, count(*) AS n_rows, count(DISTINCT v) AS n_values
 FROM k WHERE dim_key <> '' GROUP BY 1, 2 HAVING count(DISTINCT v) > 1
 """
+
+_SPOOL_FIELDS = r"""list_transform(regexp_extract_all(line, '(?:^|,)("[^"]*"|[^,"]*)', 1),
+           lambda x: regexp_replace(replace(x, '"', ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'))"""
+
+PLAYS_BY_LOCATION_COUNTRY_SQL = r"""
+WITH l AS (SELECT """ + _SPOOL_FIELDS + r""" AS f FROM exports WHERE file_name = 'mart/locations.csv'),
+d AS (SELECT f[1] AS location_id, max(struct_pack(c := f[4], k := f[6])) AS cc FROM l
+      WHERE len(f) = 10 AND f[1] <> '' AND f[1] <> 'ID_LOCALISATION' GROUP BY 1),
+p AS (
+  SELECT regexp_replace(replace(coalesce(location_id, ''), '"', ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS location_id,
+         regexp_replace(replace(coalesce(user_id, ''), '"', ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS user_id
+  FROM plays
+)
+SELECT d.cc.c AS country, d.cc.k AS continent, count(*) AS plays,
+       count(DISTINCT CASE WHEN p.user_id <> '' THEN p.user_id END) AS listeners
+FROM p JOIN d ON p.location_id = d.location_id GROUP BY 1, 2
+"""
+
+REVENUE_BY_DEVICE_TYPE_SQL = r"""
+WITH l AS (SELECT """ + _SPOOL_FIELDS + r""" AS f FROM exports WHERE file_name = 'mart/devices.csv'),
+d AS (SELECT f[1] AS device_id, max(f[2]) AS device_type FROM l
+      WHERE len(f) = 10 AND f[1] <> '' AND f[1] <> 'ID_APPAREIL' GROUP BY 1),
+c AS (
+  SELECT regexp_replace(replace(coalesce(device_id, ''), '"', ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS device_id,
+         replace(regexp_replace(replace(coalesce(revenue_usd, ''), '"', ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), ',', '.') AS rev
+  FROM plays
+), p AS (
+  SELECT device_id,
+    CASE WHEN rev = '' THEN 0.0 WHEN regexp_full_match(rev, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN TRY_CAST(rev AS DOUBLE) END AS revenue
+  FROM c
+)
+SELECT d.device_type, count(*) AS plays, sum(p.revenue) AS revenue
+FROM p JOIN d ON p.device_id = d.device_id WHERE p.revenue IS NOT NULL GROUP BY 1
+"""
+
+PLAYS_BY_SOURCE_CATEGORY_SQL = r"""
+WITH l AS (SELECT """ + _SPOOL_FIELDS + r""" AS f FROM exports WHERE file_name = 'mart/sources.csv'),
+d AS (SELECT f[1] AS source_id, max(struct_pack(t := f[2], c := f[3])) AS tc FROM l
+      WHERE len(f) = 10 AND f[1] <> '' AND f[1] <> 'ID_SOURCE' GROUP BY 1),
+p AS (
+  SELECT regexp_replace(replace(coalesce(source_id, ''), '"', ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS source_id
+  FROM plays
+)
+SELECT d.tc.t AS source_type, d.tc.c AS source_category, count(*) AS plays
+FROM p JOIN d ON p.source_id = d.source_id GROUP BY 1, 2
+"""
