@@ -10,12 +10,14 @@ hot key of one dimension is spread over the cells of the other axes.
 The grid shape never changes the result: it is the same set of rows as the plain
 chain of inner joins. Cost: dimension ``i`` is copied ``prod(shares) / shares[i]`` times,
 so give larger axes to larger dimensions. Co-partitioned cell joins need
-``spark.sql.requireAllClusterKeysForCoPartition=false`` (set by ``build_session``);
-without it the result is the same but each join shuffles again.
+``spark.sql.requireAllClusterKeysForCoPartition=false`` (set by ``build_session``) and
+at least ``spark.sql.shuffle.partitions`` partitions (the planner re-shuffles a smaller
+partitioning); without either the result is the same but each join shuffles again.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
@@ -51,7 +53,8 @@ def grid_join(fact: DataFrame, dims: Sequence[tuple[DataFrame, str]], shares: Se
     cell = F.lit(0)
     for axis, ((_, key), share) in enumerate(zip(dims, shares)):
         cell = cell + _coordinate(F.col(key), share, axis) * F.lit(strides[axis])
-    out = fact.withColumn(_CELL, cell.cast("int")).repartition(n_cells, _CELL)
+    n_parts = max(n_cells, int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    out = fact.withColumn(_CELL, cell.cast("int")).repartition(n_parts, _CELL)
 
     for axis, (dim, key) in enumerate(dims):
         others = [m for m in range(len(shares)) if m != axis]
@@ -67,6 +70,12 @@ def grid_join(fact: DataFrame, dims: Sequence[tuple[DataFrame, str]], shares: Se
                      .withColumn(_CELL, (_coordinate(F.col(key), shares[axis], axis) * F.lit(strides[axis])
                                          + offset).cast("int"))
                      .drop("_copy")
-                     .repartition(n_cells, _CELL))
+                     .repartition(n_parts, _CELL))
         out = out.join(placed, [_CELL, key], "inner")
     return out.drop(_CELL)
+
+
+def square_shares(n_cells: int) -> tuple[int, int]:
+    """A two-axis grid with at least ``n_cells`` cells, as square as possible."""
+    rows = max(int(math.ceil(math.sqrt(max(n_cells, 1)))), 1)
+    return rows, max(int(math.ceil(n_cells / rows)), 1)

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sparkfold.functions.clean import UNKNOWN, clean, measure, play_date
-from sparkfold.operators.grid import grid_join
+from sparkfold.operators.grid import grid_join, square_shares
 from sparkfold.operators.relational import drop_unknown, greatest_per_key, lookup, top_k
 from sparkfold.plans.dimensions import (listener_age_bands, listener_countries, track_genres)
 from sparkfold.sources import spool
@@ -56,6 +56,12 @@ def plays_quarantine_of(plays: DataFrame) -> DataFrame:
                  .where(F.col("reason").isNotNull()))
 
 
+def plays_rejects_by_reason_of(plays: DataFrame) -> DataFrame:
+    """Rejected play rows per first failing check: a data-quality summary of the load."""
+    return (plays.select(rejection_reason().alias("reason")).where(F.col("reason").isNotNull())
+                 .groupBy("reason").agg(F.count(F.lit(1)).alias("n")))
+
+
 def _content_counts(plays: DataFrame) -> DataFrame:
     cid = clean("content_id").alias("content_id")
     return (plays.select(cid, "n_valid_streams").where(F.col("content_id") != "")
@@ -164,9 +170,14 @@ STAR_COLUMNS = ["user_id", "content_id", "id_date", "logged_at", "genre", "signu
 
 
 def grid_star_join_of(plays: DataFrame, tracks: DataFrame, listeners: DataFrame,
-                      shares: tuple[int, int] = (4, 4)) -> DataFrame:
-    """Plays with their genre and signup country through a hash-grid join."""
+                      shares: tuple[int, int] | None = None) -> DataFrame:
+    """Plays with their genre and signup country through a hash-grid join.
+
+    Without ``shares`` the grid is square with one cell per shuffle partition.
+    """
     fact, genres, countries = _star_inputs(plays, tracks, listeners)
+    if shares is None:
+        shares = square_shares(int(plays.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return grid_join(fact, [(genres, "content_id"), (countries, "user_id")], shares).select(*STAR_COLUMNS)
 
 
@@ -218,6 +229,10 @@ def plays_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return plays_quarantine_of(read_table(spark, folder, "plays"))
 
 
+def plays_rejects_by_reason(spark: SparkSession, folder: str) -> DataFrame:
+    return plays_rejects_by_reason_of(read_table(spark, folder, "plays"))
+
+
 def plays_by_content(spark: SparkSession, folder: str) -> DataFrame:
     return plays_by_content_of(read_table(spark, folder, "plays"), read_table(spark, folder, "tracks"))
 

@@ -55,6 +55,9 @@ SELECT id_date, id_time, user_id, location_id, source_id, content_id, device_id,
 FROM r WHERE reason IS NOT NULL
 """
 
+PLAYS_REJECTS_BY_REASON_SQL = (
+    "SELECT reason, count(*) AS n FROM (" + PLAYS_QUARANTINE_SQL + ") q GROUP BY 1")
+
 _GENRES_CTE = r"""
 g AS (
   SELECT regexp_replace(replace(coalesce(content_id, ''), '"', ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS content_id,

@@ -9,6 +9,7 @@ from tests.conftest import assert_rows_equal, duckdb_rows, folder, spark_rows
 CASES = [
     (plays.load_plays, sql.LOAD_PLAYS_SQL),
     (plays.plays_quarantine, sql.PLAYS_QUARANTINE_SQL),
+    (plays.plays_rejects_by_reason, sql.PLAYS_REJECTS_BY_REASON_SQL),
     (plays.plays_by_content, sql.PLAYS_BY_CONTENT_SQL),
     (plays.plays_by_genre, sql.PLAYS_BY_GENRE_SQL),
     (plays.valid_play_share_by_genre, sql.VALID_PLAY_SHARE_BY_GENRE_SQL),
@@ -33,3 +34,19 @@ CASES = [
 def test_matches_duckdb(spark, query, statement, scale):
     tables = folder(scale)
     assert_rows_equal(spark_rows(query(spark, tables)), duckdb_rows(statement, tables), rel=1e-9)
+
+
+def test_quarantine_reason_order(spark):
+    rows = [(None, "3010", " ", "1", "1", "c", "1", "x", 1, "n/a", 1, None),
+            (None, "3010", "u", "1", "1", '""', "1", "x", 1, "n/a", 1, None),
+            (None, "3010", "u", "1", "1", "c", "1", "x", 1, "n/a", 1, None),
+            (None, "3010", "u", "1", "1", "c", "1", "1,5", 1, "n/a", 1, None),
+            (None, "3010", '"u"', "1", "1", "c", "1", "", 1, "0,015", 1, None)]
+    schema = ("id_date string, id_time string, user_id string, location_id string, source_id string, "
+              "content_id string, device_id string, duration_sec string, n_streams int, revenue_usd string, "
+              "n_valid_streams int, logged_at timestamp")
+    df = spark.createDataFrame(rows, schema)
+    reasons = [r.reason for r in plays.plays_quarantine_of(df).collect()]
+    assert reasons == ["empty_user", "empty_content", "bad_duration", "bad_revenue"]
+    (kept,) = plays.load_plays_of(df).collect()
+    assert (kept.user_id, kept.duration_sec, kept.revenue_usd) == ("u", 0.0, 0.015)
