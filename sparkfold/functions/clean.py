@@ -41,8 +41,8 @@ def measure(col: Column | str) -> Column:
     parsable rows from the rest.
     """
     text = F.replace(clean(col), F.lit(","), F.lit("."))
-    text = F.when(text == "", F.lit("0")).otherwise(text)
-    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
+    return (F.when(text == "", F.lit(0.0))
+             .when(text.rlike(DECIMAL_TEXT), text.try_cast("double")))
 
 
 def truncated(value: Column) -> Column:

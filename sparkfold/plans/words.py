@@ -103,7 +103,7 @@ def top_words_approx_of(documents: DataFrame, k: int = 10, sample_fraction: floa
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "documents").select("text")
+    return read_table(spark, folder, "documents", spread=True).select("text")
 
 
 def word_count(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,14 +23,24 @@ BATCH = "_batch"
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None,
-                 schema: StructType | None = None) -> DataFrame:
-    """Read table ``name`` of ``folder`` (its ``name.parquet`` entry) as a file stream."""
+                 schema: StructType | None = None, spread: bool = True) -> DataFrame:
+    """Read table ``name`` of ``folder`` (its ``name.parquet`` entry) as a file stream.
+
+    With ``spread``, when the table as it stands reads as fewer splits than the session
+    has cores (one unsplittable file), each micro-batch's rows are dealt round-robin over
+    the cores before the per-row work; a table of many splits is read as it is.
+    """
+    current = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
     if schema is None:
-        schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
+        schema = current.schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    stream = reader.parquet(folder)
+    target = spark.sparkContext.defaultParallelism
+    if spread and current.rdd.getNumPartitions() < target:
+        stream = stream.repartition(target)
+    return stream
 
 
 def stream_files(spark: SparkSession, path: str, schema: StructType,

@@ -9,6 +9,25 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` of ``folder``; column pruning and filters reach the scan."""
-    return spark.read.parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
+    """Read table ``name`` of ``folder``; column pruning and filters reach the scan.
+
+    With ``spread`` the rows are dealt over all cores when the scan has fewer splits
+    than the session's parallelism (see ``spread_rows``).
+    """
+    df = spark.read.parquet(table_path(folder, name))
+    return spread_rows(df) if spread else df
+
+
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Deal rows round-robin over the session's cores when the scan is under-split.
+
+    A large input already yields a task per file split and is returned unchanged. A
+    small or unsplittable one (a Parquet file with a single row group reads as one
+    task) is repartitioned, so CPU-heavy parsing and tokenising run in parallel. Only
+    the columns the plan needs are shuffled, since pruning happens below the exchange.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
