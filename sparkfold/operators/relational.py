@@ -97,3 +97,32 @@ def merge_single_rows(frames: Sequence[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         stacked = stacked.unionByName(f, allowMissingColumns=True)
     return stacked.agg(*[F.max(c).alias(c) for c in columns])
+
+
+def group_totals(df: DataFrame, keys: Sequence[str], count: str | None = None,
+                 sums: Sequence[str] = (), means: Sequence[str] = ()) -> DataFrame:
+    """Per group: optional row count, sums and means (each mean is sum over non-null count)."""
+    aggs = []
+    if count:
+        aggs.append(F.count(F.lit(1)).alias(count))
+    aggs += [F.sum(c).alias(c) for c in sums]
+    aggs += [F.avg(c).alias(f"avg_{c}") for c in means]
+    return df.groupBy(*keys).agg(*aggs)
+
+
+def group_distinct(df: DataFrame, keys: Sequence[str], distinct: str, sums: Sequence[str] = (),
+                   distinct_name: str | None = None) -> DataFrame:
+    """Exact distinct count of one column with plain sums, per group.
+
+    Grouped by (keys, distinct) first and then by keys, so both steps combine map-side
+    and no expand of the input is needed.
+    """
+    inner = df.groupBy(*keys, distinct).agg(*[F.sum(c).alias(c) for c in sums])
+    return inner.groupBy(*keys).agg(F.count(F.col(distinct)).alias(distinct_name or f"n_{distinct}"),
+                                    *[F.sum(c).alias(c) for c in sums])
+
+
+def sort_by(df: DataFrame, keys: Sequence[str], descending: bool = False) -> DataFrame:
+    """Rows in ascending or descending order of ``keys`` (strings in code-point order), nulls last."""
+    order = [F.col(k).desc_nulls_last() if descending else F.col(k).asc_nulls_last() for k in keys]
+    return df.orderBy(*order)
