@@ -31,7 +31,8 @@ def genre_counts_stream(plays: DataFrame, genres: DataFrame) -> DataFrame:
 
 def hourly_trip_counts_stream(trips: DataFrame) -> DataFrame:
     """Running count of trips per pickup hour. No watermark: late trips still count."""
-    return (trips.groupBy(F.date_trunc("hour", "pickup_at").alias("window_start"))
+    start = F.date_trunc("hour", "pickup_at").cast("timestamp_ntz")
+    return (trips.groupBy(start.alias("window_start"))
                  .agg(F.count(F.lit(1)).alias("n")))
 
 

@@ -26,7 +26,7 @@ def test_stream_trips_by_hour_equals_batch(spark):
     tables = folder("sf0.01")
     got = spark_rows(counts.stream_trips_by_hour(spark, tables))
     trips = spark.read.parquet(f"{tables}/taxi_trips.parquet")
-    want = spark_rows(trips.groupBy(F.date_trunc("hour", "pickup_at").alias("w")).count())
+    want = spark_rows(trips.groupBy(F.date_trunc("hour", "pickup_at").cast("timestamp_ntz").alias("w")).count())
     assert_rows_equal(got, want)
 
 
