@@ -11,6 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from sparkfold.session import list_subfolders, path_exists
+
 from sparkfold.functions.clean import clean
 from sparkfold.operators.relational import greatest_per_key
 from sparkfold.tables import read_table
@@ -85,15 +87,9 @@ def merge_latest_profiles(spark: SparkSession, snapshots: DataFrame, table: str)
 
 def current_profiles_version(spark: SparkSession, table: str) -> str | None:
     """Folder of the newest finished version of the profile table, or None."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    versions = sorted(str(s.getPath().getName()) for s in fs.listStatus(path)
-                      if s.isDirectory() and str(s.getPath().getName()).startswith("v="))
+    versions = [name for name in list_subfolders(spark, table) if name.startswith("v=")]
     for name in reversed(versions):
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{table.rstrip('/')}/{name}/_SUCCESS")):
+        if path_exists(spark, f"{table.rstrip('/')}/{name}/_SUCCESS"):
             return f"{table.rstrip('/')}/{name}"
     return None
 
@@ -105,6 +101,14 @@ def read_profiles_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(current)
 
 
+def listening_hours_by_tier_of(snapshots: DataFrame) -> DataFrame:
+    """Listeners, total and mean listening hours per tier, from each listener's latest snapshot."""
+    latest = latest_profiles_of(snapshots)
+    return latest.groupBy("tier").agg(F.count(F.lit(1)).alias("listeners"),
+                                      F.sum("listening_hours").alias("total_hours"),
+                                      F.avg("listening_hours").alias("avg_hours"))
+
+
 def dimension_key_conflicts_of(listeners: DataFrame, tracks: DataFrame) -> DataFrame:
     """Keys whose repeated rows carry more than one distinct cleaned attribute value.
 
@@ -135,6 +139,10 @@ def listener_profile_latest(spark: SparkSession, folder: str) -> DataFrame:
     return latest_profiles_of(read_table(spark, folder, "listener_profiles"))
 
 
+def listening_hours_by_tier(spark: SparkSession, folder: str) -> DataFrame:
+    return listening_hours_by_tier_of(read_table(spark, folder, "listener_profiles"))
+
+
 def dimension_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return dimension_key_conflicts_of(read_table(spark, folder, "listeners"),
                                       read_table(spark, folder, "tracks"))

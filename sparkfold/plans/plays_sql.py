@@ -287,3 +287,6 @@ p AS (
 SELECT d.tc.t AS source_type, d.tc.c AS source_category, count(*) AS plays
 FROM p JOIN d ON p.source_id = d.source_id GROUP BY 1, 2
 """
+
+LISTENING_HOURS_BY_TIER_SQL = "SELECT tier, count(*) AS listeners, sum(listening_hours) AS total_hours, " \
+    "avg(listening_hours) AS avg_hours FROM (" + LISTENER_PROFILE_LATEST_SQL + ") l GROUP BY 1"

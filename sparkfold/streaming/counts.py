@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from sparkfold.functions.clean import clean, play_date
 from sparkfold.functions.text import raw_tokens
 from sparkfold.plans.dimensions import track_genres
-from sparkfold.session import new_run_dir
+from sparkfold.session import new_run_dir, path_exists
 from sparkfold.streaming.state_table import read_current, run_update_query, stream_table
 from sparkfold.tables import read_table
 
@@ -65,17 +65,11 @@ def watermarked_hourly_plays_stream(plays: DataFrame, lateness: str = "1 day") -
 def _genres_snapshot(spark: SparkSession, tracks: DataFrame, location: str) -> DataFrame:
     """The static genre lookup, written once under ``location`` so batches reuse it."""
     path = f"{location.rstrip('/')}/genres"
-    if not _exists(spark, path + "/_SUCCESS"):
+    if not path_exists(spark, path + "/_SUCCESS"):
         track_genres(tracks).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def run_stream_word_count(spark: SparkSession, documents: DataFrame, location: str) -> DataFrame:
     run_update_query(word_counts_stream(documents), location)
     return read_current(spark, location, ["word"])

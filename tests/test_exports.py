@@ -14,6 +14,8 @@ CASES = [
     (mart_exports.load_sources_spool, mart_exports.LOAD_SOURCES_SPOOL_SQL),
     (mart_exports.load_locations_spool, mart_exports.LOAD_LOCATIONS_SPOOL_SQL),
     (mart_exports.load_taxi_zones, mart_exports.LOAD_TAXI_ZONES_SQL),
+    (mart_exports.load_taxi_zones, mart_exports.LOAD_TAXI_ZONES_SQL),
+    (mart_exports.spool_rejects, mart_exports.SPOOL_REJECTS_SQL),
     (plays.plays_by_location_country, sql.PLAYS_BY_LOCATION_COUNTRY_SQL),
     (plays.revenue_by_device_type, sql.REVENUE_BY_DEVICE_TYPE_SQL),
     (plays.plays_by_source_category, sql.PLAYS_BY_SOURCE_CATEGORY_SQL),

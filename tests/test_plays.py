@@ -22,6 +22,8 @@ CASES = [
     (dimensions.unique_tracks, sql.UNIQUE_TRACKS_SQL),
     (dimensions.listener_profile_latest, sql.LISTENER_PROFILE_LATEST_SQL),
     (dimensions.dimension_key_conflicts, sql.DIMENSION_KEY_CONFLICTS_SQL),
+    (dimensions.dimension_key_conflicts, sql.DIMENSION_KEY_CONFLICTS_SQL),
+    (dimensions.listening_hours_by_tier, sql.LISTENING_HOURS_BY_TIER_SQL),
     (tpch.load_customers_tbl, tpch.LOAD_CUSTOMERS_TBL_SQL),
     (tpch.load_orders_tbl, tpch.LOAD_ORDERS_TBL_SQL),
     (tpch.customer_order_comments, tpch.CUSTOMER_ORDER_COMMENTS_SQL),
