@@ -120,11 +120,17 @@ def plays_per_day_of(plays: DataFrame) -> DataFrame:
         F.count_if(F.col("user_id") != "").alias("listeners"))
 
 
-def daily_active_listeners_approx_of(plays: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct listeners per play date, in bounded memory."""
+def daily_active_listeners_approx_of(plays: DataFrame, lg_k: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct listeners per play date, in bounded memory.
+
+    Uses Spark's DataSketches HLL sketch with 2^lg_k buckets (relative standard error
+    about 1.04 / sqrt(2^lg_k), 0.8 % for the default): a day's sketch stays sparse and
+    near exact while it is small and never exceeds a few kilobytes. The sketches merge,
+    so per-day results can be rolled up without rereading plays.
+    """
     user = F.when(F.col("user_id") != "", F.col("user_id"))
     return (_dated_users(plays).groupBy("play_date")
-            .agg(F.approx_count_distinct(user, rsd).cast("double").alias("listeners_est")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(user, lg_k)).cast("double").alias("listeners_est")))
 
 
 def avg_revenue_by_country_age_of(plays: DataFrame, listeners: DataFrame,

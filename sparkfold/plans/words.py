@@ -66,10 +66,10 @@ def word_count_profile_of(documents: DataFrame) -> DataFrame:
                          for c in ("lines", "tokens", "distinct_words")])
 
 
-def distinct_words_approx_of(documents: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of the number of distinct raw tokens."""
-    return (raw_tokens(documents).agg(F.approx_count_distinct("word", rsd).cast("double")
-                                      .alias("distinct_words_est")))
+def distinct_words_approx_of(documents: DataFrame, lg_k: int = 14) -> DataFrame:
+    """HyperLogLog estimate of the number of distinct raw tokens (DataSketches HLL, 2^lg_k buckets)."""
+    est = F.hll_sketch_estimate(F.hll_sketch_agg(F.col("word"), lg_k))
+    return raw_tokens(documents).agg(est.cast("double").alias("distinct_words_est"))
 
 
 def top_words_approx_of(documents: DataFrame, k: int = 10, sample_fraction: float = 0.05,

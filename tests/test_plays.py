@@ -52,3 +52,12 @@ def test_quarantine_reason_order(spark):
     assert reasons == ["empty_user", "empty_content", "bad_duration", "bad_revenue"]
     (kept,) = plays.load_plays_of(df).collect()
     assert (kept.user_id, kept.duration_sec, kept.revenue_usd) == ("u", 0.0, 0.015)
+
+
+def test_daily_listeners_estimate_within_five_percent(spark):
+    tables = folder("sf0.01")
+    exact = dict(spark_rows(plays.plays_per_day(spark, tables).select("play_date", "listeners")))
+    est = dict(spark_rows(plays.daily_active_listeners_approx(spark, tables)))
+    assert set(est) == set(exact)
+    for day, n in exact.items():
+        assert abs(est[day] - n) <= 0.05 * n
