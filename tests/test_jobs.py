@@ -57,3 +57,26 @@ def test_profile_merge_is_idempotent_and_order_free(spark, scratch_dir):
     assert_rows_equal(spark_rows(dimensions.read_profiles_table(spark, table)), want)
     dimensions.merge_latest_profiles(spark, snaps, table)
     assert_rows_equal(spark_rows(dimensions.read_profiles_table(spark, table)), want)
+
+
+def test_mart_report_job_writes_one_line_per_group(spark, scratch_dir):
+    from sparkfold.plans import subscriptions
+    tables = folder("sf0.01")
+    path = jobs.run_job(spark, "churn_by_offer_continent", tables, scratch_dir)
+    parts = spark.read.text(path).selectExpr("split(value, '\\t', -1) AS p")
+    back = parts.selectExpr("p[0] AS offer_type", "p[1] AS continent", "CAST(p[2] AS BIGINT) AS cancellations")
+    assert_rows_equal(spark_rows(back), spark_rows(subscriptions.churn_by_offer_continent(spark, tables)))
+    assert os.path.basename(path).startswith("churn_by_offer_continent-")
+
+
+def test_every_report_has_a_job():
+    import importlib
+    names = set(jobs.JOBS) | set(jobs.TABLE_REPORTS)
+    for module in ("plays", "retail", "subscriptions", "taxi", "transit", "words", "tpch", "mart_exports",
+                   "dimensions"):
+        mod = importlib.import_module(f"sparkfold.plans.{module}")
+        for name in dir(mod):
+            fn = getattr(mod, name)
+            if callable(fn) and getattr(fn, "__module__", "") == mod.__name__ and not name.startswith("_") \
+                    and fn.__code__.co_varnames[:2] == ("spark", "folder"):
+                assert name in names, name
