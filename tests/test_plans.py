@@ -97,3 +97,12 @@ def test_top_words_prefix_of_sorted_word_count(spark):
     tables = folder("sf0.001")
     counts = sorted(spark_rows(words.word_count(spark, tables)), key=lambda r: (-r[1], r[0]))[:10]
     assert [(w, n) for _, w, n in spark_rows(words.top_words(spark, tables))] == counts
+
+
+def test_per_group_top_k_limits_before_the_shuffle(spark):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(transit.top_stations(spark, folder("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "WindowGroupLimit" in plan and "Partial" in plan
