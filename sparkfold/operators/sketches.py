@@ -16,10 +16,15 @@ def _bucket(col: str, row: int, width: int):
     return F.pmod(F.xxhash64(F.lit(row), F.col(col)), F.lit(width))
 
 
+def sketch_cells(col: str, width: int = 1 << 16, depth: int = 4):
+    """The ``depth`` (row, bucket) counter cells an item adds to."""
+    return F.array(*[F.struct(F.lit(d).alias("row"), _bucket(col, d, width).alias("bucket"))
+                     for d in range(depth)])
+
+
 def count_min_sketch(items: DataFrame, col: str, width: int = 1 << 16, depth: int = 4) -> DataFrame:
     """(row, bucket, count) counters of the items in ``col``."""
-    cells = F.array(*[F.struct(F.lit(d).alias("row"), _bucket(col, d, width).alias("bucket"))
-                      for d in range(depth)])
+    cells = sketch_cells(col, width, depth)
     return (items.select(F.explode(cells).alias("c"))
                  .groupBy(F.col("c.row").alias("row"), F.col("c.bucket").alias("bucket"))
                  .agg(F.count(F.lit(1)).alias("count")))
@@ -27,7 +32,10 @@ def count_min_sketch(items: DataFrame, col: str, width: int = 1 << 16, depth: in
 
 def with_upper_bound(items: DataFrame, col: str, sketch: DataFrame, width: int = 1 << 16,
                      depth: int = 4, out: str = "upper") -> DataFrame:
-    """Attach to each item the sketch's upper bound of its count (broadcast lookups)."""
+    """Attach to each item the sketch's upper bound of its count (broadcast lookups).
+
+    ``sketch`` should be materialised (checkpointed or written): it is read once per row.
+    """
     bounded = items
     parts = []
     for d in range(depth):

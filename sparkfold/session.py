@@ -60,6 +60,17 @@ def work_dir(spark: SparkSession) -> str:
     return folder
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint()`` write under the shared working folder."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    folder = work_dir(spark)
+    sc.setCheckpointDir(folder)
+    return folder
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A folder under the working folder that no earlier run has used."""
     return os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
