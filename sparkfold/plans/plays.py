@@ -62,6 +62,34 @@ def plays_rejects_by_reason_of(plays: DataFrame) -> DataFrame:
                  .groupBy("reason").agg(F.count(F.lit(1)).alias("n")))
 
 
+def play_hour(id_time) -> F.Column:
+    """Hour of day (0 to 23) of a ``30HH`` time key; null when the key is not one."""
+    t = clean(id_time)
+    return F.when(t.rlike(r"^30([01][0-9]|2[0-3])$"), F.substring(t, 3, 2).cast("int"))
+
+
+def plays_by_hour_of_day_of(plays: DataFrame) -> DataFrame:
+    """Play rows and distinct listeners per hour of the day, to find the listening peaks."""
+    p = (plays.select(play_hour(F.col("id_time")).alias("hour"), clean("user_id").alias("user_id"))
+              .where(F.col("hour").isNotNull()))
+    per_user = p.groupBy("hour", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_user.groupBy("hour").agg(F.sum("n").cast("long").alias("plays"),
+                                        F.count_if(F.col("user_id") != "").alias("listeners"))
+
+
+def late_play_share_by_day_of(plays: DataFrame, late_after_hours: int = 24) -> DataFrame:
+    """Per play date: plays with a valid date and hour, those logged more than
+    ``late_after_hours`` after the start of their play hour, and the late share."""
+    day = play_date("id_date")
+    hour = play_hour(F.col("id_time"))
+    # Wall-clock arithmetic (timestamp without time zone), like logged_at itself.
+    played = day.cast("timestamp_ntz") + F.make_interval(hours=hour)
+    late = F.col("logged_at") > played + F.make_interval(hours=F.lit(late_after_hours))
+    p = plays.select(day.alias("play_date"), late.alias("late")).where(F.col("late").isNotNull())
+    out = p.groupBy("play_date").agg(F.count(F.lit(1)).alias("plays"), F.count_if("late").alias("late_plays"))
+    return out.withColumn("late_share", F.col("late_plays") / F.col("plays"))
+
+
 def _content_counts(plays: DataFrame) -> DataFrame:
     cid = clean("content_id").alias("content_id")
     return (plays.select(cid, "n_valid_streams").where(F.col("content_id") != "")
@@ -239,6 +267,14 @@ def plays_rejects_by_reason(spark: SparkSession, folder: str) -> DataFrame:
     return plays_rejects_by_reason_of(read_table(spark, folder, "plays", spread=True))
 
 
+def plays_by_hour_of_day(spark: SparkSession, folder: str) -> DataFrame:
+    return plays_by_hour_of_day_of(read_table(spark, folder, "plays", spread=True))
+
+
+def late_play_share_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return late_play_share_by_day_of(read_table(spark, folder, "plays", spread=True))
+
+
 def plays_by_content(spark: SparkSession, folder: str) -> DataFrame:
     return plays_by_content_of(read_table(spark, folder, "plays", spread=True), read_table(spark, folder, "tracks"))
 

@@ -290,3 +290,34 @@ FROM p JOIN d ON p.source_id = d.source_id GROUP BY 1, 2
 
 LISTENING_HOURS_BY_TIER_SQL = "SELECT tier, count(*) AS listeners, sum(listening_hours) AS total_hours, " \
     "avg(listening_hours) AS avg_hours FROM (" + LISTENER_PROFILE_LATEST_SQL + ") l GROUP BY 1"
+
+PLAYS_BY_HOUR_OF_DAY_SQL = r"""
+WITH c AS (
+  SELECT regexp_replace(replace(coalesce(id_time, ''), '"', ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS t,
+         regexp_replace(replace(coalesce(user_id, ''), '"', ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS user_id
+  FROM plays
+)
+SELECT CAST(substr(t, 3, 2) AS INTEGER) AS hour, count(*) AS plays,
+       count(DISTINCT CASE WHEN user_id <> '' THEN user_id END) AS listeners
+FROM c WHERE regexp_full_match(t, '30([01][0-9]|2[0-3])') GROUP BY 1
+"""
+
+LATE_PLAY_SHARE_BY_DAY_SQL = r"""
+WITH c AS (
+  SELECT regexp_replace(replace(coalesce(id_date, ''), '"', ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS d,
+         regexp_replace(replace(coalesce(id_time, ''), '"', ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS t,
+         logged_at
+  FROM plays
+), p AS (
+  SELECT t, logged_at,
+    CASE WHEN regexp_full_match(d, '[0-9]{8}') THEN CAST(try_strptime(d, '%Y%m%d') AS DATE)
+         WHEN regexp_full_match(d, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(d AS DATE) END AS play_date
+  FROM c
+), e AS (
+  SELECT play_date, logged_at > CAST(play_date AS TIMESTAMP) + to_hours(CAST(substr(t, 3, 2) AS INTEGER) + 24) AS late
+  FROM p WHERE play_date IS NOT NULL AND regexp_full_match(t, '30([01][0-9]|2[0-3])')
+)
+SELECT play_date, count(*) AS plays, count(*) FILTER (WHERE late) AS late_plays,
+       count(*) FILTER (WHERE late) / count(*) AS late_share
+FROM e GROUP BY 1
+"""

@@ -15,6 +15,9 @@ CASES = [
     (plays.valid_play_share_by_genre, sql.VALID_PLAY_SHARE_BY_GENRE_SQL),
     (plays.top_tracks, sql.TOP_TRACKS_SQL),
     (plays.plays_per_day, sql.PLAYS_PER_DAY_SQL),
+    (plays.plays_per_day, sql.PLAYS_PER_DAY_SQL),
+    (plays.plays_by_hour_of_day, sql.PLAYS_BY_HOUR_OF_DAY_SQL),
+    (plays.late_play_share_by_day, sql.LATE_PLAY_SHARE_BY_DAY_SQL),
     (plays.avg_revenue_by_country_age, sql.AVG_REVENUE_BY_COUNTRY_AGE_SQL),
     (plays.avg_duration_by_country_age_genre, sql.AVG_DURATION_BY_COUNTRY_AGE_GENRE_SQL),
     (plays.grid_star_join, sql.GRID_STAR_JOIN_SQL),
