@@ -11,8 +11,12 @@ from pyspark.sql import SparkSession
 # Settings every job relies on. AQE re-plans joins from runtime sizes (broadcasting a
 # dimension only once its real size is known) and splits skewed partitions. Letting a
 # join reuse a partitioning on a subset of its keys lets the grid join shuffle each
-# table once.
+# table once. Streaming state lives in RocksDB (off the JVM heap, incremental
+# checkpoints), so running counts can grow with the vocabulary or key space.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -75,3 +75,15 @@ def test_watermark_drops_plays_of_closed_windows(spark, scratch_dir):
     got = sorted((r.window_start.day, r.window_start.hour, r.plays) for r in out.collect())
     # The Jan 10 window is still open when the input ends, so it is not emitted yet.
     assert got == [(1, 10, 1), (1, 11, 1), (5, 8, 1), (5, 9, 1)]
+
+
+def test_replayed_batch_never_double_counts(spark, scratch_dir):
+    from sparkfold.streaming.state_table import update_writer
+    location = os.path.join(scratch_dir, "replay")
+    write = update_writer(os.path.join(location, "table"))
+    first = spark.createDataFrame([("a", 2), ("b", 1)], "word string, n long")
+    write(first, 0)
+    write(first, 0)  # the same batch replayed after a failure
+    write(spark.createDataFrame([("a", 5)], "word string, n long"), 1)
+    got = sorted(spark_rows(read_current(spark, location, ["word"])))
+    assert got == [("a", 5), ("b", 1)]
