@@ -71,32 +71,36 @@ def _genres_snapshot(spark: SparkSession, tracks: DataFrame, location: str) -> D
 
 
 def run_stream_word_count(spark: SparkSession, documents: DataFrame, location: str) -> DataFrame:
-    run_update_query(word_counts_stream(documents), location)
-    return read_current(spark, location, ["word"])
+    counts = word_counts_stream(documents)
+    run_update_query(counts, location)
+    return read_current(spark, location, ["word"], counts.schema)
 
 
 def run_stream_plays_by_genre(spark: SparkSession, plays: DataFrame, tracks: DataFrame,
                               location: str) -> DataFrame:
     genres = _genres_snapshot(spark, tracks, location)
-    run_update_query(genre_counts_stream(plays, genres), location)
-    return read_current(spark, location, ["genre"])
+    counts = genre_counts_stream(plays, genres)
+    run_update_query(counts, location)
+    return read_current(spark, location, ["genre"], counts.schema)
 
 
 def run_stream_trips_by_hour(spark: SparkSession, trips: DataFrame, location: str) -> DataFrame:
-    run_update_query(hourly_trip_counts_stream(trips), location)
-    return read_current(spark, location, ["window_start"])
+    counts = hourly_trip_counts_stream(trips)
+    run_update_query(counts, location)
+    return read_current(spark, location, ["window_start"], counts.schema)
 
 
 def run_late_plays_by_hour(spark: SparkSession, plays: DataFrame, location: str,
                            lateness: str = "1 day") -> DataFrame:
     """Append finished hourly windows to a Parquet file sink (exactly-once by its log)."""
     out = f"{location.rstrip('/')}/table"
-    query = (watermarked_hourly_plays_stream(plays, lateness).writeStream.outputMode("append")
+    windows = watermarked_hourly_plays_stream(plays, lateness)
+    query = (windows.writeStream.outputMode("append")
              .format("parquet").option("path", out)
              .option("checkpointLocation", f"{location.rstrip('/')}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(out)
+    return spark.read.schema(windows.schema).parquet(out)
 
 
 # Jobs over a folder of tables: each run keeps its state in a new folder under the

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 from sparkfold.operators.relational import greatest_per_key
+from sparkfold.session import is_folder, path_exists
 
 BATCH = "_batch"
 
@@ -30,13 +31,17 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
     has cores (one unsplittable file), each micro-batch's rows are dealt round-robin over
     the cores before the per-row work; a table of many splits is read as it is.
     """
-    current = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    current = spark.read.parquet(path)
     if schema is None:
         schema = current.schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    stream = reader.parquet(folder)
+    if is_folder(spark, path):
+        stream = reader.parquet(path)  # a table written as a folder of part files
+    else:
+        stream = reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
     target = spark.sparkContext.defaultParallelism
     if spread and current.rdd.getNumPartitions() < target:
         stream = stream.repartition(target)
@@ -79,9 +84,17 @@ def run_update_query(aggregate: DataFrame, location: str, query_name: str | None
     return writer.start()
 
 
-def read_current(spark: SparkSession, location: str, keys: Sequence[str]) -> DataFrame:
-    """Current state of the running table at ``location``: the latest row per key."""
+def read_current(spark: SparkSession, location: str, keys: Sequence[str],
+                 schema: StructType | None = None) -> DataFrame:
+    """Current state of the running table at ``location``: the latest row per key.
+
+    Before any batch has produced a row the table is empty; ``schema`` then gives its columns.
+    """
     table = f"{location.rstrip('/')}/table"
+    if not path_exists(spark, table):
+        if schema is None:
+            raise FileNotFoundError(f"no running table under {location}")
+        return spark.createDataFrame([], schema)
     updates = spark.read.option("recursiveFileLookup", "true").parquet(table)
     values = [c for c in updates.columns if c not in keys and c != BATCH]
     return greatest_per_key(updates, list(keys), [BATCH, *values]).select(*keys, *values)

@@ -87,3 +87,14 @@ def test_replayed_batch_never_double_counts(spark, scratch_dir):
     write(spark.createDataFrame([("a", 5)], "word string, n long"), 1)
     got = sorted(spark_rows(read_current(spark, location, ["word"])))
     assert got == [("a", 5), ("b", 1)]
+
+
+def test_streams_read_tables_written_as_folders_and_empty_sources(spark, scratch_dir):
+    tables = os.path.join(scratch_dir, "tables")
+    docs = spark.createDataFrame([(1, "a b a"), (2, None)], "doc_id long, text string")
+    docs.repartition(2).write.parquet(os.path.join(tables, "documents.parquet"))
+    got = sorted(spark_rows(counts.stream_word_count(spark, tables)))
+    assert got == [("a", 2), ("b", 1)]
+    empty = spark.createDataFrame([], "doc_id long, text string")
+    empty.write.parquet(os.path.join(scratch_dir, "empty", "documents.parquet"))
+    assert spark_rows(counts.stream_word_count(spark, os.path.join(scratch_dir, "empty"))) == []
