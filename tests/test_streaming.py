@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from sparkfold.plans import plays, taxi, words
+from sparkfold.plans import plays, words
 from sparkfold.streaming import counts
 from sparkfold.streaming.state_table import read_current, run_update_query, stream_files
 from tests.conftest import assert_rows_equal, folder, spark_rows

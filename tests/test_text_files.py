@@ -2,7 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
 
 from sparkfold.operators.relational import group_distinct, group_totals, sort_by
 from sparkfold.plans import words
