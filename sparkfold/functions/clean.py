@@ -57,6 +57,12 @@ def play_date(col: Column | str) -> Column:
             .when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd")))
 
 
+def time_key_hour(col: Column | str) -> Column:
+    """Hour of day (0 to 23) of a ``30HH`` time-of-day key; null when the key is not one."""
+    text = clean(col)
+    return F.when(text.rlike(r"^30([01][0-9]|2[0-3])$"), F.substring(text, 3, 2).cast("int"))
+
+
 def us_date(col: Column | str) -> Column:
     """A date written M/d/yyyy (leading zeros optional, four-digit year); else null."""
     text = _c(col)

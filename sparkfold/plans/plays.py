@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sparkfold.functions.clean import UNKNOWN, clean, measure, play_date
+from sparkfold.functions.clean import UNKNOWN, clean, measure, play_date, time_key_hour
 from sparkfold.operators.grid import grid_join, square_shares
 from sparkfold.operators.relational import drop_unknown, greatest_per_key, lookup, top_k
 from sparkfold.plans.dimensions import (listener_age_bands, listener_countries, track_genres)
@@ -62,15 +62,9 @@ def plays_rejects_by_reason_of(plays: DataFrame) -> DataFrame:
                  .groupBy("reason").agg(F.count(F.lit(1)).alias("n")))
 
 
-def play_hour(id_time) -> F.Column:
-    """Hour of day (0 to 23) of a ``30HH`` time key; null when the key is not one."""
-    t = clean(id_time)
-    return F.when(t.rlike(r"^30([01][0-9]|2[0-3])$"), F.substring(t, 3, 2).cast("int"))
-
-
 def plays_by_hour_of_day_of(plays: DataFrame) -> DataFrame:
     """Play rows and distinct listeners per hour of the day, to find the listening peaks."""
-    p = (plays.select(play_hour(F.col("id_time")).alias("hour"), clean("user_id").alias("user_id"))
+    p = (plays.select(time_key_hour("id_time").alias("hour"), clean("user_id").alias("user_id"))
               .where(F.col("hour").isNotNull()))
     per_user = p.groupBy("hour", "user_id").agg(F.count(F.lit(1)).alias("n"))
     return per_user.groupBy("hour").agg(F.sum("n").cast("long").alias("plays"),
@@ -81,7 +75,7 @@ def late_play_share_by_day_of(plays: DataFrame, late_after_hours: int = 24) -> D
     """Per play date: plays with a valid date and hour, those logged more than
     ``late_after_hours`` after the start of their play hour, and the late share."""
     day = play_date("id_date")
-    hour = play_hour(F.col("id_time"))
+    hour = time_key_hour("id_time")
     # Wall-clock arithmetic (timestamp without time zone), like logged_at itself.
     played = day.cast("timestamp_ntz") + F.make_interval(hours=hour)
     late = F.col("logged_at") > played + F.make_interval(hours=F.lit(late_after_hours))

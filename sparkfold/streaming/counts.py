@@ -7,10 +7,9 @@ be restarted. Run to completion, the running jobs equal their batch counterparts
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sparkfold.functions.clean import clean, play_date
+from sparkfold.functions.clean import clean, play_date, time_key_hour
 from sparkfold.functions.text import raw_tokens
 from sparkfold.plans.dimensions import track_genres
 from sparkfold.session import new_run_dir, path_exists
@@ -38,8 +37,7 @@ def hourly_trip_counts_stream(trips: DataFrame) -> DataFrame:
 
 def play_event_time(id_date, id_time):
     """Event time of a play: its date plus the hour of its ``30HH`` time key (null if invalid)."""
-    t = clean(id_time)
-    hour = F.when(t.rlike(r"^30([01][0-9]|2[0-3])$"), F.substring(t, 3, 2).cast("int"))
+    hour = time_key_hour(id_time)
     day = play_date(id_date)
     return F.timestamp_seconds(F.unix_date(day).cast("long") * 86400 + hour.cast("long") * 3600)
 
@@ -127,8 +125,6 @@ def late_plays_by_hour_watermarked(spark: SparkSession, folder: str) -> DataFram
                                   new_run_dir(spark, "late_plays_by_hour_watermarked"))
 
 
-
-
 # DuckDB statement of the batch result the trip stream must reach.
 STREAM_TRIPS_BY_HOUR_SQL = """
 SELECT CAST(date_trunc('hour', pickup_at) AS TIMESTAMP) AS window_start, count(*) AS n
