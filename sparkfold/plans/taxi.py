@@ -7,7 +7,7 @@ rows. The median is exact without collecting the column (see ``exact_median``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sparkfold.operators.quantiles import approx_quantiles, exact_median
 from sparkfold.operators.relational import (argmax_per_group, greatest_per_key, merge_single_rows,
@@ -58,8 +58,8 @@ def trip_top_zones_of(trips: DataFrame, exports: DataFrame, k: int = 10) -> Data
 def trip_passenger_share_of(trips: DataFrame) -> DataFrame:
     """Trips and their share of all trips per passenger count (null is its own row)."""
     counts = trips.groupBy(F.col("passenger_count").alias("passengers")).agg(F.count(F.lit(1)).alias("n"))
-    # One row per distinct passenger count: the total over them is a tiny window.
-    total = F.sum("n").over(Window.partitionBy())
+    # The total is a one-row scalar subquery, so no step gathers the groups in one task.
+    total = trips.agg(F.count(F.lit(1)).alias("total")).scalar()
     return counts.withColumn("share", F.col("n") / total)
 
 
