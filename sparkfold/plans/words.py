@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sparkfold.functions.text import line_count, normalised_words, raw_tokens
+from sparkfold.functions.text import RAW_SEPARATORS, line_count, normalised_words, raw_tokens
 from sparkfold.operators.relational import top_k
 from sparkfold.operators.sketches import sketch_cells, with_upper_bound
 from sparkfold.session import ensure_checkpoint_dir
@@ -52,19 +52,20 @@ def words_sorted_desc_of(documents: DataFrame) -> DataFrame:
 
 
 def word_count_profile_of(documents: DataFrame) -> DataFrame:
-    """One row: lines read, tokens emitted and distinct tokens.
+    """One row: lines read, tokens emitted and distinct tokens, in a single pass.
 
-    The token totals come from the grouped word count, the line total from a document
-    aggregate; the two one-row results are stacked and folded into one row.
+    Each document's line count rides on its first exploded piece, so one grouped count
+    per word (with its partial phase) yields all three totals.
     """
-    counts = word_count_of(documents).agg(F.sum("n").cast("long").alias("tokens"),
-                                          F.count(F.lit(1)).alias("distinct_words"))
-    lines = documents.agg(F.sum(line_count(F.col("text"))).alias("lines"))
-    stacked = (counts.select(F.lit(None).cast("long").alias("lines"), "tokens", "distinct_words")
-               .unionByName(lines.select("lines", F.lit(None).cast("long").alias("tokens"),
-                                         F.lit(None).cast("long").alias("distinct_words"))))
-    return stacked.agg(*[F.coalesce(F.max(c), F.lit(0)).cast("long").alias(c)
-                         for c in ("lines", "tokens", "distinct_words")])
+    pieces = F.split(F.coalesce(F.col("text"), F.lit("")), RAW_SEPARATORS, -1)
+    rows = documents.select(line_count(F.col("text")).alias("lines"),
+                            F.posexplode(pieces).alias("pos", "piece"))
+    rows = rows.select(F.when(F.col("pos") == 0, F.col("lines")).otherwise(F.lit(0)).alias("lines"),
+                       F.when(F.col("piece") != "", F.col("piece")).alias("word"))
+    per_word = rows.groupBy("word").agg(F.count("word").alias("n"), F.sum("lines").alias("lines"))
+    return per_word.agg(F.coalesce(F.sum("lines"), F.lit(0)).cast("long").alias("lines"),
+                        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("tokens"),
+                        F.count("word").alias("distinct_words"))
 
 
 def distinct_words_approx_of(documents: DataFrame, lg_k: int = 14) -> DataFrame:
