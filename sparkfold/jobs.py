@@ -49,11 +49,12 @@ def _sorted_lines(df: DataFrame, cols, order, out: str, name: str) -> str:
 
 
 def _load(table: DataFrame, rejects: DataFrame | None, out: str, name: str) -> str:
-    folder = sinks.run_folder(out, name)
-    sinks.write_table(table, f"{folder}/table")
-    if rejects is not None:
-        sinks.write_table(rejects, f"{folder}/quarantine")
-    return folder
+    """Write the typed table and its quarantine; the run folder appears only with both."""
+    def write(staging: str) -> None:
+        table.write.parquet(f"{staging}/table")
+        if rejects is not None:
+            rejects.write.parquet(f"{staging}/quarantine")
+    return sinks.publish(table.sparkSession, sinks.run_folder(out, name), write)
 
 
 def _text_report(report: Callable, keys, value) -> Callable:

@@ -1,15 +1,17 @@
 """Writers for report results.
 
 Reports are written as text lines (``key<TAB>value``) or as Parquet tables, always to
-a folder that does not exist yet, so a run never overwrites an earlier one. Spark's
-commit protocol moves task files into place only when the whole job succeeds, so a
-failed stage leaves no finished output behind.
+a folder that does not exist yet, so a run never overwrites an earlier one. Each write
+goes to a hidden ``_<name>.inprogress-<id>`` folder beside the target and is renamed
+into place only when the whole job has succeeded; a failed job removes that folder
+(which this run created), so a failed stage leaves no final output behind.
 """
 
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -25,26 +27,48 @@ def as_text(col: Column) -> Column:
     return F.coalesce(col.cast("string"), F.lit(""))
 
 
+def publish(spark, path: str, write: Callable[[str], None]) -> str:
+    """Run ``write(staging)`` into a hidden folder beside ``path``, then rename it to ``path``.
+
+    Fails before writing anything if ``path`` exists. On failure the staging folder,
+    created by this call, is removed and the error is raised again.
+    """
+    jvm = spark.sparkContext._jvm
+    final = jvm.org.apache.hadoop.fs.Path(path)
+    fs = final.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(final):
+        raise FileExistsError(f"{path} already exists; outputs are never overwritten")
+    staging = jvm.org.apache.hadoop.fs.Path(final.getParent(),
+                                            f"_{final.getName()}.inprogress-{uuid.uuid4().hex[:12]}")
+    try:
+        write(staging.toString())
+    except BaseException:
+        if fs.exists(staging):
+            fs.delete(staging, True)
+        raise
+    if not fs.rename(staging, final):
+        raise OSError(f"could not move finished output to {path}")
+    return path
+
+
 def write_lines(df: DataFrame, cols: Sequence[str | Column], path: str, sep: str = "\t") -> str:
     """Write one unquoted text line per row, fields joined by ``sep``; fails if ``path`` exists."""
     fields = [as_text(F.col(c) if isinstance(c, str) else c) for c in cols]
-    df.select(F.concat_ws(sep, *fields).alias("value")).write.mode("errorifexists").text(path)
-    return path
+    lines = df.select(F.concat_ws(sep, *fields).alias("value"))
+    return publish(df.sparkSession, path, lambda p: lines.write.mode("errorifexists").text(p))
 
 
 def write_sorted_lines(df: DataFrame, cols: Sequence[str], order: Sequence[Column], path: str,
                        sep: str = "\t") -> str:
     """Like ``write_lines`` but the files hold the rows in ``order`` (part files in sequence)."""
     fields = [as_text(F.col(c)) for c in cols]
-    (df.orderBy(*order).select(F.concat_ws(sep, *fields).alias("value"))
-       .write.mode("errorifexists").text(path))
-    return path
+    lines = df.orderBy(*order).select(F.concat_ws(sep, *fields).alias("value"))
+    return publish(df.sparkSession, path, lambda p: lines.write.mode("errorifexists").text(p))
 
 
-def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
-    """Write a Parquet table."""
-    df.write.mode(mode).parquet(path)
-    return path
+def write_table(df: DataFrame, path: str) -> str:
+    """Write a Parquet table; fails if ``path`` exists."""
+    return publish(df.sparkSession, path, lambda p: df.write.mode("errorifexists").parquet(p))
 
 
 def read_lines(spark, path: str) -> DataFrame:

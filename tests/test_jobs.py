@@ -80,3 +80,18 @@ def test_every_report_has_a_job():
             if callable(fn) and getattr(fn, "__module__", "") == mod.__name__ and not name.startswith("_") \
                     and fn.__code__.co_varnames[:2] == ("spark", "folder"):
                 assert name in names, name
+
+
+def test_failed_job_leaves_no_output(spark, scratch_dir):
+    from pyspark.sql import functions as F
+    bad = spark.range(100).select(F.when(F.col("id") == 57, F.raise_error(F.lit("boom")))
+                                  .otherwise(F.col("id")).alias("id"))
+    target = os.path.join(scratch_dir, "report-1")
+    with pytest.raises(Exception):
+        sinks.write_table(bad, target)
+    assert not os.path.exists(target)
+    assert os.listdir(scratch_dir) == []
+    sinks.write_table(spark.range(3), target)
+    assert spark.read.parquet(target).count() == 3
+    with pytest.raises(FileExistsError):
+        sinks.write_table(spark.range(3), target)
