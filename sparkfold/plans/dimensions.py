@@ -7,8 +7,6 @@ so that joins never multiply plays and results repeat from run to run.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sparkfold.session import list_subfolders, path_exists
@@ -67,38 +65,54 @@ def latest_profiles_of(snapshots: DataFrame) -> DataFrame:
 def merge_latest_profiles(spark: SparkSession, snapshots: DataFrame, table: str) -> str:
     """Upsert snapshots into the current-state profile table at ``table``.
 
-    The table is a folder of versions ``v=000001``, ``v=000002``, ... and the current
-    state is the highest version holding a ``_SUCCESS`` marker. A merge reads that
-    version, folds in the new snapshots with the same latest-wins rule and writes the
-    next version. The rule is a maximum, so the order of arrival does not matter,
-    merging the same input twice changes nothing, an older snapshot never replaces a
-    newer one, and a run stopped half-way leaves an unfinished version that readers
-    ignore and the next run supersedes. Returns the folder of the new version.
+    The table is a folder of numbered versions: ``v=000001-base`` holds a full state,
+    later ``-delta`` versions hold what merges added. A merge writes only the incoming
+    snapshots, reduced to the latest one per listener, as the next delta, so its cost
+    follows the size of the input rather than of the table. Readers fold the newest
+    finished base with the finished deltas after it using the same latest-wins rule, a
+    maximum, so the order of arrival does not matter, merging the same input twice
+    changes nothing, an older snapshot never replaces a newer one, and a merge stopped
+    half-way leaves an unfinished version (no ``_SUCCESS``) that readers ignore.
+    ``compact_profiles`` folds the deltas into a new base. Returns the new version's folder.
     """
-    current = current_profiles_version(spark, table)
-    incoming = snapshots.select(*PROFILE_COLUMNS)
-    if current is not None:
-        incoming = incoming.unionByName(spark.read.parquet(current))
-    number = 1 if current is None else int(os.path.basename(current).split("=")[1]) + 1
-    target = f"{table.rstrip('/')}/v={number:06d}"
-    latest_profiles_of(incoming).write.mode("errorifexists").parquet(target)
+    target = _next_version(spark, table, "delta")
+    latest_profiles_of(snapshots.select(*PROFILE_COLUMNS)).write.mode("errorifexists").parquet(target)
+    return target
+
+
+def compact_profiles(spark: SparkSession, table: str) -> str:
+    """Write the current state as a new base version; later reads skip older versions."""
+    current = read_profiles_table(spark, table)
+    target = _next_version(spark, table, "base")
+    current.write.mode("errorifexists").parquet(target)
     return target
 
 
-def current_profiles_version(spark: SparkSession, table: str) -> str | None:
-    """Folder of the newest finished version of the profile table, or None."""
-    versions = [name for name in list_subfolders(spark, table) if name.startswith("v=")]
-    for name in reversed(versions):
-        if path_exists(spark, f"{table.rstrip('/')}/{name}/_SUCCESS"):
-            return f"{table.rstrip('/')}/{name}"
-    return None
+def _finished_versions(spark: SparkSession, table: str) -> list[str]:
+    root = table.rstrip("/")
+    return [name for name in list_subfolders(spark, table)
+            if name.startswith("v=") and path_exists(spark, f"{root}/{name}/_SUCCESS")]
+
+
+def _next_version(spark: SparkSession, table: str, kind: str) -> str:
+    numbers = [int(name[2:8]) for name in list_subfolders(spark, table) if name.startswith("v=")]
+    return f"{table.rstrip('/')}/v={max(numbers, default=0) + 1:06d}-{kind}"
+
+
+def current_profiles_versions(spark: SparkSession, table: str) -> list[str]:
+    """Folders that make up the current state: the newest finished base and later deltas."""
+    names = _finished_versions(spark, table)
+    bases = [i for i, name in enumerate(names) if name.endswith("-base")]
+    live = names[bases[-1]:] if bases else names
+    return [f"{table.rstrip('/')}/{name}" for name in live]
 
 
 def read_profiles_table(spark: SparkSession, table: str) -> DataFrame:
-    current = current_profiles_version(spark, table)
-    if current is None:
+    """The current-state profile table: one latest snapshot per listener."""
+    versions = current_profiles_versions(spark, table)
+    if not versions:
         raise FileNotFoundError(f"no finished version under {table}")
-    return spark.read.parquet(current)
+    return latest_profiles_of(spark.read.parquet(*versions).select(*PROFILE_COLUMNS))
 
 
 def listening_hours_by_tier_of(snapshots: DataFrame) -> DataFrame:

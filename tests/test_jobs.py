@@ -95,3 +95,18 @@ def test_failed_job_leaves_no_output(spark, scratch_dir):
     assert spark.read.parquet(target).count() == 3
     with pytest.raises(FileExistsError):
         sinks.write_table(spark.range(3), target)
+
+
+def test_profile_compaction_keeps_state_and_skips_old_versions(spark, scratch_dir):
+    tables = folder("sf0.01")
+    snaps = spark.read.parquet(f"{tables}/listener_profiles.parquet")
+    want = spark_rows(dimensions.listener_profile_latest(spark, tables))
+    table = os.path.join(scratch_dir, "profiles")
+    dimensions.merge_latest_profiles(spark, snaps.where("snapshot_date < '2024-03-01'"), table)
+    dimensions.merge_latest_profiles(spark, snaps.where("snapshot_date >= '2024-03-01'"), table)
+    base = dimensions.compact_profiles(spark, table)
+    assert dimensions.current_profiles_versions(spark, table) == [base]
+    assert_rows_equal(spark_rows(dimensions.read_profiles_table(spark, table)), want)
+    os.makedirs(os.path.join(table, "v=000009-delta"))  # an unfinished merge: no _SUCCESS marker
+    dimensions.merge_latest_profiles(spark, snaps.where("snapshot_date < '2024-01-01'"), table)
+    assert_rows_equal(spark_rows(dimensions.read_profiles_table(spark, table)), want)
