@@ -12,8 +12,9 @@ from pyspark.sql import Column, functions as F
 TRIMMED_CHARS = "".join(chr(code) for code in range(0x00, 0x21))
 
 # A decimal number as the exports write it once a decimal comma is turned into a dot:
-# optional sign, digits, optional fraction, optional exponent.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+# optional sign, digits, optional fraction, optional exponent. Patterns end with \z
+# (the very end of the text); Java's $ would also match before a final line terminator.
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 # The label the exports use for an unknown attribute.
 UNKNOWN = "Inconnu"
@@ -53,32 +54,32 @@ def truncated(value: Column) -> Column:
 def play_date(col: Column | str) -> Column:
     """A date key written as yyyyMMdd or yyyy-MM-dd; anything else, or no real date, is null."""
     text = clean(col)
-    return (F.when(text.rlike(r"^[0-9]{8}$"), F.try_to_date(text, "yyyyMMdd"))
-            .when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd")))
+    return (F.when(text.rlike(r"^[0-9]{8}\z"), F.try_to_date(text, "yyyyMMdd"))
+            .when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(text, "yyyy-MM-dd")))
 
 
 def time_key_hour(col: Column | str) -> Column:
     """Hour of day (0 to 23) of a ``30HH`` time-of-day key; null when the key is not one."""
     text = clean(col)
-    return F.when(text.rlike(r"^30([01][0-9]|2[0-3])$"), F.substring(text, 3, 2).cast("int"))
+    return F.when(text.rlike(r"^30([01][0-9]|2[0-3])\z"), F.substring(text, 3, 2).cast("int"))
 
 
 def us_date(col: Column | str) -> Column:
     """A date written M/d/yyyy (leading zeros optional, four-digit year); else null."""
     text = _c(col)
-    return F.when(text.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"), F.try_to_date(text, "M/d/yyyy"))
+    return F.when(text.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"), F.try_to_date(text, "M/d/yyyy"))
 
 
 def integer_text(col: Column | str, kind: str = "long") -> Column:
     """An optionally negative run of digits as an integer; null when not one or out of range."""
     text = _c(col)
-    return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast(kind))
+    return F.when(text.rlike(r"^-?[0-9]+\z"), text.try_cast(kind))
 
 
 def money_text(col: Column | str, precision: int = 12, scale: int = 2) -> Column:
     """A decimal with at most ``scale`` decimals and an optional minus sign; else null."""
     text = _c(col)
-    pattern = rf"^-?[0-9]+(\.[0-9]{{1,{scale}}})?$"
+    pattern = rf"^-?[0-9]+(\.[0-9]{{1,{scale}}})?\z"
     return F.when(text.rlike(pattern), text.try_cast(f"decimal({precision},{scale})"))
 
 

@@ -51,7 +51,7 @@ def customers_rejects(exports: DataFrame) -> DataFrame:
 def _order_parse(exports: DataFrame) -> DataFrame:
     p = F.col("p")
     lines = _pieces(export_files(exports, *ORDER_FILES))
-    orderdate = F.when(p[4].rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(p[4], "yyyy-MM-dd"))
+    orderdate = F.when(p[4].rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(p[4], "yyyy-MM-dd"))
     return lines.select(
         "file_name", "line_no", "line",
         ((F.size(p) == 10) & (p[9] == "")).alias("_shape"),

@@ -54,3 +54,12 @@ def test_unknown_dropped_but_empty_kept(spark):
                                     "region_id string, continent string")
     rows = sorted(spark_rows(subs.churn_by_offer_continent_of(facts, offers, regions)))
     assert rows == [("Duo", "", 4), ("Duo", "Asie", 5)]
+
+
+def test_line_separators_do_not_pass_as_digits(spark):
+    # Unicode line and next-line separators after a digit: not numbers; a trailing
+    # line feed is trimmed from measures but not accepted by the integer rule.
+    from sparkfold.functions.clean import integer_text, measure
+    df = spark.createDataFrame([("5\u2028",), ("5\u0085",), ("5",), ("5\n",)], "s string")
+    got = [tuple(r) for r in df.select(integer_text("s"), measure("s")).collect()]
+    assert got == [(None, None), (None, None), (5, 5.0), (None, 5.0)]
