@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from sparkfold.functions.clean import trim_controls
 
 # A comma outside double quotes: one followed by an even number of quotes up to the end.
-CSV_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+CSV_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
 
 
 def export_file(exports: DataFrame, name: str) -> DataFrame:

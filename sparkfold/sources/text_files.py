@@ -25,7 +25,7 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str], pattern: str | N
     paths = [paths] if isinstance(paths, str) else list(paths)
     df = reader.text(paths)
     return df.select(F.col("_metadata.file_name").alias("file_name"),
-                     F.regexp_replace("value", r"\r$", "").alias("line"))
+                     F.regexp_replace("value", r"\r\z", "").alias("line"))
 
 
 def read_csv(spark: SparkSession, path: str, columns: Sequence[str], marker: str | None = None,
