@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from sparkfold.operators.relational import greatest_per_key
 from sparkfold.session import is_folder, path_exists
+from sparkfold.tables import spread_target
 
 BATCH = "_batch"
 
@@ -42,7 +43,7 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
         stream = reader.parquet(path)  # a table written as a folder of part files
     else:
         stream = reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
-    target = spark.sparkContext.defaultParallelism
+    target = spread_target(spark)
     if spread and current.rdd.getNumPartitions() < target:
         stream = stream.repartition(target)
     return stream

@@ -24,10 +24,19 @@ def spread_rows(df: DataFrame) -> DataFrame:
 
     A large input already yields a task per file split and is returned unchanged. A
     small or unsplittable one (a Parquet file with a single row group reads as one
-    task) is repartitioned, so CPU-heavy parsing and tokenising run in parallel. Only
-    the columns the plan needs are shuffled, since pruning happens below the exchange.
+    task) is repartitioned, so CPU-heavy parsing and tokenising run in parallel. The
+    target is the session's cores, capped by ``spark.sql.shuffle.partitions`` so a big
+    cluster does not cut a modest input into slivers. Only the columns the plan needs
+    are shuffled, since pruning happens below the exchange. Only the partition count
+    of the scan is inspected; no job runs.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
+    target = spread_target(df.sparkSession)
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
+
+
+def spread_target(spark: SparkSession) -> int:
+    """Partitions to deal under-split input into: cores, capped by the shuffle partitions."""
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(spark.sparkContext.defaultParallelism, shuffle))
