@@ -110,3 +110,17 @@ def test_profile_compaction_keeps_state_and_skips_old_versions(spark, scratch_di
     os.makedirs(os.path.join(table, "v=000009-delta"))  # an unfinished merge: no _SUCCESS marker
     dimensions.merge_latest_profiles(spark, snaps.where("snapshot_date < '2024-01-01'"), table)
     assert_rows_equal(spark_rows(dimensions.read_profiles_table(spark, table)), want)
+
+
+def test_command_line_job(scratch_dir):
+    import subprocess
+    import sys
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    result = subprocess.run(
+        [sys.executable, "-m", "sparkfold.jobs", "word_count", "--tables", folder("sf0.001"),
+         "--out", scratch_dir, "--master", "local[2]"],
+        cwd=root, capture_output=True, text=True, timeout=300)
+    assert result.returncode == 0, result.stderr[-2000:]
+    out = result.stdout.strip().splitlines()[-1]
+    assert os.path.basename(out).startswith("word_count-")
+    assert any(name.startswith("part-") for name in os.listdir(out))
