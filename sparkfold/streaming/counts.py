@@ -13,7 +13,8 @@ from sparkfold.functions.clean import clean, play_date, time_key_hour
 from sparkfold.functions.text import raw_tokens
 from sparkfold.plans.dimensions import track_genres
 from sparkfold.session import new_run_dir, path_exists
-from sparkfold.streaming.state_table import read_current, run_update_query, stream_table
+from sparkfold.streaming.state_table import (read_current, run_update_query, small_state_partitions,
+                                             start_query, stream_table)
 from sparkfold.tables import read_table
 
 
@@ -78,13 +79,13 @@ def run_stream_plays_by_genre(spark: SparkSession, plays: DataFrame, tracks: Dat
                               location: str) -> DataFrame:
     genres = _genres_snapshot(spark, tracks, location)
     counts = genre_counts_stream(plays, genres)
-    run_update_query(counts, location)
+    run_update_query(counts, location, state_partitions=small_state_partitions(spark))
     return read_current(spark, location, ["genre"], counts.schema)
 
 
 def run_stream_trips_by_hour(spark: SparkSession, trips: DataFrame, location: str) -> DataFrame:
     counts = hourly_trip_counts_stream(trips)
-    run_update_query(counts, location)
+    run_update_query(counts, location, state_partitions=small_state_partitions(spark))
     return read_current(spark, location, ["window_start"], counts.schema)
 
 
@@ -93,10 +94,11 @@ def run_late_plays_by_hour(spark: SparkSession, plays: DataFrame, location: str,
     """Append finished hourly windows to a Parquet file sink (exactly-once by its log)."""
     out = f"{location.rstrip('/')}/table"
     windows = watermarked_hourly_plays_stream(plays, lateness)
-    query = (windows.writeStream.outputMode("append")
-             .format("parquet").option("path", out)
-             .option("checkpointLocation", f"{location.rstrip('/')}/checkpoint")
-             .trigger(availableNow=True).start())
+    writer = (windows.writeStream.outputMode("append")
+              .format("parquet").option("path", out)
+              .option("checkpointLocation", f"{location.rstrip('/')}/checkpoint")
+              .trigger(availableNow=True))
+    query = start_query(writer, spark, small_state_partitions(spark))
     query.awaitTermination()
     return spark.read.schema(windows.schema).parquet(out)
 

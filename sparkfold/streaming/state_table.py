@@ -66,8 +66,32 @@ def update_writer(table: str):
     return write
 
 
+def small_state_partitions(spark: SparkSession) -> int:
+    """State partitions for an aggregate with few keys (hours, genres): at most 8."""
+    return max(1, min(spark.sparkContext.defaultParallelism, 8))
+
+
+def start_query(writer, spark: SparkSession, state_partitions: int | None = None):
+    """Start a streaming query, optionally with its own number of state partitions.
+
+    A query's state is split into ``spark.sql.shuffle.partitions`` stores when it first
+    starts, and the number is kept in its checkpoint. An aggregate with few keys needs
+    few stores: every micro-batch commits each one. The session setting is restored
+    once the query has started.
+    """
+    if state_partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(int(state_partitions)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
+
+
 def run_update_query(aggregate: DataFrame, location: str, query_name: str | None = None,
-                     once: bool = True):
+                     once: bool = True, state_partitions: int | None = None):
     """Run a streaming aggregate into the running table at ``location``/table.
 
     With ``once`` the query processes everything available and stops (``availableNow``);
@@ -79,10 +103,11 @@ def run_update_query(aggregate: DataFrame, location: str, query_name: str | None
     if query_name:
         writer = writer.queryName(query_name)
     if once:
-        query = writer.trigger(availableNow=True).start()
+        writer = writer.trigger(availableNow=True)
+    query = start_query(writer, aggregate.sparkSession, state_partitions)
+    if once:
         query.awaitTermination()
-        return query
-    return writer.start()
+    return query
 
 
 def read_current(spark: SparkSession, location: str, keys: Sequence[str],
