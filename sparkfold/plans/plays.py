@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from sparkfold.functions.clean import UNKNOWN, clean, measure, play_date, time_key_hour
 from sparkfold.operators.grid import grid_join, square_shares
 from sparkfold.operators.relational import drop_unknown, greatest_per_key, lookup, top_k
-from sparkfold.plans.dimensions import (listener_age_bands, listener_countries, track_genres)
+from sparkfold.plans.dimensions import listener_age_bands, listener_countries, track_genres
+from sparkfold.session import ensure_checkpoint_dir
 from sparkfold.sources import spool
 from sparkfold.tables import read_table
 
@@ -116,6 +117,9 @@ def top_tracks_of(plays: DataFrame, tracks: DataFrame, k: int = 10) -> DataFrame
     """The k most played content ids (ties by id), with the greatest title when known."""
     counts = _content_counts(plays).select("content_id", "plays")
     best = top_k(counts, [F.col("plays").desc(), F.col("content_id").asc()], k)
+    # The k winners are used twice; checkpointing those k rows keeps plays to one scan.
+    ensure_checkpoint_dir(plays.sparkSession)
+    best = best.checkpoint(eager=True)
     ids = best.select("content_id")
     # Only the k winning ids are looked up, so the broadcast side is bounded by k.
     titles = (tracks.select(clean("content_id").alias("content_id"), "title")

@@ -34,8 +34,7 @@ def test_grid_join_shuffles_each_table_once(spark):
 
 
 @pytest.mark.parametrize("report", [words.top_words, retail.top_lines_by_profit,
-                                    retail.top_customers_by_profit, taxi.trip_busiest_days,
-                                    plays.top_tracks])
+                                    retail.top_customers_by_profit, taxi.trip_busiest_days])
 def test_top_k_plans_take_ordered(spark, report):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
@@ -106,3 +105,10 @@ def test_per_group_top_k_limits_before_the_shuffle(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_top_tracks_reads_plays_once(spark):
+    # The k winners are checkpointed while the plan is built; the final plan only looks
+    # up their titles and never rescans plays.
+    plan = _plan(plays.top_tracks(spark, folder("sf0.001")))
+    assert "plays.parquet" not in plan and "tracks.parquet" in plan
