@@ -79,13 +79,15 @@ def run_stream_plays_by_genre(spark: SparkSession, plays: DataFrame, tracks: Dat
                               location: str) -> DataFrame:
     genres = _genres_snapshot(spark, tracks, location)
     counts = genre_counts_stream(plays, genres)
-    run_update_query(counts, location, state_partitions=small_state_partitions(spark))
+    run_update_query(counts, location, state_partitions=small_state_partitions(spark),
+                     small_state=True)
     return read_current(spark, location, ["genre"], counts.schema)
 
 
 def run_stream_trips_by_hour(spark: SparkSession, trips: DataFrame, location: str) -> DataFrame:
     counts = hourly_trip_counts_stream(trips)
-    run_update_query(counts, location, state_partitions=small_state_partitions(spark))
+    run_update_query(counts, location, state_partitions=small_state_partitions(spark),
+                     small_state=True)
     return read_current(spark, location, ["window_start"], counts.schema)
 
 
@@ -98,7 +100,7 @@ def run_late_plays_by_hour(spark: SparkSession, plays: DataFrame, location: str,
               .format("parquet").option("path", out)
               .option("checkpointLocation", f"{location.rstrip('/')}/checkpoint")
               .trigger(availableNow=True))
-    query = start_query(writer, spark, small_state_partitions(spark))
+    query = start_query(writer, spark, small_state_partitions(spark), small_state=True)
     query.awaitTermination()
     return spark.read.schema(windows.schema).parquet(out)
 

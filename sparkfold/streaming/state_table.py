@@ -71,27 +71,41 @@ def small_state_partitions(spark: SparkSession) -> int:
     return max(1, min(spark.sparkContext.defaultParallelism, 8))
 
 
-def start_query(writer, spark: SparkSession, state_partitions: int | None = None):
-    """Start a streaming query, optionally with its own number of state partitions.
+# Spark's default state store: state in executor memory, deltas checkpointed to files.
+MEMORY_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
+
+def start_query(writer, spark: SparkSession, state_partitions: int | None = None,
+                small_state: bool = False):
+    """Start a streaming query, optionally set up for a small state.
 
     A query's state is split into ``spark.sql.shuffle.partitions`` stores when it first
-    starts, and the number is kept in its checkpoint. An aggregate with few keys needs
-    few stores: every micro-batch commits each one. The session setting is restored
-    once the query has started.
+    starts, and the number and the store kind are kept in its checkpoint. An aggregate
+    with few keys (hours, genres) needs few stores, since every micro-batch commits each
+    one, and is cheaper in memory than in RocksDB, which pays off for large state. The
+    session settings are restored once the query has started.
     """
-    if state_partitions is None:
-        return writer.start()
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(int(state_partitions)))
+    overrides = {}
+    if state_partitions is not None:
+        overrides["spark.sql.shuffle.partitions"] = str(int(state_partitions))
+    if small_state:
+        overrides["spark.sql.streaming.stateStore.providerClass"] = MEMORY_STATE_STORE
+    before = {key: spark.conf.get(key, None) for key in overrides}
+    for key, value in overrides.items():
+        spark.conf.set(key, value)
     try:
         return writer.start()
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def run_update_query(aggregate: DataFrame, location: str, query_name: str | None = None,
-                     once: bool = True, state_partitions: int | None = None):
+                     once: bool = True, state_partitions: int | None = None,
+                     small_state: bool = False):
     """Run a streaming aggregate into the running table at ``location``/table.
 
     With ``once`` the query processes everything available and stops (``availableNow``);
@@ -104,7 +118,7 @@ def run_update_query(aggregate: DataFrame, location: str, query_name: str | None
         writer = writer.queryName(query_name)
     if once:
         writer = writer.trigger(availableNow=True)
-    query = start_query(writer, aggregate.sparkSession, state_partitions)
+    query = start_query(writer, aggregate.sparkSession, state_partitions, small_state)
     if once:
         query.awaitTermination()
     return query
