@@ -141,7 +141,7 @@ JOBS: dict[str, Callable] = {
     "unique_tracks": _job_loads(dimensions.unique_tracks_of, None, "tracks"),
     "listener_profile_latest": _job_profiles,
     "stream_word_count": _stream_job(lambda s, t, loc: counts.run_stream_word_count(
-        s, stream_table(s, t, "documents").select("text"), loc)),
+        s, stream_table(s, t, "documents", spread=True).select("text"), loc)),
     "stream_plays_by_genre": _stream_job(lambda s, t, loc: counts.run_stream_plays_by_genre(
         s, stream_table(s, t, "plays"), read_table(s, t, "tracks"), loc)),
     "stream_trips_by_hour": _stream_job(lambda s, t, loc: counts.run_stream_trips_by_hour(

@@ -254,78 +254,78 @@ def plays_by_source_category_of(plays: DataFrame, exports: DataFrame) -> DataFra
 # Reports over a folder of tables.
 
 def load_plays(spark: SparkSession, folder: str) -> DataFrame:
-    return load_plays_of(read_table(spark, folder, "plays", spread=True))
+    return load_plays_of(read_table(spark, folder, "plays"))
 
 
 def plays_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return plays_quarantine_of(read_table(spark, folder, "plays", spread=True))
+    return plays_quarantine_of(read_table(spark, folder, "plays"))
 
 
 def plays_rejects_by_reason(spark: SparkSession, folder: str) -> DataFrame:
-    return plays_rejects_by_reason_of(read_table(spark, folder, "plays", spread=True))
+    return plays_rejects_by_reason_of(read_table(spark, folder, "plays"))
 
 
 def plays_by_hour_of_day(spark: SparkSession, folder: str) -> DataFrame:
-    return plays_by_hour_of_day_of(read_table(spark, folder, "plays", spread=True))
+    return plays_by_hour_of_day_of(read_table(spark, folder, "plays"))
 
 
 def late_play_share_by_day(spark: SparkSession, folder: str) -> DataFrame:
-    return late_play_share_by_day_of(read_table(spark, folder, "plays", spread=True))
+    return late_play_share_by_day_of(read_table(spark, folder, "plays"))
 
 
 def plays_by_content(spark: SparkSession, folder: str) -> DataFrame:
-    return plays_by_content_of(read_table(spark, folder, "plays", spread=True), read_table(spark, folder, "tracks"))
+    return plays_by_content_of(read_table(spark, folder, "plays"), read_table(spark, folder, "tracks"))
 
 
 def plays_by_genre(spark: SparkSession, folder: str) -> DataFrame:
-    return plays_by_genre_of(read_table(spark, folder, "plays", spread=True), read_table(spark, folder, "tracks"))
+    return plays_by_genre_of(read_table(spark, folder, "plays"), read_table(spark, folder, "tracks"))
 
 
 def valid_play_share_by_genre(spark: SparkSession, folder: str) -> DataFrame:
-    return valid_play_share_by_genre_of(read_table(spark, folder, "plays", spread=True),
+    return valid_play_share_by_genre_of(read_table(spark, folder, "plays"),
                                         read_table(spark, folder, "tracks"))
 
 
 def top_tracks(spark: SparkSession, folder: str) -> DataFrame:
-    return top_tracks_of(read_table(spark, folder, "plays", spread=True), read_table(spark, folder, "tracks"))
+    return top_tracks_of(read_table(spark, folder, "plays"), read_table(spark, folder, "tracks"))
 
 
 def plays_per_day(spark: SparkSession, folder: str) -> DataFrame:
-    return plays_per_day_of(read_table(spark, folder, "plays", spread=True))
+    return plays_per_day_of(read_table(spark, folder, "plays"))
 
 
 def daily_active_listeners_approx(spark: SparkSession, folder: str) -> DataFrame:
-    return daily_active_listeners_approx_of(read_table(spark, folder, "plays", spread=True))
+    return daily_active_listeners_approx_of(read_table(spark, folder, "plays"))
 
 
 def avg_revenue_by_country_age(spark: SparkSession, folder: str) -> DataFrame:
-    return avg_revenue_by_country_age_of(read_table(spark, folder, "plays", spread=True),
+    return avg_revenue_by_country_age_of(read_table(spark, folder, "plays"),
                                          read_table(spark, folder, "listeners"),
                                          read_table(spark, folder, "listener_profiles"))
 
 
 def avg_duration_by_country_age_genre(spark: SparkSession, folder: str) -> DataFrame:
-    return avg_duration_by_country_age_genre_of(read_table(spark, folder, "plays", spread=True),
+    return avg_duration_by_country_age_genre_of(read_table(spark, folder, "plays"),
                                                 read_table(spark, folder, "tracks"),
                                                 read_table(spark, folder, "listeners"),
                                                 read_table(spark, folder, "listener_profiles"))
 
 
 def grid_star_join(spark: SparkSession, folder: str) -> DataFrame:
-    return grid_star_join_of(read_table(spark, folder, "plays", spread=True), read_table(spark, folder, "tracks"),
+    return grid_star_join_of(read_table(spark, folder, "plays"), read_table(spark, folder, "tracks"),
                              read_table(spark, folder, "listeners"))
 
 
 def plays_by_location_country(spark: SparkSession, folder: str) -> DataFrame:
-    return plays_by_location_country_of(read_table(spark, folder, "plays", spread=True),
+    return plays_by_location_country_of(read_table(spark, folder, "plays"),
                                         read_table(spark, folder, "exports"))
 
 
 def revenue_by_device_type(spark: SparkSession, folder: str) -> DataFrame:
-    return revenue_by_device_type_of(read_table(spark, folder, "plays", spread=True),
+    return revenue_by_device_type_of(read_table(spark, folder, "plays"),
                                      read_table(spark, folder, "exports"))
 
 
 def plays_by_source_category(spark: SparkSession, folder: str) -> DataFrame:
-    return plays_by_source_category_of(read_table(spark, folder, "plays", spread=True),
+    return plays_by_source_category_of(read_table(spark, folder, "plays"),
                                        read_table(spark, folder, "exports"))

@@ -109,7 +109,7 @@ def run_late_plays_by_hour(spark: SparkSession, plays: DataFrame, location: str,
 # session's shared working folder (spark.checkpoint.dir).
 
 def stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
-    return run_stream_word_count(spark, stream_table(spark, folder, "documents").select("text"),
+    return run_stream_word_count(spark, stream_table(spark, folder, "documents", spread=True).select("text"),
                                  new_run_dir(spark, "stream_word_count"))
 
 

@@ -25,7 +25,7 @@ BATCH = "_batch"
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None,
-                 schema: StructType | None = None, spread: bool = True) -> DataFrame:
+                 schema: StructType | None = None, spread: bool = False) -> DataFrame:
     """Read table ``name`` of ``folder`` (its ``name.parquet`` entry) as a file stream.
 
     With ``spread``, when the table as it stands reads as fewer splits than the session
