@@ -177,6 +177,7 @@ TABLE_REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "top_customers_by_profit": retail.top_customers_by_profit,
     "subscription_rows_by_age_band": subscriptions.subscription_rows_by_age_band,
     "subscriber_flow_by_offer": subscriptions.subscriber_flow_by_offer,
+    "churn_rate_by_offer": subscriptions.churn_rate_by_offer,
     "cancellations_by_age_band": subscriptions.cancellations_by_age_band,
     "station_hourly_service": transit.station_hourly_service,
     "station_daily_service": transit.station_daily_service,

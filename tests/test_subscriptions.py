@@ -10,6 +10,7 @@ CASES = [
     (subs.churn_by_offer_continent, subs.CHURN_BY_OFFER_CONTINENT_SQL),
     (subs.subscription_rows_by_age_band, subs.SUBSCRIPTION_ROWS_BY_AGE_BAND_SQL),
     (subs.subscriber_flow_by_offer, subs.SUBSCRIBER_FLOW_BY_OFFER_SQL),
+    (subs.churn_rate_by_offer, subs.CHURN_RATE_BY_OFFER_SQL),
     (subs.cancellations_by_age_band, subs.CANCELLATIONS_BY_AGE_BAND_SQL),
 ]
 
