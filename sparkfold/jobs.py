@@ -169,6 +169,7 @@ TABLE_REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "plays_by_source_category": plays.plays_by_source_category,
     "valid_play_share_by_genre": plays.valid_play_share_by_genre,
     "top_tracks": plays.top_tracks,
+    "top_artists": plays.top_artists,
     "distinct_customers": retail.distinct_customers,
     "orders_by_ship_date": retail.orders_by_ship_date,
     "orders_by_ship_date_desc": retail.orders_by_ship_date_desc,

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from sparkfold.functions.clean import UNKNOWN, clean, measure, play_date, time_key_hour
 from sparkfold.operators.grid import grid_join, square_shares
 from sparkfold.operators.relational import drop_unknown, greatest_per_key, lookup, top_k
-from sparkfold.plans.dimensions import listener_age_bands, listener_countries, track_genres
+from sparkfold.plans.dimensions import (listener_age_bands, listener_countries, track_genres,
+                                        unique_tracks_of)
 from sparkfold.session import ensure_checkpoint_dir
 from sparkfold.sources import spool
 from sparkfold.tables import read_table
@@ -129,6 +130,17 @@ def top_tracks_of(plays: DataFrame, tracks: DataFrame, k: int = 10) -> DataFrame
                 .select("rank", "content_id", "title", "plays"))
 
 
+def top_artists_of(plays: DataFrame, tracks: DataFrame, k: int = 10) -> DataFrame:
+    """The k most played artists: plays counted per content item, matched to the one
+    tracks row kept per content id (see ``unique_tracks_of``), summed per artist."""
+    counts = _content_counts(plays).select("content_id", "plays")
+    artists = unique_tracks_of(tracks).select("content_id", "artist")
+    per_artist = (lookup(counts, artists, "content_id").groupBy("artist")
+                  .agg(F.sum("plays").cast("long").alias("plays")))
+    best = top_k(per_artist, [F.col("plays").desc(), F.col("artist").asc_nulls_last()], k)
+    return best.select("rank", "artist", "plays")
+
+
 def _dated_users(plays: DataFrame) -> DataFrame:
     return (plays.select(play_date("id_date").alias("play_date"), clean("user_id").alias("user_id"))
                  .where(F.col("play_date").isNotNull()))
@@ -290,6 +302,10 @@ def top_tracks(spark: SparkSession, folder: str) -> DataFrame:
     return top_tracks_of(read_table(spark, folder, "plays"), read_table(spark, folder, "tracks"))
 
 
+def top_artists(spark: SparkSession, folder: str) -> DataFrame:
+    return top_artists_of(read_table(spark, folder, "plays"), read_table(spark, folder, "tracks"))
+
+
 def plays_per_day(spark: SparkSession, folder: str) -> DataFrame:
     return plays_per_day_of(read_table(spark, folder, "plays"))
 

@@ -321,3 +321,16 @@ SELECT play_date, count(*) AS plays, count(*) FILTER (WHERE late) AS late_plays,
        count(*) FILTER (WHERE late) / count(*) AS late_share
 FROM e GROUP BY 1
 """
+
+TOP_ARTISTS_SQL = r"""
+WITH u AS (""" + UNIQUE_TRACKS_SQL + r"""),
+p AS (
+  SELECT regexp_replace(replace(coalesce(content_id, ''), '"', ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS content_id
+  FROM plays
+), a AS (
+  SELECT u.artist, count(*) AS plays FROM p JOIN u ON p.content_id = u.content_id
+  WHERE p.content_id <> '' GROUP BY 1
+)
+SELECT CAST(row_number() OVER (ORDER BY plays DESC, artist ASC NULLS LAST) AS INTEGER) AS rank, artist, plays
+FROM a ORDER BY plays DESC, artist ASC NULLS LAST LIMIT 10
+"""

@@ -14,6 +14,7 @@ CASES = [
     (plays.plays_by_genre, sql.PLAYS_BY_GENRE_SQL),
     (plays.valid_play_share_by_genre, sql.VALID_PLAY_SHARE_BY_GENRE_SQL),
     (plays.top_tracks, sql.TOP_TRACKS_SQL),
+    (plays.top_artists, sql.TOP_ARTISTS_SQL),
     (plays.plays_per_day, sql.PLAYS_PER_DAY_SQL),
     (plays.plays_per_day, sql.PLAYS_PER_DAY_SQL),
     (plays.plays_by_hour_of_day, sql.PLAYS_BY_HOUR_OF_DAY_SQL),
