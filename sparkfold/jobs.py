@@ -103,6 +103,11 @@ def _job_profiles(spark, tables, out, name, k=None):
     return dimensions.merge_latest_profiles(spark, read_table(spark, tables, "listener_profiles"), target)
 
 
+def _job_compact_profiles(spark, tables, out, name, k=None):
+    """Fold the delta versions of the profile table written by listener_profile_latest."""
+    return dimensions.compact_profiles(spark, f"{out.rstrip('/')}/listener_profile_latest")
+
+
 def _stream_job(run):
     def job(spark, tables, out, name, k=None):
         location = f"{out.rstrip('/')}/{name}"
@@ -140,6 +145,7 @@ JOBS: dict[str, Callable] = {
     "unique_listeners": _job_loads(dimensions.unique_listeners_of, None, "listeners"),
     "unique_tracks": _job_loads(dimensions.unique_tracks_of, None, "tracks"),
     "listener_profile_latest": _job_profiles,
+    "compact_listener_profiles": _job_compact_profiles,
     "stream_word_count": _stream_job(lambda s, t, loc: counts.run_stream_word_count(
         s, stream_table(s, t, "documents", spread=True).select("text"), loc)),
     "stream_plays_by_genre": _stream_job(lambda s, t, loc: counts.run_stream_plays_by_genre(

@@ -124,3 +124,14 @@ def test_command_line_job(scratch_dir):
     out = result.stdout.strip().splitlines()[-1]
     assert os.path.basename(out).startswith("word_count-")
     assert any(name.startswith("part-") for name in os.listdir(out))
+
+
+def test_profile_jobs_merge_then_compact(spark, scratch_dir):
+    tables = folder("sf0.001")
+    jobs.run_job(spark, "listener_profile_latest", tables, scratch_dir)
+    jobs.run_job(spark, "listener_profile_latest", tables, scratch_dir)
+    base = jobs.run_job(spark, "compact_listener_profiles", tables, scratch_dir)
+    table = os.path.join(scratch_dir, "listener_profile_latest")
+    assert dimensions.current_profiles_versions(spark, table) == [base]
+    assert_rows_equal(spark_rows(dimensions.read_profiles_table(spark, table)),
+                      spark_rows(dimensions.listener_profile_latest(spark, tables)))
