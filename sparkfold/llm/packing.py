@@ -137,9 +137,12 @@ def pack_documents(documents: DataFrame, tokenizer_json: str, room: Room = Room(
     return unboxed(packed, others, {name: F.col(name) for name in results})
 
 
-def packed_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+def read_tokenizer(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
+    """Content of a tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces and places in sequences of 2048 tokens."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    with open(path, encoding="utf-8") as file:
-        tokenizer_json = file.read()
-    return pack_documents(read_table(spark, folder, "documents").select("doc_id", "text"), tokenizer_json)
+    return pack_documents(read_table(spark, folder, "documents").select("doc_id", "text"), read_tokenizer())
