@@ -9,7 +9,9 @@ probability equal to their similarity, and the agreements concentrate around it.
 Texts with equal shingle sets form one class, so exact copies are never compared. Classes that
 share a band of coordinates are candidates. Each is first compared with the least class of its
 bucket only; pairs within a bucket are compared further only where these links have not
-connected them already. A link counts only if the full shingle sets confirm it.
+connected them already. Large buckets are compared block by block inside tasks, which return
+true links only, so no table of pairs grows with the square of a group. A link counts only if
+the full shingle sets confirm it.
 """
 
 from __future__ import annotations
@@ -27,6 +29,9 @@ from sparkfold.tables import read_table
 
 BANDS, BAND_ROWS = 42, 6  # misses a pair of similarity 0.8 once in 300,000, one of 0.85 once in 200 million
 
+SMALL_BUCKET = 16  # pairs of smaller buckets are joined, those of larger ones compared in blocks
+BLOCK = 256
+
 
 def sketches(shingles: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarray:
     """One row of ``size`` coordinates per text; rows of texts without shingles mean nothing."""
@@ -74,24 +79,55 @@ def _sketch_column(shingle_words: int, bands: int, rows: int):
     return sketched.asNondeterministic()
 
 
-def _similar_column(shingle_words: int, percent: int):
-    def sets_of(column: pa.Array) -> Iterator[np.ndarray]:
-        for texts in text_blocks(column):
-            words = find_words(texts)
-            hashes = span_hashes(texts.data, words.start, words.end, lower=True)
-            sets, offsets = shingle_sets(hashes, words.offsets, shingle_words)
-            yield from np.split(sets, offsets[1:-1])
+def text_sets(column: pa.Array | pa.ChunkedArray, shingle_words: int) -> Iterator[np.ndarray]:
+    """The shingle set of each text."""
+    for texts in text_blocks(column):
+        words = find_words(texts)
+        hashes = span_hashes(texts.data, words.start, words.end, lower=True)
+        sets, offsets = shingle_sets(hashes, words.offsets, shingle_words)
+        yield from np.split(sets, offsets[1:-1])
+
+
+def are_similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    shared = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * shared >= percent * (len(a) + len(b) - shared)
+
 
+def _similar_column(shingle_words: int, percent: int):
     @F.arrow_udf("boolean")
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
-        out = []
-        for a, b in zip(sets_of(left), sets_of(right)):
-            shared = len(np.intersect1d(a, b, assume_unique=True))
-            out.append(100 * shared >= percent * (len(a) + len(b) - shared))
-        return pa.array(out, pa.bool_())
+        pairs = zip(text_sets(left, shingle_words), text_sets(right, shingle_words))
+        return pa.array([are_similar(a, b, percent) for a, b in pairs], pa.bool_())
     return similar.asNondeterministic()
 
 
+def _block_links(shingle_words: int, percent: int):
+    """Links between two blocks of a bucket (or within one) that join different components.
+
+    A pair that shares several bands is compared in the first of them only.
+    """
+    def links(table: pa.Table) -> pa.Table:
+        block, one, two = (table[c].to_numpy() for c in ("block", "one", "two"))
+        sets, root = list(text_sets(table["text"], shingle_words)), table["root"].to_numpy().copy()
+        bands = table["bands"].combine_chunks().flatten().to_numpy().reshape(len(sets), -1)
+        here = int(np.flatnonzero((bands == table["band"][0].as_py()).all(0))[0])
+        size, c, found = np.array([len(s) for s in sets]), table["c"].to_numpy(), []
+        for i in np.flatnonzero(block == one[0]).tolist():
+            others = (block == two[0]) & (root != root[i]) & (
+                100 * np.minimum(size, size[i]) >= percent * np.maximum(size, size[i]))
+            if one[0] == two[0]:
+                others[:i] = False
+            others = np.flatnonzero(others)
+            others = others[~(bands[others, :here] == bands[i, :here]).any(1)]
+            for j in others.tolist():
+                if root[i] != root[j] and are_similar(sets[i], sets[j], percent):
+                    found.append((c[i], c[j]))
+                    root[root == root[j]] = root[i]
+        pairs = np.array(found, np.int64).reshape(-1, 2)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+    return links
+
+
 def group_near_copies(documents: DataFrame, shingle_words: int = 5, percent: int = 80, bands: int = BANDS,
                       band_rows: int = BAND_ROWS, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: ``doc_id``, ``text_hash``, ``n_shingles``, ``group_id``, ``component_id``, ``kept``.
@@ -135,13 +171,23 @@ def group_near_copies(documents: DataFrame, shingle_words: int = 5, percent: int
     # Pairs that share a bucket but no component yet, where sizes allow the similarity.
     placed = (buckets.join(roots.withColumnRenamed("node", "c"), "c", "left")
                      .select("band", "c", "n", F.coalesce("root", "c").alias("root")))
-    open_bands = placed.groupBy("band").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo != hi")
-    placed = saved(placed.join(open_bands.select("band"), "band"), "open_buckets")
-    other = placed.select("band", F.col("c").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("root_b"))
-    pairs = (placed.join(other, "band").where((F.col("root") < F.col("root_b"))
-                                              & (100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b")))
-                   .select(F.col("c").alias("a"), "b").distinct())
-    more = saved(confirmed(pairs), "confirmed")
+    still_open = (placed.groupBy("band").agg(F.min("root").alias("lo"), F.max("root").alias("hi"),
+                                             F.count("*").alias("k")).where("lo != hi").select("band", "k"))
+    placed = saved(placed.join(still_open, "band"), "open_buckets")
+    small = placed.where(F.col("k") <= SMALL_BUCKET)
+    other = small.select("band", F.col("c").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("root_b"))
+    pairs = (small.join(other, "band").where((F.col("root") < F.col("root_b"))
+                                             & (100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b")))
+                  .select(F.col("c").alias("a"), "b").distinct())
+    blocks = F.ceil(F.col("k") / BLOCK)
+    large = (placed.where(F.col("k") > SMALL_BUCKET)
+                   .withColumn("block", F.pmod(F.xxhash64("c"), blocks))
+                   .withColumn("with", F.explode(F.sequence(F.lit(0), blocks - 1)))
+                   .select("band", "c", "root", "block", F.least("block", "with").alias("one"),
+                           F.greatest("block", "with").alias("two"))
+                   .join(texts, "c").join(classes.select("c", "bands"), "c"))
+    in_blocks = large.groupBy("band", "one", "two").applyInArrow(_block_links(shingle_words, percent), "a long, b long")
+    more = saved(confirmed(pairs).union(in_blocks), "confirmed")
     if not more.isEmpty():
         roots = saved(connected_components(links.union(more)), "roots")
 
