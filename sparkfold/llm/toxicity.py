@@ -147,9 +147,10 @@ def train_detector(labelled: DataFrame, max_rows: int = 40_000, common_words: in
         bound = F.log(mine / n_a) - F.log(others / n_b) - 1.64 * F.sqrt(1 / mine + 1 / others)
         return _word_list(words.where(bound > least_odds), F.col(a) * bound, own_words)
 
+    toxic_words, ordinary_words = own("n1", "n0", sizes[1], sizes[0]), own("n0", "n1", sizes[0], sizes[1])
     common = _word_list(words, F.least(F.col("n0") / sizes[0], F.col("n1") / sizes[1]), common_words)
-    detector = Detector(*_dictionaries(common, own("n1", "n0", sizes[1], sizes[0]),
-                                       own("n0", "n1", sizes[0], sizes[1])))
+    common = [w for w in common if w not in {*toxic_words, *ordinary_words}]
+    detector = Detector(*_dictionaries(common, toxic_words, ordinary_words))
     words.unpersist()
     tallies = labelled.select("toxic", _tally_column(detector)("text").alias("t")).collect()
     toxic, table = np.array([r.toxic for r in tallies], float), np.array([r.t for r in tallies], float)

@@ -94,7 +94,7 @@ def test_toxicity_learns_from_labels(spark, documents, nothing):
     plain = [(f"{LONG} number {i}", 0) for i in range(60)]
     rude = [(f"{LONG} dreadful nonsense {i}", 1) for i in range(60)]  # made up for the test
     detector = train_detector(spark.createDataFrame(plain + rude, "text string, toxic int"))
-    texts = spark.createDataFrame([(1, "some dreadful nonsense"), (2, "some calm text"), (3, None)], "doc_id long, text string")
+    texts = spark.createDataFrame([(1, f"{LONG} dreadful nonsense"), (2, f"{LONG} calm text"), (3, None)], "doc_id long, text string")
     scores = {r.doc_id: r.toxicity for r in score_toxicity(texts, detector).collect()}
     assert scores[1] > 0.5 > scores[2] and 0 <= scores[3] < 0.5
     untrained = train_detector(nothing.select("text", F.lit(1).alias("toxic")))
