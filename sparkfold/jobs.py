@@ -14,6 +14,7 @@ commit protocol publishes files only when the whole write succeeds.
 from __future__ import annotations
 
 import argparse
+import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -85,8 +86,7 @@ def _job_plays_by_content(spark, tables, out, name, k=None):
 
 def plays_by_genre_from_lines(spark: SparkSession, path: str) -> DataFrame:
     """Sum the per-content lines written by the plays_by_content job per genre."""
-    parts = F.split(F.col("value"), "\t", -1)
-    rows = spark.read.text(path).select(parts.alias("p")).where(F.size("p") == 3)
+    rows = spark.read.text(path).select(sinks.fields_of("value").alias("p")).where(F.size("p") == 3)
     return (rows.groupBy(F.col("p")[1].alias("genre"))
                 .agg(F.sum(F.col("p")[2].cast("long")).alias("plays")))
 
@@ -147,7 +147,7 @@ JOBS: dict[str, Callable] = {
     "listener_profile_latest": _job_profiles,
     "compact_listener_profiles": _job_compact_profiles,
     "stream_word_count": _stream_job(lambda s, t, loc: counts.run_stream_word_count(
-        s, stream_table(s, t, "documents", spread=True).select("text"), loc)),
+        s, stream_table(s, t, "documents").select("text"), loc)),
     "stream_plays_by_genre": _stream_job(lambda s, t, loc: counts.run_stream_plays_by_genre(
         s, stream_table(s, t, "plays"), read_table(s, t, "tracks"), loc)),
     "stream_trips_by_hour": _stream_job(lambda s, t, loc: counts.run_stream_trips_by_hour(
@@ -212,7 +212,10 @@ def run_job(spark: SparkSession, name: str, tables: str, out: str, k: str | None
     if name in JOBS:
         return JOBS[name](spark, tables, out, name, k)
     if name in TABLE_REPORTS:
-        return sinks.write_table(TABLE_REPORTS[name](spark, tables), sinks.run_folder(out, name))
+        report = TABLE_REPORTS[name]
+        sized = k is not None and "k" in inspect.signature(report).parameters
+        rows = report(spark, tables, k=parse_k(k)) if sized else report(spark, tables)
+        return sinks.write_table(rows, sinks.run_folder(out, name))
     raise SystemExit(f"unknown job {name!r}")
 
 

@@ -2,10 +2,8 @@
 
 ``F.median`` and ``F.percentile`` keep every value of the group in one aggregation
 buffer, which a global median over a very large table cannot afford. The exact median
-here first brackets the middle ranks with ``percentile_approx`` (bounded memory, rank
-error at most ``n / accuracy``), counts the rows below the bracket, and ranks exactly
-only the rows inside it. The bracket is narrowed again while it holds too many rows,
-so the final ranking never sees more than ``max_band`` distinct values.
+here counts each distinct value first, orders these counts over partitions by range, and
+ranks only the partition that holds the middle.
 """
 
 from __future__ import annotations
@@ -14,6 +12,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from sparkfold.session import ensure_checkpoint_dir
+
 
 def approx_quantiles(df: DataFrame, col: str, quantiles: Sequence[float], names: Sequence[str],
                      accuracy: int = 10000) -> DataFrame:
@@ -22,43 +22,30 @@ def approx_quantiles(df: DataFrame, col: str, quantiles: Sequence[float], names:
     return df.agg(q).select(*[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def exact_median(df: DataFrame, col: str, accuracy: int = 10000, max_band: int = 1_000_000,
-                 out: str = "median") -> DataFrame:
+def exact_median(df: DataFrame, col: str, out: str = "median") -> DataFrame:
     """One-row DataFrame holding the exact median of ``col`` (mean of the two middle values).
 
-    Runs a few small jobs to find the bracket (only counts and bracket bounds reach the
-    driver) and returns a plan over the rows inside the bracket.
+    The distinct values with their counts are range-partitioned and written once. The driver
+    sees one total per partition; only the partitions that hold the middle are ranked.
     """
-    values = df.select(F.col(col).alias("v")).where(F.col("v").isNotNull())
-    n = values.count()
-    if n == 0:
-        return df.sparkSession.range(1).select(F.lit(None).cast("double").alias(out))
-    k1, k2 = (n + 1) // 2, n // 2 + 1  # 1-based ranks of the two middle values
-    lo, hi, below, band = None, None, 0, values
-    band_rows = n
-    for _ in range(4):
-        if band_rows <= max_band:
-            break
-        margin = 3.0 / accuracy
-        # Ranks inside the current band that the middle values have.
-        r1, r2 = (k1 - below) / band_rows, (k2 - below) / band_rows
-        b_lo, b_hi = (band.agg(F.percentile_approx("v", [max(r1 - margin, 0.0), min(r2 + margin, 1.0)],
-                                                   accuracy).alias("b")).first().b)
-        stats = band.agg(F.count_if(F.col("v") < b_lo).alias("lt"),
-                         F.count_if(F.col("v") <= b_hi).alias("le")).first()
-        if not (below + stats.lt < k1 and below + stats.le >= k2):
-            break  # bracket missed (cannot happen within the stated error); keep the wider band
-        below += stats.lt
-        lo, hi = b_lo, b_hi
-        band = band.where((F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi)))
-        band_rows = stats.le - stats.lt
-    histogram = band.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-    # The band is bounded by max_band values, so an ordered window over it is cheap.
-    w = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = histogram.withColumn("last", F.lit(below) + F.sum("c").over(w)).withColumn(
-        "first", F.col("last") - F.col("c") + 1)
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    counts = (df.select(F.col(col).alias("v")).where(F.col("v").isNotNull()).groupBy("v")
+                .agg(F.count(F.lit(1)).alias("c")).repartitionByRange("v")
+                .withColumn("part", F.spark_partition_id()).checkpoint())
+    totals = counts.groupBy("part").agg(F.sum("c").alias("n"), F.min("v").alias("lo")).orderBy("lo").collect()
+    n, below, starts = sum(t.n for t in totals), 0, []
+    ranks = ((n + 1) // 2, n // 2 + 1)  # 1-based ranks of the two middle values
+    for t in totals:
+        if any(below < rank <= below + t.n for rank in ranks):
+            starts.append((t.part, below))
+        below += t.n
+    middle = spark.createDataFrame(starts, "part int, below long")
+    w = Window.partitionBy("part").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (counts.join(F.broadcast(middle), "part").withColumn("last", F.col("below") + F.sum("c").over(w))
+                    .withColumn("first", F.col("last") - F.col("c") + 1))
 
     def at(rank: int):
         return F.min(F.when((F.col("first") <= rank) & (F.col("last") >= rank), F.col("v")))
 
-    return ranked.agg(((at(k1) + at(k2)) / 2).cast("double").alias(out))
+    return ranked.agg(((at(ranks[0]) + at(ranks[1])) / 2).cast("double").alias(out))

@@ -298,12 +298,12 @@ def valid_play_share_by_genre(spark: SparkSession, folder: str) -> DataFrame:
                                         read_table(spark, folder, "tracks"))
 
 
-def top_tracks(spark: SparkSession, folder: str) -> DataFrame:
-    return top_tracks_of(read_table(spark, folder, "plays"), read_table(spark, folder, "tracks"))
+def top_tracks(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    return top_tracks_of(read_table(spark, folder, "plays"), read_table(spark, folder, "tracks"), k)
 
 
-def top_artists(spark: SparkSession, folder: str) -> DataFrame:
-    return top_artists_of(read_table(spark, folder, "plays"), read_table(spark, folder, "tracks"))
+def top_artists(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    return top_artists_of(read_table(spark, folder, "plays"), read_table(spark, folder, "tracks"), k)
 
 
 def plays_per_day(spark: SparkSession, folder: str) -> DataFrame:

@@ -132,12 +132,12 @@ def customers_by_profit(spark: SparkSession, folder: str) -> DataFrame:
     return customers_by_profit_of(_superstore(spark, folder))
 
 
-def top_lines_by_profit(spark: SparkSession, folder: str) -> DataFrame:
-    return top_lines_by_profit_of(_superstore(spark, folder))
+def top_lines_by_profit(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    return top_lines_by_profit_of(_superstore(spark, folder), k)
 
 
-def top_customers_by_profit(spark: SparkSession, folder: str) -> DataFrame:
-    return top_customers_by_profit_of(_superstore(spark, folder))
+def top_customers_by_profit(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    return top_customers_by_profit_of(_superstore(spark, folder), k)
 
 
 # DuckDB statements of the same results.

@@ -94,16 +94,16 @@ def trip_peak_hours(spark: SparkSession, folder: str) -> DataFrame:
     return trip_peak_hours_of(_trips(spark, folder))
 
 
-def trip_busiest_days(spark: SparkSession, folder: str) -> DataFrame:
-    return trip_busiest_days_of(_trips(spark, folder))
+def trip_busiest_days(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    return trip_busiest_days_of(_trips(spark, folder), k)
 
 
 def trip_top_payment_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return trip_top_payment_by_day_of(_trips(spark, folder))
 
 
-def trip_top_zones(spark: SparkSession, folder: str) -> DataFrame:
-    return trip_top_zones_of(_trips(spark, folder), read_table(spark, folder, "exports"))
+def trip_top_zones(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    return trip_top_zones_of(_trips(spark, folder), read_table(spark, folder, "exports"), k)
 
 
 def trip_passenger_share(spark: SparkSession, folder: str) -> DataFrame:

@@ -75,8 +75,8 @@ def station_traffic_level(spark: SparkSession, folder: str) -> DataFrame:
     return station_traffic_level_of(_departures(spark, folder))
 
 
-def top_stations(spark: SparkSession, folder: str) -> DataFrame:
-    return top_stations_of(_departures(spark, folder))
+def top_stations(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    return top_stations_of(_departures(spark, folder), k)
 
 
 # DuckDB statements of the same results.

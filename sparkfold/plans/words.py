@@ -11,8 +11,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sparkfold.functions.text import RAW_SEPARATORS, line_count, normalised_words, raw_tokens
 from sparkfold.operators.relational import top_k
-from sparkfold.operators.sketches import sketch_cells, with_upper_bound
-from sparkfold.session import ensure_checkpoint_dir
 from sparkfold.tables import read_table
 
 
@@ -74,55 +72,23 @@ def distinct_words_approx_of(documents: DataFrame, lg_k: int = 14) -> DataFrame:
     return raw_tokens(documents).agg(est.cast("double").alias("distinct_words_est"))
 
 
-# Type of an array of sketch cells, for the empty array of words that were not proposed.
-_CELLS_TYPE = "array<struct<row:int,bucket:bigint>>"
+def top_words_approx_of(documents: DataFrame, k: int = 10, candidates: int = 100,
+                        tracked: int = 10000) -> DataFrame:
+    """The k most frequent raw tokens, found in bounded memory.
 
-
-def top_words_approx_of(documents: DataFrame, k: int = 10, sample_fraction: float = 0.05,
-                        candidates: int = 100, width: int = 1 << 18, depth: int = 2,
-                        seed: int = 17) -> DataFrame:
-    """The k most frequent raw tokens, counted in memory bounded by the sketch size.
-
-    1. A sample of documents proposes ``candidates`` words.
-    2. One pass over all tokens fills a count-min sketch (an upper bound of every word's
-       count) and counts the proposed words exactly; the k-th best of those exact counts,
-       ``floor``, is a lower bound of the true k-th count. This small result (at most
-       ``width * depth + candidates`` rows) is checkpointed to the shared folder.
-    3. A second pass counts exactly only the tokens whose upper bound reaches ``floor``.
-       Every word of the true top k passes this test, so the k best are the exact answer.
-
-    No step groups more than a bounded set of words.
+    A frequent-items sketch of ``tracked`` counters proposes ``candidates`` words; a second pass
+    counts exactly those. A word is missed only if its count is within the sketch's error.
     """
     k = max(int(k), 1)
-    spark = documents.sparkSession
     tokens = raw_tokens(documents)
-    sampled = count_words(raw_tokens(documents.sample(fraction=sample_fraction, seed=seed)))
-    proposed = (sampled.orderBy(F.col("n").desc(), F.col("word").asc()).limit(max(candidates, k))
-                       .select("word", F.lit(True).alias("_proposed")))
-    flagged = tokens.join(F.broadcast(proposed), "word", "left")
-    exact_cell = F.array(F.struct(F.lit(-1).alias("row"), F.lit(0).cast("long").alias("bucket")))
-    cells = F.concat(sketch_cells("word", width, depth),
-                     F.when(F.col("_proposed"), exact_cell).otherwise(F.array().cast(_CELLS_TYPE)))
-    counters = (flagged.select(F.explode(cells).alias("c"),
-                               F.when(F.col("_proposed"), F.col("word")).alias("cand"))
-                       .select("c.row", "c.bucket", F.when(F.col("c.row") < 0, F.col("cand")).alias("word"))
-                       .groupBy("row", "bucket", "word").agg(F.count(F.lit(1)).alias("count")))
-    ensure_checkpoint_dir(spark)
-    counters = counters.checkpoint(eager=True)
-    sketch = counters.where(F.col("row") >= 0).select("row", "bucket", "count")
-    exact_proposed = counters.where(F.col("row") < 0).select("word", F.col("count").alias("n"))
-    floor = (exact_proposed.orderBy(F.col("n").desc(), F.col("word").asc()).limit(k)
-             .agg(F.when(F.count(F.lit(1)) >= k, F.min("n")).otherwise(F.lit(0)).alias("floor")))
-    bounded = with_upper_bound(tokens, "word", sketch, width, depth)
-    # The floor is a one-row scalar subquery: evaluated once, then a plain filter.
-    survivors = bounded.where(F.col("upper") >= floor.scalar())
-    counts = count_words(survivors.select("word"))
-    best = counts.orderBy(F.col("n").desc(), F.col("word").asc()).limit(k)
+    proposed = tokens.agg(F.expr(f"approx_top_k(word, {max(candidates, k)}, {max(tracked, k)})").alias("top"))
+    proposed = proposed.select(F.explode("top.item").alias("word"))
+    best = count_words(tokens.join(F.broadcast(proposed), "word")).orderBy(F.col("n").desc(), "word").limit(k)
     return best.select("word", F.col("n").cast("double").alias("n_est"))
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "documents", spread=True).select("text")
+    return read_table(spark, folder, "documents").select("text")
 
 
 def word_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,8 +99,8 @@ def word_count_filtered(spark: SparkSession, folder: str) -> DataFrame:
     return word_count_filtered_of(_documents(spark, folder))
 
 
-def top_words(spark: SparkSession, folder: str) -> DataFrame:
-    return top_words_of(_documents(spark, folder))
+def top_words(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    return top_words_of(_documents(spark, folder), k)
 
 
 def most_frequent_word(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,8 +123,8 @@ def distinct_words_approx(spark: SparkSession, folder: str) -> DataFrame:
     return distinct_words_approx_of(_documents(spark, folder))
 
 
-def top_words_approx(spark: SparkSession, folder: str) -> DataFrame:
-    return top_words_approx_of(_documents(spark, folder))
+def top_words_approx(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    return top_words_approx_of(_documents(spark, folder), k)
 
 
 # DuckDB statements of the same results.

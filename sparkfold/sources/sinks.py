@@ -16,6 +16,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, functions as F
 
 
+# Characters that would break a line of fields, and how they are written; the backslash comes first.
+ESCAPES = {"\\": "\\\\", "\t": "\\t", "\n": "\\n", "\r": "\\r"}
+
+
 def run_folder(out_root: str, job_name: str, stamp: int | None = None) -> str:
     """A new output folder for ``job_name`` named by the run time in epoch seconds."""
     stamp = int(time.time()) if stamp is None else stamp
@@ -23,8 +27,27 @@ def run_folder(out_root: str, job_name: str, stamp: int | None = None) -> str:
 
 
 def as_text(col: Column) -> Column:
-    """Text of a value as the reports print it; null prints as an empty field."""
-    return F.coalesce(col.cast("string"), F.lit(""))
+    """Text of a value as the reports print it; null prints as an empty field.
+
+    Tabs, line ends and backslashes inside a value are written as backslash escapes, so each
+    row stays one line of its own fields (``fields_of`` undoes this).
+    """
+    text = F.coalesce(col.cast("string"), F.lit(""))
+    for char, escape in ESCAPES.items():
+        text = F.replace(text, F.lit(char), F.lit(escape))
+    return text
+
+
+def fields_of(line: Column | str, sep: str = "\t") -> Column:
+    """The values of a written line, escapes undone."""
+    def value(field: Column) -> Column:
+        # Between two escaped backslashes, every other backslash begins an escape.
+        def plain(piece: Column) -> Column:
+            for char, escape in list(ESCAPES.items())[1:]:
+                piece = F.replace(piece, F.lit(escape), F.lit(char))
+            return piece
+        return F.array_join(F.transform(F.split(field, r"\\\\", -1), plain), "\\")
+    return F.transform(F.split(line, sep, -1), value)
 
 
 def publish(spark, path: str, write: Callable[[str], None]) -> str:
@@ -73,6 +96,5 @@ def write_table(df: DataFrame, path: str) -> str:
 
 def read_lines(spark, path: str) -> DataFrame:
     """Read back ``key<TAB>value`` lines, keeping lines with exactly two fields."""
-    parts = F.split(F.col("value"), "\t", -1)
-    return (spark.read.text(path).select(parts.alias("p")).where(F.size("p") == 2)
+    return (spark.read.text(path).select(fields_of("value").alias("p")).where(F.size("p") == 2)
                  .select(F.col("p")[0].alias("key"), F.col("p")[1].alias("value")))

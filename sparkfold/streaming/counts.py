@@ -13,7 +13,7 @@ from sparkfold.functions.clean import clean, play_date, time_key_hour
 from sparkfold.functions.text import raw_tokens
 from sparkfold.plans.dimensions import track_genres
 from sparkfold.session import new_run_dir, path_exists
-from sparkfold.streaming.state_table import (read_current, run_update_query, small_state_partitions,
+from sparkfold.streaming.state_table import (read_current, run_update_query,
                                              start_query, stream_table)
 from sparkfold.tables import read_table
 
@@ -31,7 +31,9 @@ def genre_counts_stream(plays: DataFrame, genres: DataFrame) -> DataFrame:
 
 def hourly_trip_counts_stream(trips: DataFrame) -> DataFrame:
     """Running count of trips per pickup hour. No watermark: late trips still count."""
-    start = F.date_trunc("hour", "pickup_at").cast("timestamp_ntz")
+    # The wall-clock text is cut, so the session's time zone and its clock changes play no part.
+    clock = F.substring(F.col("pickup_at").cast("timestamp_ntz").cast("string"), 1, 13)
+    start = F.to_timestamp_ntz(F.concat(clock, F.lit(":00:00")))
     return (trips.groupBy(start.alias("window_start"))
                  .agg(F.count(F.lit(1)).alias("n")))
 
@@ -79,15 +81,13 @@ def run_stream_plays_by_genre(spark: SparkSession, plays: DataFrame, tracks: Dat
                               location: str) -> DataFrame:
     genres = _genres_snapshot(spark, tracks, location)
     counts = genre_counts_stream(plays, genres)
-    run_update_query(counts, location, state_partitions=small_state_partitions(spark),
-                     small_state=True)
+    run_update_query(counts, location, small_state=True)
     return read_current(spark, location, ["genre"], counts.schema)
 
 
 def run_stream_trips_by_hour(spark: SparkSession, trips: DataFrame, location: str) -> DataFrame:
     counts = hourly_trip_counts_stream(trips)
-    run_update_query(counts, location, state_partitions=small_state_partitions(spark),
-                     small_state=True)
+    run_update_query(counts, location, small_state=True)
     return read_current(spark, location, ["window_start"], counts.schema)
 
 
@@ -100,7 +100,7 @@ def run_late_plays_by_hour(spark: SparkSession, plays: DataFrame, location: str,
               .format("parquet").option("path", out)
               .option("checkpointLocation", f"{location.rstrip('/')}/checkpoint")
               .trigger(availableNow=True))
-    query = start_query(writer, spark, small_state_partitions(spark), small_state=True)
+    query = start_query(writer, spark, small_state=True)
     query.awaitTermination()
     return spark.read.schema(windows.schema).parquet(out)
 
@@ -109,7 +109,7 @@ def run_late_plays_by_hour(spark: SparkSession, plays: DataFrame, location: str,
 # session's shared working folder (spark.checkpoint.dir).
 
 def stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
-    return run_stream_word_count(spark, stream_table(spark, folder, "documents", spread=True).select("text"),
+    return run_stream_word_count(spark, stream_table(spark, folder, "documents").select("text"),
                                  new_run_dir(spark, "stream_word_count"))
 
 

@@ -19,23 +19,16 @@ from pyspark.sql.types import StructType
 
 from sparkfold.operators.relational import greatest_per_key
 from sparkfold.session import is_folder, path_exists
-from sparkfold.tables import spread_target
 
 BATCH = "_batch"
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None,
-                 schema: StructType | None = None, spread: bool = False) -> DataFrame:
-    """Read table ``name`` of ``folder`` (its ``name.parquet`` entry) as a file stream.
-
-    With ``spread``, when the table as it stands reads as fewer splits than the session
-    has cores (one unsplittable file), each micro-batch's rows are dealt round-robin over
-    the cores before the per-row work; a table of many splits is read as it is.
-    """
+                 schema: StructType | None = None) -> DataFrame:
+    """Read table ``name`` of ``folder`` (its ``name.parquet`` entry) as a file stream."""
     path = f"{folder.rstrip('/')}/{name}.parquet"
-    current = spark.read.parquet(path)
     if schema is None:
-        schema = current.schema
+        schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
@@ -43,9 +36,6 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
         stream = reader.parquet(path)  # a table written as a folder of part files
     else:
         stream = reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
-    target = spread_target(spark)
-    if spread and current.rdd.getNumPartitions() < target:
-        stream = stream.repartition(target)
     return stream
 
 
@@ -66,11 +56,6 @@ def update_writer(table: str):
     return write
 
 
-def small_state_partitions(spark: SparkSession) -> int:
-    """State partitions for an aggregate with few keys (hours, genres): at most 8."""
-    return max(1, min(spark.sparkContext.defaultParallelism, 8))
-
-
 # Spark's default state store: state in executor memory, deltas checkpointed to files.
 MEMORY_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 

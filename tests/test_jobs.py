@@ -135,3 +135,14 @@ def test_profile_jobs_merge_then_compact(spark, scratch_dir):
     assert dimensions.current_profiles_versions(spark, table) == [base]
     assert_rows_equal(spark_rows(dimensions.read_profiles_table(spark, table)),
                       spark_rows(dimensions.listener_profile_latest(spark, tables)))
+
+
+def test_lines_keep_tabs_line_ends_and_backslashes(spark, scratch_dir):
+    rows = [("a\tb", "x\ny"), ("\\t", "\\\\n\r"), ("\\", ""), ("plain", "text")]
+    path = sinks.write_lines(spark.createDataFrame(rows, "key string, value string"), ["key", "value"], f"{scratch_dir}/kv")
+    assert sorted(tuple(r) for r in sinks.read_lines(spark, path).collect()) == sorted(rows)
+
+
+def test_table_reports_take_k(spark, scratch_dir):
+    path = jobs.run_job(spark, "top_tracks", folder("sf0.001"), scratch_dir, "3")
+    assert spark.read.parquet(path).count() == 3

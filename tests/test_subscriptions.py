@@ -64,3 +64,12 @@ def test_line_separators_do_not_pass_as_digits(spark):
     df = spark.createDataFrame([("5\u2028",), ("5\u0085",), ("5",), ("5\n",)], "s string")
     got = [tuple(r) for r in df.select(integer_text("s"), measure("s")).collect()]
     assert got == [(None, None), (None, None), (5, 5.0), (None, 5.0)]
+
+
+def test_every_fact_lands_in_the_table_or_its_rejects(spark):
+    rows = [("1", "1", "1", "1", "1", "2", c) for c in ("3", "1e30", "9" * 30, "x", "", "1.9", None)]
+    facts = spark.createDataFrame(rows, "date_id string, offer_id string, region_id string, segment_id string, "
+                                        "new_subscribers string, active_subscribers string, cancellations string")
+    kept, rejected = subs.sub_facts_table(facts), subs.sub_facts_rejects(facts)
+    assert kept.count() + rejected.count() == len(rows)
+    assert {r.cancellations for r in rejected.collect()} >= {"9" * 30, "x"}

@@ -51,11 +51,11 @@ def test_exact_median_small(spark, values):
     assert row[0] == want
 
 
-def test_exact_median_narrows_band(spark):
-    # A band limit far below the row count forces the bracket to be narrowed.
-    df = spark.range(0, 200_001).selectExpr("CAST((id * 7919) % 200001 AS DOUBLE) / 10 AS x")
-    (row,) = spark_rows(exact_median(df, "x", accuracy=1000, max_band=5000))
-    assert row[0] == 10000.0
+def test_exact_median_of_tied_values(spark):
+    rows = [(5.0,)] * 4000 + [(float(i),) for i in range(4001)] + [(None,)]
+    df = spark.createDataFrame(rows, "x double").repartition(7)
+    values = sorted(v for v, in rows if v is not None)
+    assert spark_rows(exact_median(df, "x")) == [(values[len(values) // 2],)]
 
 
 def test_fare_quantiles_within_rank_bounds(spark):

@@ -96,17 +96,3 @@ def test_python_letters_rule_matches(spark):
     pieces.append(cur)
     want = collections.Counter(p.lower() for p in pieces if len(p) >= 4)
     assert got == dict(want)
-
-
-def test_count_min_sketch_never_underestimates(spark):
-    from sparkfold.functions.text import raw_tokens
-    from sparkfold.operators.sketches import count_min_sketch, with_upper_bound
-    docs = spark.read.parquet(folder("sf0.001") + "/documents.parquet").select("text")
-    tokens = raw_tokens(docs)
-    exact = dict(spark_rows(words.count_words(tokens)))
-    sketch = count_min_sketch(tokens, "word", width=256, depth=3)
-    bounds = with_upper_bound(tokens.distinct(), "word", sketch, width=256, depth=3)
-    rows = spark_rows(bounds.select("word", "upper"))
-    assert len(rows) == len(exact)
-    assert all(upper >= exact[word] for word, upper in rows)
-    assert sum(1 for word, upper in rows if upper > exact[word]) > 0  # a narrow sketch collides
