@@ -9,9 +9,10 @@ probability equal to their similarity, and the agreements concentrate around it.
 Texts with equal shingle sets form one class, so exact copies are never compared. Classes that
 share a band of coordinates are candidates. Each is first compared with the least class of its
 bucket only; pairs within a bucket are compared further only where these links have not
-connected them already. Large buckets are compared block by block inside tasks, which return
-true links only, so no table of pairs grows with the square of a group. A link counts only if
-the full shingle sets confirm it.
+connected them already. In a large bucket most classes belong to one component by then. They are
+compared block by block with the others inside tasks, which return true links only, so neither
+pairs nor copies of rows grow with the square of a group. A link counts only if the full shingle
+sets confirm it.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from sparkfold.tables import read_table
 BANDS, BAND_ROWS = 42, 6  # misses a pair of similarity 0.8 once in 300,000, one of 0.85 once in 200 million
 
 SMALL_BUCKET = 16  # pairs of smaller buckets are joined, those of larger ones compared in blocks
-BLOCK = 256
+BLOCK_TEXTS, BLOCK_SHINGLES = 1024, 1 << 20  # bounds on the average block
 
 
 def sketches(shingles: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarray:
@@ -171,18 +172,25 @@ def group_near_copies(documents: DataFrame, shingle_words: int = 5, percent: int
     # Pairs that share a bucket but no component yet, where sizes allow the similarity.
     placed = (buckets.join(roots.withColumnRenamed("node", "c"), "c", "left")
                      .select("band", "c", "n", F.coalesce("root", "c").alias("root")))
-    still_open = (placed.groupBy("band").agg(F.min("root").alias("lo"), F.max("root").alias("hi"),
-                                             F.count("*").alias("k")).where("lo != hi").select("band", "k"))
+    parts = placed.groupBy("band", "root").agg(F.count("*").alias("k"), F.sum("n").alias("n"))
+    still_open = (parts.groupBy("band")
+                       .agg(F.max(F.struct("k", "n", "root")).alias("main"), F.sum("k").alias("k"),
+                            F.sum("n").alias("all_n"), F.count("*").alias("roots")).where("roots > 1")
+                       .select("band", "k", "main", F.struct((F.col("k") - F.col("main.k")).alias("k"),
+                                                             (F.col("all_n") - F.col("main.n")).alias("n")).alias("rest")))
     placed = saved(placed.join(still_open, "band"), "open_buckets")
     small = placed.where(F.col("k") <= SMALL_BUCKET)
     other = small.select("band", F.col("c").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("root_b"))
     pairs = (small.join(other, "band").where((F.col("root") < F.col("root_b"))
                                              & (100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b")))
                   .select(F.col("c").alias("a"), "b").distinct())
-    blocks = F.ceil(F.col("k") / BLOCK)
+    # The rest of a bucket meets itself and the main component, whose classes never meet each other.
+    rest, main = (F.greatest(F.ceil(F.col(f"{side}.k") / BLOCK_TEXTS), F.ceil(F.col(f"{side}.n") / BLOCK_SHINGLES))
+                  for side in ("rest", "main"))
+    in_main, place = F.col("root") == F.col("main.root"), F.xxhash64("c")
     large = (placed.where(F.col("k") > SMALL_BUCKET)
-                   .withColumn("block", F.pmod(F.xxhash64("c"), blocks))
-                   .withColumn("with", F.explode(F.sequence(F.lit(0), blocks - 1)))
+                   .withColumn("block", F.when(in_main, rest + F.pmod(place, main)).otherwise(F.pmod(place, rest)))
+                   .withColumn("with", F.explode(F.sequence(F.lit(0), F.when(in_main, rest).otherwise(rest + main) - 1)))
                    .select("band", "c", "root", "block", F.least("block", "with").alias("one"),
                            F.greatest("block", "with").alias("two"))
                    .join(texts, "c").join(classes.select("c", "bands"), "c"))
