@@ -19,8 +19,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sparkfold.plans import (dimensions, mart_exports, plays, retail, subscriptions, taxi, tpch,
-                             transit, words)
+from sparkfold.plans import (dimensions, integrity, mart_exports, plays, retail, subscriptions, taxi,
+                             tpch, transit, words)
 from sparkfold.sources import sinks, spool, tbl
 from sparkfold.streaming import counts
 from sparkfold.streaming.state_table import stream_table
@@ -152,8 +152,8 @@ JOBS: dict[str, Callable] = {
         s, stream_table(s, t, "plays"), read_table(s, t, "tracks"), loc)),
     "stream_trips_by_hour": _stream_job(lambda s, t, loc: counts.run_stream_trips_by_hour(
         s, stream_table(s, t, "taxi_trips"), loc)),
-    "late_plays_by_hour_watermarked": _stream_job(lambda s, t, loc: counts.run_late_plays_by_hour(
-        s, stream_table(s, t, "plays"), loc)),
+    "late_plays_by_hour_watermarked": _stream_job(lambda s, t, loc: counts.replay_late_plays_by_hour(
+        s, read_table(s, t, "plays"), loc)),
 }
 
 # Every other report writes its rows as a Parquet table.
@@ -176,6 +176,12 @@ TABLE_REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "valid_play_share_by_genre": plays.valid_play_share_by_genre,
     "top_tracks": plays.top_tracks,
     "top_artists": plays.top_artists,
+    "listener_retention": plays.listener_retention,
+    "artist_royalties_by_month": plays.artist_royalties_by_month,
+    "unmatched_fact_keys": integrity.unmatched_fact_keys,
+    "products_bought_together": retail.products_bought_together,
+    "churn_by_month": subscriptions.churn_by_month,
+    "longest_waits": transit.longest_waits,
     "distinct_customers": retail.distinct_customers,
     "orders_by_ship_date": retail.orders_by_ship_date,
     "orders_by_ship_date_desc": retail.orders_by_ship_date_desc,

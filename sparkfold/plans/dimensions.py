@@ -69,7 +69,7 @@ def merge_latest_profiles(spark: SparkSession, snapshots: DataFrame, table: str)
     later ``-delta`` versions hold what merges added. A merge writes only the incoming
     snapshots, reduced to the latest one per listener, as the next delta, so its cost
     follows the size of the input rather than of the table. Readers fold the newest
-    finished base with the finished deltas after it using the same latest-wins rule, a
+    finished base with the finished versions not folded into it, using the same latest-wins rule, a
     maximum, so the order of arrival does not matter, merging the same input twice
     changes nothing, an older snapshot never replaces a newer one, and a merge stopped
     half-way leaves an unfinished version (no ``_SUCCESS``) that readers ignore.
@@ -81,13 +81,40 @@ def merge_latest_profiles(spark: SparkSession, snapshots: DataFrame, table: str)
 
 
 def compact_profiles(spark: SparkSession, table: str) -> str:
-    """Write the current state as a new base version; later reads skip older versions."""
-    current = read_profiles_table(spark, table)
+    """Write the current state as a new base version; later reads skip the versions it holds.
+
+    The names of those versions are written first, so a merge that ends while the base is being
+    written is not among them and stays visible.
+    """
+    finished = _finished_versions(spark, table)
+    current = _folded(spark, _live(spark, table, finished))
     target = _next_version(spark, table, "base")
+    names = spark.createDataFrame([(name,) for name in finished], "version string")
+    names.coalesce(1).write.mode("errorifexists").parquet(_contents(target))
     current.write.mode("errorifexists").parquet(target)
     return target
 
 
+def _contents(base: str) -> str:
+    """Where the names of the versions held by a base are kept."""
+    folder, name = base.rsplit("/", 1)
+    return f"{folder}/contents-{name[2:]}"
+
+
+def _live(spark: SparkSession, table: str, finished: list[str]) -> list[str]:
+    """Folders of the newest finished base and of all finished versions that it does not hold."""
+    root = table.rstrip("/")
+    bases = [name for name in finished if name.endswith("-base")]
+    held = {r.version for r in spark.read.parquet(_contents(f"{root}/{bases[-1]}")).collect()} if bases else set()
+    return [f"{root}/{name}" for name in finished if name not in held]
+
+
+def _folded(spark: SparkSession, versions: list[str]) -> DataFrame:
+    if not versions:
+        raise FileNotFoundError("no finished version of the profile table")
+    return latest_profiles_of(spark.read.parquet(*versions).select(*PROFILE_COLUMNS))
+
+
 def _finished_versions(spark: SparkSession, table: str) -> list[str]:
     root = table.rstrip("/")
     return [name for name in list_subfolders(spark, table)
@@ -100,19 +127,13 @@ def _next_version(spark: SparkSession, table: str, kind: str) -> str:
 
 
 def current_profiles_versions(spark: SparkSession, table: str) -> list[str]:
-    """Folders that make up the current state: the newest finished base and later deltas."""
-    names = _finished_versions(spark, table)
-    bases = [i for i, name in enumerate(names) if name.endswith("-base")]
-    live = names[bases[-1]:] if bases else names
-    return [f"{table.rstrip('/')}/{name}" for name in live]
+    """Folders that make up the current state."""
+    return _live(spark, table, _finished_versions(spark, table))
 
 
 def read_profiles_table(spark: SparkSession, table: str) -> DataFrame:
     """The current-state profile table: one latest snapshot per listener."""
-    versions = current_profiles_versions(spark, table)
-    if not versions:
-        raise FileNotFoundError(f"no finished version under {table}")
-    return latest_profiles_of(spark.read.parquet(*versions).select(*PROFILE_COLUMNS))
+    return _folded(spark, current_profiles_versions(spark, table))
 
 
 def listening_hours_by_tier_of(snapshots: DataFrame) -> DataFrame:

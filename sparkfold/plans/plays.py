@@ -11,7 +11,7 @@ when their measured size allows and otherwise sort-merge joins with skew splitti
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from sparkfold.functions.clean import UNKNOWN, clean, measure, play_date, time_key_hour
 from sparkfold.operators.grid import grid_join, square_shares
@@ -265,6 +265,50 @@ def plays_by_source_category_of(plays: DataFrame, exports: DataFrame) -> DataFra
 
 # Reports over a folder of tables.
 
+def listener_retention_of(plays: DataFrame) -> DataFrame:
+    """Share of the listeners who started in a month that still listen in each later month.
+
+    Plays are reduced to each listener's set of months first, so repeated rows and the hot
+    account cost one small row per task.
+    """
+    month = F.trunc("play_date", "month")
+    months = (_dated_users(plays).where(F.col("user_id") != "")
+              .groupBy("user_id").agg(F.collect_set(month).alias("months")))
+    active = months.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+    since = ((F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month"))
+    counts = active.groupBy("cohort_month", since.alias("months_since")).agg(F.count(F.lit(1)).alias("listeners"))
+    # All of a cohort listen in its first month. The window sees one row per month.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("listeners"))).over(Window.partitionBy("cohort_month"))
+    return (counts.withColumn("cohort_size", size)
+                  .select("cohort_month", "months_since", "cohort_size", "listeners",
+                          (F.col("listeners") / F.col("cohort_size")).alias("retention")))
+
+
+def artist_royalties_by_month_of(plays: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Plays, revenue and share of the month's revenue per artist; a play sent twice is paid once.
+
+    Plays of unknown tracks and dates keep their revenue, under a null artist or month.
+    """
+    per_track = (load_plays_of(plays.select(*RAW_COLUMNS).distinct())
+                 .groupBy(F.trunc("play_date", "month").alias("month"), "content_id")
+                 .agg(F.count(F.lit(1)).alias("plays"), F.sum("revenue_usd").alias("revenue_usd")))
+    artists = unique_tracks_of(tracks).select("content_id", "artist")
+    per_artist = (per_track.join(artists, "content_id", "left").groupBy("month", "artist")
+                  .agg(F.sum("plays").cast("long").alias("plays"), F.sum("revenue_usd").alias("revenue_usd")))
+    totals = per_track.groupBy(F.col("month").alias("m")).agg(F.sum("revenue_usd").alias("total"))
+    return (per_artist.join(F.broadcast(totals), F.col("month").eqNullSafe(F.col("m")))  # one row per month
+                      .select("month", "artist", "plays", "revenue_usd",
+                              F.try_divide("revenue_usd", "total").alias("share")))
+
+
+def listener_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return listener_retention_of(read_table(spark, folder, "plays"))
+
+
+def artist_royalties_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return artist_royalties_by_month_of(read_table(spark, folder, "plays"), read_table(spark, folder, "tracks"))
+
+
 def load_plays(spark: SparkSession, folder: str) -> DataFrame:
     return load_plays_of(read_table(spark, folder, "plays"))
 

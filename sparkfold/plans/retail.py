@@ -92,6 +92,30 @@ def top_customers_by_profit_of(lines: DataFrame, k: int = 10) -> DataFrame:
     return best.select("rank", "customer_id", "profit")
 
 
+def products_bought_together_of(lines: DataFrame) -> DataFrame:
+    """Pairs of products that share an order, and how much more often than chance they do.
+
+    Pairs are made within orders only, which have a few lines each. The lift compares the
+    orders with both products to what independent purchases would give.
+    """
+    bought = lines.select("order_id", "product_id").distinct()
+    counts = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
+    pairs = (bought.withColumnRenamed("product_id", "product_a")
+                   .join(bought.withColumnRenamed("product_id", "product_b"), "order_id")
+                   .where(F.col("product_a") < F.col("product_b"))
+                   .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together")))
+    total = lines.agg(F.count_distinct("order_id")).scalar()
+    return (pairs.join(counts.toDF("product_a", "orders_a"), "product_a")
+                 .join(counts.toDF("product_b", "orders_b"), "product_b")
+                 .select("product_a", "product_b", "orders_together", "orders_a", "orders_b",
+                         (F.col("orders_together").cast("double") * total
+                          / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift")))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return products_bought_together_of(read_table(spark, folder, "superstore"))
+
+
 def _superstore(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "superstore")
 
@@ -189,3 +213,14 @@ WITH t AS (SELECT customer_id, sum(profit) AS profit FROM superstore GROUP BY 1)
 SELECT CAST(row_number() OVER (ORDER BY profit DESC, customer_id ASC) AS INTEGER) AS rank, customer_id, profit
 FROM t ORDER BY profit DESC, customer_id ASC LIMIT 10
 """
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT order_id, product_id FROM superstore),
+n AS (SELECT product_id, count(*) AS orders FROM b GROUP BY 1)
+SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS orders_together,
+       max(nx.orders) AS orders_a, max(ny.orders) AS orders_b,
+       CAST(count(*) AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM b) / (max(nx.orders) * max(ny.orders)) AS lift
+FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id
+JOIN n nx ON nx.product_id = x.product_id JOIN n ny ON ny.product_id = y.product_id
+GROUP BY 1, 2
+"""

@@ -7,7 +7,7 @@ phase collapses it before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from sparkfold.functions.clean import station_name, transport_mode
 from sparkfold.operators.relational import top_k_per_group
@@ -59,6 +59,29 @@ def top_stations_of(departures: DataFrame, k: int = 10) -> DataFrame:
     return best.select("scope", "rank", "station", "n")
 
 
+def longest_waits_of(departures: DataFrame) -> DataFrame:
+    """The longest time between two departures of a line at each station and service day.
+
+    A service day runs from 04:00 to 04:00, so runs after midnight belong to the evening
+    before and the night is no wait. A group is one day's departures of one line at one stop.
+    """
+    group = ["station", "line", "direction_id", "service_day"]
+    rows = departures.select(station_name("station").alias("station"), "line", "direction_id",
+                             F.to_date(F.col("departs_at") - F.expr("INTERVAL '4' HOUR")).alias("service_day"),
+                             F.col("departs_at").alias("wait_from"))
+    following = F.lead("wait_from").over(Window.partitionBy(*group).orderBy("wait_from"))
+    waits = rows.withColumn("wait", following - F.col("wait_from")).where(F.col("wait").isNotNull())
+    longest = waits.groupBy(*group).agg((F.count(F.lit(1)) + 1).alias("departures"),
+                                        F.min(F.struct((-F.col("wait")).alias("minus"), "wait_from", "wait")).alias("w"))
+    seconds = sum(F.extract(F.lit(unit), F.col("w.wait")).cast("long") * size
+                  for unit, size in (("DAY", 86400), ("HOUR", 3600), ("MINUTE", 60), ("SECOND", 1)))
+    return longest.select(*group, "departures", seconds.alias("longest_wait_sec"), F.col("w.wait_from"))
+
+
+def longest_waits(spark: SparkSession, folder: str) -> DataFrame:
+    return longest_waits_of(read_table(spark, folder, "departures"))
+
+
 def _departures(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "departures")
 
@@ -117,3 +140,23 @@ r AS (SELECT scope, CAST(row_number() OVER (PARTITION BY scope ORDER BY n DESC,
              station, n FROM c)
 SELECT scope, rank, station, n FROM r WHERE rank <= 10
 """
+
+LONGEST_WAITS_SQL = """
+WITH d AS (
+  SELECT upper(trim(station)) AS station, line, direction_id, departs_at,
+         CAST(departs_at - INTERVAL 4 HOUR AS DATE) AS service_day
+  FROM departures
+), w AS (
+  SELECT *, lead(departs_at) OVER (PARTITION BY station, line, direction_id, service_day ORDER BY departs_at) AS following
+  FROM d
+), r AS (
+  SELECT *, count(*) OVER (PARTITION BY station, line, direction_id, service_day) AS departures,
+         row_number() OVER (PARTITION BY station, line, direction_id, service_day
+                            ORDER BY following - departs_at DESC NULLS LAST, departs_at) AS place
+  FROM w
+)
+SELECT station, line, direction_id, service_day, departures,
+       CAST(floor(date_diff('microsecond', departs_at, following) / 1e6) AS BIGINT) AS longest_wait_sec,
+       departs_at AS wait_from
+FROM r WHERE place = 1 AND departures > 1
+"""

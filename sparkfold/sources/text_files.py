@@ -12,6 +12,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+BAD_LINE = "_bad_line"
+CSV_OPTIONS = {"header": "false", "quote": '"', "escape": '"', "mode": "PERMISSIVE",
+               "columnNameOfCorruptRecord": BAD_LINE}
+
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str], pattern: str | None = None) -> DataFrame:
     """One row per line of every file under ``paths``: (file_name, line).
@@ -36,16 +40,27 @@ def read_csv(spark: SparkSession, path: str, columns: Sequence[str], marker: str
     column) equals ``title`` (default: the column's name) is dropped wherever it occurs,
     which removes the header of every file of a folder and header lines repeated inside
     a file. Measures stay text so that cleaning
-    can tell an empty value from an unparsable one.
+    can tell an empty value from an unparsable one. Lines with more or fewer fields than
+    ``columns``, such as those split by an unquoted decimal comma, are left out;
+    ``read_csv_rejects`` returns them.
     """
-    schema = StructType([StructField(c, StringType()) for c in columns])
-    reader = (spark.read.schema(schema).option("header", "false").option("quote", '"')
-              .option("escape", '"').option("mode", "PERMISSIVE"))
+    reader = spark.read.schema(_csv_schema(columns)).options(**CSV_OPTIONS)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
-    df = reader.csv(path)
+    rows = reader.csv(path).where(F.col(BAD_LINE).isNull()).drop(BAD_LINE)
     key = marker or columns[0]
-    return df.where(~F.col(key).eqNullSafe(F.lit(title or key)))
+    return rows.where(~F.col(key).eqNullSafe(F.lit(title or key)))
+
+
+def read_csv_rejects(spark: SparkSession, path: str, columns: Sequence[str], pattern: str | None = None) -> DataFrame:
+    """The lines that ``read_csv`` leaves out for their number of fields: (file_name, line)."""
+    lines = read_lines(spark, path, pattern).where(F.trim("line") != "")
+    parsed = F.from_csv("line", F.lit(_csv_schema(columns).toDDL()), CSV_OPTIONS)
+    return lines.where(parsed[BAD_LINE].isNotNull())
+
+
+def _csv_schema(columns: Sequence[str]) -> StructType:
+    return StructType([StructField(c, StringType()) for c in [*columns, BAD_LINE]])
 
 
 def split_fields(line: Column, sep: str = "|") -> Column:

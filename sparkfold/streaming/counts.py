@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from sparkfold.functions.clean import clean, play_date, time_key_hour
 from sparkfold.functions.text import raw_tokens
 from sparkfold.plans.dimensions import track_genres
-from sparkfold.session import new_run_dir, path_exists
-from sparkfold.streaming.state_table import (read_current, run_update_query,
-                                             start_query, stream_table)
+from sparkfold.session import new_run_dir
+from sparkfold.streaming.replay import land_by_arrival
+from sparkfold.streaming.state_table import read_current, run_update_query, stream_files, stream_table
 from sparkfold.tables import read_table
 
 
@@ -23,10 +23,10 @@ def word_counts_stream(documents: DataFrame) -> DataFrame:
     return raw_tokens(documents).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
-def genre_counts_stream(plays: DataFrame, genres: DataFrame) -> DataFrame:
-    """Running count of plays per genre: a stream-static join to one genre per content id."""
+def content_counts_stream(plays: DataFrame) -> DataFrame:
+    """Running count of plays per content id."""
     keyed = plays.select(clean("content_id").alias("content_id")).where(F.col("content_id") != "")
-    return keyed.join(genres, "content_id").groupBy("genre").agg(F.count(F.lit(1)).alias("plays"))
+    return keyed.groupBy("content_id").agg(F.count(F.lit(1)).alias("plays"))
 
 
 def hourly_trip_counts_stream(trips: DataFrame) -> DataFrame:
@@ -48,11 +48,10 @@ def play_event_time(id_date, id_time):
 def watermarked_hourly_plays_stream(plays: DataFrame, lateness: str = "1 day") -> DataFrame:
     """Hourly play counts by event time (play date and hour), with a lateness limit.
 
-    The watermark trails the latest play time seen by ``lateness``. In append mode a
-    window is emitted once, when the watermark passes its end, and its state is then
-    discarded, so state stays bounded however long the stream runs. A play arriving for
-    a window that has already been emitted is dropped (Spark counts it in
-    ``numRowsDroppedByWatermark``); windows are never emitted twice.
+    The watermark trails the latest play time seen by ``lateness``. Once it passes a window's
+    end, the window is closed: its state is discarded, so state stays bounded however long the
+    stream runs, and later plays for it are dropped (Spark counts them in
+    ``numRowsDroppedByWatermark``).
     """
     timed = (plays.select(play_event_time(F.col("id_date"), F.col("id_time")).alias("played_at"))
                   .where(F.col("played_at").isNotNull()))
@@ -63,14 +62,6 @@ def watermarked_hourly_plays_stream(plays: DataFrame, lateness: str = "1 day") -
                          F.col("window.end").alias("window_end"), "plays"))
 
 
-def _genres_snapshot(spark: SparkSession, tracks: DataFrame, location: str) -> DataFrame:
-    """The static genre lookup, written once under ``location`` so batches reuse it."""
-    path = f"{location.rstrip('/')}/genres"
-    if not path_exists(spark, path + "/_SUCCESS"):
-        track_genres(tracks).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
-
-
 def run_stream_word_count(spark: SparkSession, documents: DataFrame, location: str) -> DataFrame:
     counts = word_counts_stream(documents)
     run_update_query(counts, location)
@@ -79,10 +70,15 @@ def run_stream_word_count(spark: SparkSession, documents: DataFrame, location: s
 
 def run_stream_plays_by_genre(spark: SparkSession, plays: DataFrame, tracks: DataFrame,
                               location: str) -> DataFrame:
-    genres = _genres_snapshot(spark, tracks, location)
-    counts = genre_counts_stream(plays, genres)
-    run_update_query(counts, location, small_state=True)
-    return read_current(spark, location, ["genre"], counts.schema)
+    """Plays are counted per content id; genres join when the result is read.
+
+    So tracks added or changed between two runs count for all plays, earlier ones included.
+    """
+    counts = content_counts_stream(plays)
+    run_update_query(counts, location)
+    current = read_current(spark, location, ["content_id"], counts.schema)
+    return (current.join(track_genres(tracks), "content_id")
+                   .groupBy("genre").agg(F.sum("plays").cast("long").alias("plays")))
 
 
 def run_stream_trips_by_hour(spark: SparkSession, trips: DataFrame, location: str) -> DataFrame:
@@ -93,16 +89,18 @@ def run_stream_trips_by_hour(spark: SparkSession, trips: DataFrame, location: st
 
 def run_late_plays_by_hour(spark: SparkSession, plays: DataFrame, location: str,
                            lateness: str = "1 day") -> DataFrame:
-    """Append finished hourly windows to a Parquet file sink (exactly-once by its log)."""
-    out = f"{location.rstrip('/')}/table"
+    """Keep the counts of all windows, closed and open, in a running table."""
     windows = watermarked_hourly_plays_stream(plays, lateness)
-    writer = (windows.writeStream.outputMode("append")
-              .format("parquet").option("path", out)
-              .option("checkpointLocation", f"{location.rstrip('/')}/checkpoint")
-              .trigger(availableNow=True))
-    query = start_query(writer, spark, small_state=True)
-    query.awaitTermination()
-    return spark.read.schema(windows.schema).parquet(out)
+    run_update_query(windows, location, small_state=True)
+    return read_current(spark, location, ["window_start", "window_end"], windows.schema)
+
+
+def replay_late_plays_by_hour(spark: SparkSession, plays: DataFrame, location: str,
+                              lateness: str = "1 day") -> DataFrame:
+    """The report over a stored table of plays, replayed in the order in which they were logged."""
+    landing = land_by_arrival(plays.select("id_date", "id_time", "logged_at"), "logged_at", f"{location}/arrivals")
+    source = stream_files(spark, landing, spark.read.parquet(landing).schema, max_files_per_trigger=1)
+    return run_late_plays_by_hour(spark, source, location, lateness)
 
 
 # Jobs over a folder of tables: each run keeps its state in a new folder under the
@@ -125,8 +123,8 @@ def stream_trips_by_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_plays_by_hour_watermarked(spark: SparkSession, folder: str) -> DataFrame:
-    return run_late_plays_by_hour(spark, stream_table(spark, folder, "plays"),
-                                  new_run_dir(spark, "late_plays_by_hour_watermarked"))
+    return replay_late_plays_by_hour(spark, read_table(spark, folder, "plays"),
+                                     new_run_dir(spark, "late_plays_by_hour_watermarked"))
 
 
 # DuckDB statement of the batch result the trip stream must reach.

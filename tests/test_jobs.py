@@ -1,5 +1,6 @@
 """Jobs write their outputs to new folders, never overwrite, and round-trip exactly."""
 
+import datetime
 import os
 
 import pytest
@@ -46,6 +47,21 @@ def test_load_plays_writes_table_and_quarantine(spark, scratch_dir):
         "empty_user", "empty_content", "bad_duration", "bad_revenue"}
 
 
+def test_merge_that_ends_after_a_compaction_stays_visible(spark, scratch_dir, monkeypatch):
+    schema = "user_id string, snapshot_date date, age int, age_band string, tier string, listening_hours double"
+    day, table = datetime.date(2025, 1, 1), os.path.join(scratch_dir, "profiles")
+    one, two = (spark.createDataFrame([(u, day, 20, "18-24", "free", 1.0)], schema) for u in ("a", "b"))
+    dimensions.merge_latest_profiles(spark, one, table)
+    slow = dimensions._next_version(spark, table, "delta")  # chosen before the compaction, written after it
+    dimensions.compact_profiles(spark, table)
+    monkeypatch.setattr(dimensions, "_next_version", lambda *_: slow)
+    dimensions.merge_latest_profiles(spark, two, table)
+    monkeypatch.undo()
+    assert sorted(r.user_id for r in dimensions.read_profiles_table(spark, table).collect()) == ["a", "b"]
+    dimensions.compact_profiles(spark, table)
+    assert dimensions.read_profiles_table(spark, table).count() == 2
+
+
 def test_profile_merge_is_idempotent_and_order_free(spark, scratch_dir):
     tables = folder("sf0.01")
     snaps = spark.read.parquet(f"{tables}/listener_profiles.parquet")

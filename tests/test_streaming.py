@@ -73,8 +73,31 @@ def test_watermark_drops_plays_of_closed_windows(spark, scratch_dir):
     src = stream_files(spark, landing, spark.read.parquet(landing).schema, max_files_per_trigger=1)
     out = counts.run_late_plays_by_hour(spark, src, os.path.join(scratch_dir, "job"), lateness="1 day")
     got = sorted((r.window_start.day, r.window_start.hour, r.plays) for r in out.collect())
-    # The Jan 10 window is still open when the input ends, so it is not emitted yet.
-    assert got == [(1, 10, 1), (1, 11, 1), (5, 8, 1), (5, 9, 1)]
+    # The Jan 10 window is still open when the input ends and counts as well.
+    assert got == [(1, 10, 1), (1, 11, 1), (5, 8, 1), (5, 9, 1), (10, 0, 1)]
+
+
+def test_stored_plays_are_replayed_in_order_of_arrival(spark, scratch_dir):
+    # One play a day, logged at once, then one for the first hour that arrives at the very end.
+    days = [(f"202501{d:02d}", "3010", f"2025-01-{d:02d} 11:00:00") for d in range(1, 29)]
+    rows = [("20250101", "3010", "2025-01-29 11:00:00"), *days]
+    stored = (spark.createDataFrame(rows, "id_date string, id_time string, t string")
+                   .selectExpr("id_date", "id_time", "CAST(t AS TIMESTAMP_NTZ) AS logged_at"))
+    out = counts.replay_late_plays_by_hour(spark, stored, os.path.join(scratch_dir, "replay")).collect()
+    assert sorted((r.window_start.day, r.plays) for r in out) == [(d, 1) for d in range(1, 29)]
+
+
+def test_new_tracks_count_for_earlier_plays(spark, scratch_dir):
+    landing, location = os.path.join(scratch_dir, "plays"), os.path.join(scratch_dir, "job")
+    _land(spark, [("x",), ("y",), ("x",)], landing, "content_id string")
+    tracks = [("x", "pop")]
+    run = lambda: sorted(spark_rows(counts.run_stream_plays_by_genre(
+        spark, stream_files(spark, landing, spark.read.parquet(landing).schema),
+        spark.createDataFrame(tracks, "content_id string, genre string"), location)))
+    assert run() == [("pop", 2)]
+    tracks.append(("y", "jazz"))
+    _land(spark, [("y",)], landing, "content_id string")
+    assert run() == [("jazz", 2), ("pop", 2)]
 
 
 def test_replayed_batch_never_double_counts(spark, scratch_dir):

@@ -5,7 +5,8 @@ import os
 
 from sparkfold.operators.relational import group_distinct, group_totals, sort_by
 from sparkfold.plans import words
-from sparkfold.sources.text_files import project_fields, read_csv, read_lines, read_tbl, read_tbl_rejects
+from sparkfold.sources.text_files import (project_fields, read_csv, read_csv_rejects, read_lines, read_tbl,
+                                          read_tbl_rejects)
 from tests.conftest import spark_rows
 
 
@@ -32,6 +33,14 @@ def test_read_csv_drops_repeated_headers_and_keeps_quoted_commas(spark, scratch_
     assert rows == [("1", "Desk, oak", "7.5"), ("2", "Chair", None)]
 
 
+def test_read_csv_sets_lines_of_another_length_aside(spark, scratch_dir):
+    # A made-up line whose decimal comma splits a field.
+    _write(scratch_dir, "s.csv", "id,n,price\n1,0,5\n2,0,015,7\n3,0\n")
+    assert spark_rows(read_csv(spark, scratch_dir, ["id", "n", "price"])) == [("1", "0", "5")]
+    assert sorted(r.line for r in read_csv_rejects(spark, scratch_dir, ["id", "n", "price"]).collect()) == [
+        "2,0,015,7", "3,0"]
+
+
 def test_tbl_and_positions(spark, scratch_dir):
     _write(scratch_dir, "c.tbl", "1|Ann|x|\n2|Bob|\n\n3|Cy|z|\n")
     good = sorted(spark_rows(read_tbl(spark, scratch_dir, ["k", "name", "comment"]).drop("file_name")))
