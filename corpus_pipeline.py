@@ -13,14 +13,15 @@ from sparkfold.llm.decontamination import drop_leaked
 from sparkfold.llm.line_dedup import drop_shared_lines
 from sparkfold.llm.near_dedup import drop_near_copies
 from sparkfold.llm.packing import pack_documents, read_tokenizer
-from sparkfold.llm.quality import judge_quality
+from sparkfold.llm.quality import fit_bands, judge_quality
 from sparkfold.llm.saved import saved
 from sparkfold.tables import read_table
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Without short, repetitive or incompressible texts."""
-    return judge_quality(docs).where("kept").select(*docs.columns)
+    bands = fit_bands(docs, read_table(spark, sf_dir, "labels"))
+    return judge_quality(docs, bands=bands).where("kept").select(*docs.columns)
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

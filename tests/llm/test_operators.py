@@ -13,7 +13,7 @@ from sparkfold.llm.line_dedup import drop_shared_lines
 from sparkfold.llm.near_dedup import drop_near_copies, group_near_copies
 from sparkfold.llm.packing import pack_documents, read_tokenizer
 from sparkfold.llm.personal_data import find_personal_data
-from sparkfold.llm.quality import judge_quality
+from sparkfold.llm.quality import BANDS, fit_bands, judge_quality
 from sparkfold.llm.toxicity import score_toxicity, train_detector
 
 RANDOM = random.Random(1)
@@ -90,6 +90,24 @@ def test_added_columns_replace_those_of_the_same_name(documents, nothing):
     assert [(r.doc_id, r.license, r.dice) for r in find_licenses(documents).collect()] == [(8, "MIT", 1.0)]
 
 
+def test_quality_limits_follow_the_labelled_texts(spark):
+    # Made-up prose; texts of few different words repeat themselves without repeated lines or many repeated windows.
+    rng = random.Random(7)
+
+    def prose(n_words, vocabulary):
+        return " ".join(rng.choices(vocabulary, k=n_words))
+
+    words = ["".join(rng.choices("etaoinshrdlu", k=rng.randrange(2, 9))) for _ in range(5000)]
+    good = [(i, prose(1500 + 10 * i, words)) for i in range(100)]
+    dull = prose(2000, words[:60])
+    spoilt = good[90][1] + " " + prose(700, words[:20])  # only its end
+    rows = spark.createDataFrame([*good, (100, dull), (101, spoilt), (102, prose(2000, words))], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1) for i in range(100)] + [(100, 0)], "doc_id long, quality int")
+    judged = judge_quality(rows, bands=fit_bands(rows, labels)).where("doc_id >= 100").collect()
+    assert {r.doc_id: (r.base_failed, r.kept) for r in judged} == {100: (False, False), 101: (False, False), 102: (False, True)}
+    assert fit_bands(rows, labels.limit(0)) == BANDS
+
+
 def test_toxicity_learns_from_labels(spark, documents, nothing):
     plain = [(f"{LONG} number {i}", 0) for i in range(60)]
     rude = [(f"{LONG} dreadful nonsense {i}", 1) for i in range(60)]  # made up for the test
