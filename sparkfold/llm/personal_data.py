@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import product
 
 import ahocorasick
 import pyarrow as pa
@@ -29,7 +30,7 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])*")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-ACCOUNT = re.compile(r"(?: ?(?:no|nr|number)\b\.?)?[ :=#]{1,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){8,30}|[0-9](?:[ -]?[0-9]){5,19})"
+ACCOUNT = re.compile(r"(?:[ -]?(?i:no|nr|number)\b\.?)?[ :=#]{1,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){8,30}|[0-9](?:[ -]?[0-9]){5,19})"
                      r"(?![A-Za-z0-9])")
 ADDRESS = re.compile(r"//[^\s/@<>\"']+@[^\s<>\"']*[^\s<>\"'.,;:!?)]")
 SCHEMES = ("http:", "https:", "ftp:", "ssh:")
@@ -37,6 +38,13 @@ SCHEMES = ("http:", "https:", "ftp:", "ssh:")
 Span = tuple[int, int, int]  # start, position of the kind in KINDS, end
 
 
+# Characters of an international account number by country; other countries' may have 15 to 34.
+IBAN_LENGTHS = {country: n for n, countries in (
+    (15, "NO"), (16, "BE"), (18, "DK FI FO GL NL"), (19, "MK SI"), (20, "AT BA EE KZ LT LU XK"),
+    (21, "CH HR LI LV"), (22, "BG BH CR DE GB GE IE ME RS"), (23, "AE GI IL"), (24, "AD CZ ES MD PK RO SA SE SK"),
+    (25, "PT"), (26, "IS TR"), (27, "FR GR IT MC SM"), (28, "AL AZ CY HU LB PL")) for country in countries.split()}
+
+
 def passes_luhn(digits: str) -> bool:
     """The check digit rule of payment cards."""
     doubled = (sum(divmod(2 * int(d), 10)) for d in digits[-2::-2])
@@ -44,9 +52,17 @@ def passes_luhn(digits: str) -> bool:
 
 
 def is_iban(value: str) -> bool:
-    """The remainder rule of international account numbers."""
+    """The length and remainder rules of international account numbers."""
     value = value.replace(" ", "")
-    return 15 <= len(value) <= 34 and int("".join(str(int(c, 36)) for c in value[4:] + value[:4])) % 97 == 1
+    if not 15 <= len(value) <= 34 or len(value) != IBAN_LENGTHS.get(value[:2], len(value)):
+        return False
+    return int("".join(str(int(c, 36)) for c in value[4:] + value[:4])) % 97 == 1
+
+
+def iban_end(value: str) -> int:
+    """Length of the longest valid account number that ``value`` begins with and that ends at a blank, or 0."""
+    ends = [len(value), *(i for i in range(len(value) - 1, 0, -1) if value[i] == " ")]
+    return next((end for end in ends if is_iban(value[:end])), 0)
 
 
 def _email(text: str, at: int, free: int) -> tuple[int, int] | None:
@@ -77,7 +93,7 @@ def anchors() -> ahocorasick.Automaton:
     for scheme in SCHEMES:
         automaton.add_word(scheme, ("scheme", len(scheme)))
     for cue in CUES:
-        for word in {cue, cue.upper(), cue.capitalize()}:
+        for word in map(" ".join, product(*({w, w.upper(), w.capitalize()} for w in cue.split()))):
             automaton.add_word(word, ("cue", len(word)))
     automaton.make_automaton()
     return automaton
@@ -107,9 +123,10 @@ def find_spans(text: str, automaton: ahocorasick.Automaton) -> list[Span]:
                 add("url", last + 1 - size, m.end())
         elif anchor == "cue":
             if last >= free["account"] and (m := ACCOUNT.match(text, last + 1)):
-                free["account"] = m.end()
-                if m[1][0].isdigit() or is_iban(m[1]):
-                    add("account", *m.span(1))
+                end = m.start(1) + (len(m[1]) if m[1][0].isdigit() else iban_end(m[1]))
+                free["account"] = end
+                if end > m.start(1):
+                    add("account", m.start(1), end)
         else:
             if last >= free["ip"]:
                 found, free["ip"] = _ips(text, last)

@@ -125,3 +125,13 @@ def test_announced_accounts_and_personal_addresses():
     found = [text[a:b] for a, kind, b in find_spans(text, anchors()) if kind >= 4]
     assert found == ["GB82 WEST 1234 5698 7654 32", "https://joe@example.com/x"]
     assert is_iban("GB82 WEST 1234 5698 7654 32") and "TOKENIZER_DIR" in os.environ
+
+
+def test_accounts_end_where_their_number_does():
+    # Numbers made up for the test, or the usual printed examples.
+    texts = {"IBAN DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX": ["DE89 3704 0044 0532 0130 00"],
+             "IBAN-Nr.: DE89370400440532013000 BIC COBADEFFXXX": ["DE89370400440532013000"],
+             "Account Number: 12345678": ["12345678"], "Account No. 12345678, ACCOUNT NO 23456789": ["12345678", "23456789"],
+             "Tax ID 12-3456789": ["12-3456789"], "IBAN DE88 3704 0044 0532 0130 00 BIC": []}
+    for text, expected in texts.items():
+        assert [text[a:b] for a, kind, b in find_spans(text, anchors()) if kind == 4] == expected
