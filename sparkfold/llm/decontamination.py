@@ -1,9 +1,9 @@
 """Finding test items of benchmarks in training documents, edited copies included.
 
-Short word windows of the test items are looked up in every document. Windows that turn up
-in many documents are common phrases; the rarer ones of each item are the seeds. Around each
-seed found, the words of the document are aligned with those of the item by Smith-Waterman,
-which allows for changed, missing and added words.
+Short word windows of the test items are looked up in every document. Around each window found,
+the words of the document are aligned with those of the item by Smith-Waterman, which allows for
+changed, missing and added words. Only stretches that share too few words with the item to reach
+the wanted score are left out, so a find never depends on how often others hold the same words.
 
 The documents are read once per block of test items. A block's words are bounded, so it can
 be sent to every task whatever the size of the benchmark.
@@ -16,15 +16,14 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sparkfold.llm.saved import saved
 from sparkfold.llm.text_batches import find_words, span_hashes, text_blocks, window_hashes
 from sparkfold.tables import read_table
 
 MATCH, CHANGE, GAP = 2, -1, -1
 CELLS = 1 << 20  # of alignment tables worked on at once
-HIT = "array<struct<item:int,seeds:array<int>,at:long,words:array<long>>>"
+MATCHES = "array<struct<item:int,score:double,word_at:long>>"
 
 
 def text_words(column: pa.Array) -> list[np.ndarray]:
@@ -66,8 +65,8 @@ def align(passages: list[np.ndarray], items: list[np.ndarray]) -> np.ndarray:
     return scores
 
 
-def _hit_column(items: list[np.ndarray], seed_words: int):
-    """Per text, stretches that hold windows of an item, with those windows and the words around them."""
+def match_items(items: list[np.ndarray], seed_words: int, min_score: float):
+    """A function giving, per text of a column, the items it holds with their scores and places."""
     counts = np.array([len(i) for i in items])
     offsets = np.concatenate([[0], np.cumsum(counts)])
     windows, firsts = window_hashes(np.concatenate(items), offsets, seed_words)
@@ -76,57 +75,65 @@ def _hit_column(items: list[np.ndarray], seed_words: int):
     place = np.arange(len(windows)) - firsts[owner]
     by_seed = np.argsort(seed_of, kind="stable")
     bounds = np.searchsorted(seed_of[by_seed], np.arange(len(seeds) + 1))
-
-    def hits(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    grids = counts // 2 + 1  # stretches lie on a grid of half an item's length along the diagonal
+    lists = [i.tolist() for i in items]
+
+    def stretches(starts: np.ndarray, found: np.ndarray) -> np.ndarray:
+        """Distinct text, item and grid cell of all windows found."""
+        at = np.minimum(np.searchsorted(seeds, found), len(seeds) - 1)
+        where = np.flatnonzero(seeds[at] == found)
+        first, n = bounds[at[where]], bounds[at[where] + 1] - bounds[at[where]]
+        own = by_seed[np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())]
+        where = np.repeat(where, n)
+        text = np.searchsorted(starts, where, "right") - 1
+        cell = (where - starts[text] - place[own]) // grids[owner[own]]
+        low, width = (cell.min(), np.ptp(cell) + 1) if len(cell) else (0, 1)
+        key = np.unique((text * len(items) + owner[own]) * width + cell - low)
+        return np.stack([key // width // len(items), key // width % len(items), key % width + low], 1)
+
+    def matches(column: pa.Array) -> list[list[dict]]:
+        out = []
+        for texts in text_blocks(column):
+            words = find_words(texts)
+            hashes = span_hashes(texts.data, words.start, words.end, lower=True)
+            found, starts = window_hashes(hashes, words.offsets, seed_words)
+            rows, passages, places = [[] for _ in range(len(texts.offsets) - 1)], [], []
+            for text, item, cell in stretches(starts, found).tolist():
+                begin, grid, size = int(words.offsets[text]), int(grids[item]), int(counts[item])
+                a = max(cell * grid - grid, 0)
+                passage = hashes[begin + a:min(begin + cell * grid + 2 * grid + size, int(words.offsets[text + 1]))]
+                # The score is at most the share of the item's words that stand in the passage.
+                if sum(map(set(passage.tolist()).__contains__, lists[item])) >= min_score * size:
+                    passages.append(passage)
+                    places.append((text, item, a))
+            for (text, item, a), score in zip(places, align(passages, [items[i] for _, i, _ in places]).tolist()):
+                if score >= min_score:
+                    rows[text].append({"item": item, "score": score, "word_at": a})
+            out += rows
+        return out
+    return matches
+
+
+def _match_column(items: list[np.ndarray], seed_words: int, min_score: float):
+    kind = pa.list_(pa.struct([("item", pa.int32()), ("score", pa.float64()), ("word_at", pa.int64())]))
+
+    def matched(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        matches = match_items(items, seed_words, min_score)
         for column in columns:
-            out = []
-            for texts in text_blocks(column):
-                words = find_words(texts)
-                hashes = span_hashes(texts.data, words.start, words.end, lower=True)
-                found, starts = window_hashes(hashes, words.offsets, seed_words)
-                at = np.minimum(np.searchsorted(seeds, found), max(len(seeds) - 1, 0))
-                where = np.flatnonzero(seeds[at] == found) if len(seeds) else np.zeros(0, int)
-                text = np.searchsorted(starts, where, "right") - 1
-                rows = [{} for _ in range(len(texts.offsets) - 1)]
-                for w, t in zip(where.tolist(), text.tolist()):
-                    for k in by_seed[bounds[at[w]]:bounds[at[w] + 1]].tolist():
-                        item = int(owner[k])
-                        # Stretches lie on a grid of half an item's length along the diagonal.
-                        grid = int(counts[item]) // 2 + 1
-                        rows[t].setdefault((item, (w - int(starts[t]) - int(place[k])) // grid), set()).add(int(seed_of[k]))
-                for t, row in enumerate(rows):
-                    own = hashes[words.offsets[t]:words.offsets[t + 1]]
-                    found_here = []
-                    for (item, cell), hit in row.items():
-                        grid, size = int(counts[item]) // 2 + 1, int(counts[item])
-                        a, b = max(cell * grid - grid, 0), cell * grid + 2 * grid + size
-                        found_here.append({"item": item, "seeds": sorted(hit), "at": a,
-                                           "words": own[a:b].view(np.int64)})
-                    out.append(found_here)
-            kind = pa.struct([("item", pa.int32()), ("seeds", pa.list_(pa.int32())), ("at", pa.int64()),
-                              ("words", pa.list_(pa.int64()))])
-            yield pa.array(out, pa.list_(kind))
-    return F.arrow_udf(hits, HIT).asNondeterministic(), [(int(o), int(s)) for o, s in zip(owner, seed_of)]
-
-
-def _score_column(items: list[np.ndarray]):
-    def scored(item: pa.Array, words: pa.Array) -> pa.Array:
-        flat, bounds = words.flatten().to_numpy().view(np.uint64), np.cumsum([0, *words.value_lengths().to_pylist()])
-        passages = [flat[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
-        return pa.array(align(passages, [items[i] for i in item.to_pylist()]))
-    return F.arrow_udf(scored, "double").asNondeterministic()
+            yield pa.array(matches(column), kind)
+    return F.arrow_udf(matched, MATCHES).asNondeterministic()
 
 
 def find_test_items(documents: DataFrame, benchmark: DataFrame, min_score: float = 0.5, seed_words: int = 3,
-                    common_docs: int = 50, block_words: int = 500_000, doc_id: str = "doc_id", text: str = "text",
+                    block_words: int = 500_000, doc_id: str = "doc_id", text: str = "text",
                     item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """Pairs of documents and test items they hold: ``doc_id``, ``text_hash``, ``item_id``, ``score``, ``word_at``.
 
     ``score`` is the alignment's share of a full match, 1 for a whole copy; ``word_at`` is the
-    word of the document near which the stretch begins. All windows of an item found in at most
-    ``common_docs`` stretches are seeds, and in any case the rarer half of them. Items of fewer
-    than ``seed_words`` words, null texts and empty texts match nothing. Repeated items and
-    documents give one pair per distinct document id, text and item id.
+    word of the document near which the stretch begins. A stretch is found by any window of
+    ``seed_words`` words that it shares with the item. Items of fewer words, null texts and empty
+    texts match nothing. Repeated items and documents give one pair per distinct document id, text
+    and item id.
     """
     spark = documents.sparkSession
     rows = documents.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
@@ -138,20 +145,11 @@ def find_test_items(documents: DataFrame, benchmark: DataFrame, min_score: float
         items = text_words(own["text"]) if len(own) else []
         if not any(len(i) >= seed_words for i in items):
             continue
-        hit_column, seed_list = _hit_column(items, seed_words)
-        hits = saved(rows.select("doc_id", F.xxhash64("text").alias("text_hash"), hit_column("text").alias("hits"))
-                         .select("doc_id", "text_hash", F.inline("hits")), "seed_hits")
-        seen = hits.select(F.explode("seeds").alias("seed")).groupBy("seed").agg(F.count("*").alias("docs"))
-        rank = F.percent_rank().over(Window.partitionBy("item").orderBy("docs"))
-        rare = (spark.createDataFrame(seed_list, "item int, seed int").distinct().join(seen, "seed")
-                     .withColumn("rank", rank).where((F.col("rank") <= 0.5) | (F.col("docs") <= common_docs))
-                     .groupBy("item").agg(F.collect_list("seed").alias("rare")))
         names = spark.createDataFrame(list(enumerate(own["item_id"].to_pylist())),
                                       f"item int, item_id {dict(bench.dtypes)['item_id']}")
-        candidates = hits.join(F.broadcast(rare), "item").where(F.arrays_overlap("seeds", "rare"))
-        found.append(candidates.select("doc_id", "text_hash", "item", F.col("at").alias("word_at"),
-                                       _score_column(items)("item", "words").alias("score"))
-                               .where(F.col("score") >= min_score).join(F.broadcast(names), "item"))
+        matched = _match_column(items, seed_words, min_score)("text").alias("matches")
+        found.append(rows.select("doc_id", F.xxhash64("text").alias("text_hash"), matched)
+                         .select("doc_id", "text_hash", F.inline("matches")).join(F.broadcast(names), "item"))
     if not found:
         return rows.join(bench.select("item_id"), F.lit(False)).select(
             "doc_id", F.lit(0).cast("long").alias("text_hash"), "item_id", F.lit(0.0).alias("score"),

@@ -70,6 +70,14 @@ def test_edited_test_items_are_found(spark, documents, nothing):
     assert drop_leaked(documents, bench.limit(0)).count() == documents.count()
 
 
+def test_frequent_edited_copies_are_found(spark):
+    item = WORDS[20:58]
+    edited = " ".join("changed" if i % 5 == 4 else w for i, w in enumerate(item))
+    texts = spark.createDataFrame([(0, " ".join(item)), *((i, edited) for i in range(1, 61))], "doc_id long, text string")
+    bench = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    assert find_test_items(texts, bench).where("score > 0.7").count() == 61
+
+
 def test_packing_covers_every_token_once(documents, nothing):
     out = pack_documents(documents, read_tokenizer(), with_ids=True, group_pieces=4).collect()
     spans = {}
