@@ -2,39 +2,23 @@
 
 Texts are reduced to lower-case letters and digits. For each licence template, the passages
 of its length around shared bigrams are compared with it. A text that holds too few of a
-template's bigrams to reach the wanted coefficient at any size is not compared at all.
+template's bigrams to reach the wanted coefficient at any size is not compared at all. Where
+the passages of several licences overlap, such as two versions of one, the best match counts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sparkfold.llm.columns import boxed, unboxed
+from sparkfold.llm.license_texts import TEMPLATES
 from sparkfold.llm.text_batches import LOWER, find_words, span_hashes, text_blocks, window_hashes
 from sparkfold.tables import read_table
 
-# Notices by which works name their licence, and the operative paragraphs of short licences.
-TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "MIT": "Released under the MIT License.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "MIT text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
-                "and associated documentation files (the \"Software\"), to deal in the Software without "
-                "restriction, including without limitation the rights to use, copy, modify, merge, publish, "
-                "distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the "
-                "Software is furnished to do so, subject to the following conditions:",
-    "ISC text": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without "
-                "fee is hereby granted, provided that the above copyright notice and this permission notice "
-                "appear in all copies.",
-    "BSD text": "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                "provided that the following conditions are met:",
-}
-
 _PLAIN = LOWER.copy()  # letters and digits in lower case, bytes beyond ASCII as they are, all else a blank
 _PLAIN[[b for b in range(128) if not chr(b).isalnum()]] = 32
 
@@ -68,28 +52,51 @@ def best_match(text: np.ndarray, template: np.ndarray, min_dice: float) -> tuple
     return best
 
 
-def find_licenses(documents: DataFrame, templates: Mapping[str, str] | None = None, min_dice: float = 0.8,
+def license_finder(templates: Mapping[str, str | Sequence[str]], min_dice: float):
+    """A function giving name, coefficient and first word of each licence in a text's bigrams."""
+    wordings = [(name, text) for name, texts in templates.items()
+                for text in ([texts] if isinstance(texts, str) else texts)]
+    bigrams = text_bigrams(pa.array([text for _, text in wordings], pa.string()))
+    known = [(name, pairs) for (name, _), pairs in zip(wordings, bigrams) if len(pairs)]
+    every = np.unique(np.concatenate([*(pairs for _, pairs in known), np.zeros(0, np.uint64)]))
+    holds = np.array([np.isin(every, pairs) for _, pairs in known], np.float32).reshape(len(known), len(every))
+    needed = holds.sum(1) * min_dice / (2 - min_dice)
+
+    def find(pairs: np.ndarray) -> list[tuple[str, float, int]]:
+        common = np.unique(pairs[np.isin(pairs, every)])
+        if not len(common):
+            return []
+        present = np.zeros(len(every), np.float32)
+        present[np.searchsorted(every, common)] = 1
+        found = []
+        for k in np.flatnonzero(holds @ present >= needed - 1e-3).tolist():
+            name, template = known[k]
+            if m := best_match(pairs, template, min_dice):
+                found.append((m[0], len(template), name, m[1]))
+        best, taken = {}, []
+        for score, size, name, start in sorted(found, key=lambda f: (-f[0], -f[1], f[2])):
+            # Passages that share over half of the shorter one are the same notice.
+            if all(min(start + size, b) - max(start, a) <= min(size, b - a) / 2 for a, b in taken):
+                taken.append((start, start + size))
+                best.setdefault(name, (name, score, start))
+        return list(best.values())
+    return find
+
+
+def find_licenses(documents: DataFrame, templates: Mapping[str, str | Sequence[str]] | None = None, min_dice: float = 0.8,
                   text: str = "text") -> DataFrame:
     """One row per document and licence found in it: ``license``, ``dice`` and ``word_at``.
 
     ``word_at`` is the first word of the best passage. Null and empty texts and texts without a
     licence give no row. Other columns stay; those named like a result are replaced.
     """
-    templates = dict(TEMPLATES if templates is None else templates)
-    names, known = list(templates), list(text_bigrams(pa.array(templates.values(), pa.string())))
-    every = np.unique(np.concatenate([*known, np.zeros(0, np.uint64)]))
+    find = license_finder(TEMPLATES if templates is None else templates, min_dice)
     kind = pa.struct([("license", pa.string()), ("dice", pa.float64()), ("word_at", pa.int64())])
 
     def scan(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
-            out = []
-            for pairs in text_bigrams(column):
-                found = []
-                if len(every) and np.isin(pairs, every).any():
-                    for name, template in zip(names, known):
-                        if len(template) and (m := best_match(pairs, template, min_dice)):
-                            found.append({"license": name, "dice": m[0], "word_at": m[1]})
-                out.append(found)
+            out = [[{"license": name, "dice": score, "word_at": start} for name, score, start in find(pairs)]
+                   for pairs in text_bigrams(column)]
             yield pa.array(out, pa.list_(kind))
 
     scanned = F.arrow_udf(scan, "array<struct<license:string,dice:double,word_at:long>>").asNondeterministic()

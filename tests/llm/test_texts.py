@@ -11,6 +11,8 @@ from tokenizers import Tokenizer
 
 from sparkfold.llm.decontamination import align
 from sparkfold.llm.hmm import Model, expected_counts, log_likelihoods
+from sparkfold.llm.license_texts import TEMPLATES
+from sparkfold.llm.licenses import license_finder, text_bigrams
 from sparkfold.llm.near_dedup import sketches
 from sparkfold.llm.packing import Room, best_fit, cut, read_tokenizer
 from sparkfold.llm.personal_data import BASE_KINDS, anchors, find_spans, is_iban, passes_luhn
@@ -135,3 +137,18 @@ def test_accounts_end_where_their_number_does():
              "Tax ID 12-3456789": ["12-3456789"], "IBAN DE88 3704 0044 0532 0130 00 BIC": []}
     for text, expected in texts.items():
         assert [text[a:b] for a, kind, b in find_spans(text, anchors()) if kind == 4] == expected
+
+
+def test_usual_licence_wordings_are_found():
+    texts = {
+        "Our tool is licensed under the MIT License": ["MIT"],
+        "This package is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
+        "License as published by the Free Software Foundation; either version 2 of the License, or any later version.": ["GPL-2.0"],
+        "All photos are licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
+        "The manual is distributed under the GNU Lesser General Public License, version 3.": ["LGPL-3.0"],
+        "This file is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed "
+        "with this file, you can obtain one at https://mozilla.org/MPL/2.0/.": ["MPL-2.0"],
+        "The driver holds a licence and works under the general terms of the house.": [],
+    }
+    find = license_finder(TEMPLATES, 0.8)
+    assert [[name for name, _, _ in find(pairs)] for pairs in text_bigrams(pa.array(list(texts)))] == list(texts.values())
