@@ -82,10 +82,10 @@ def text_blocks(column: pa.Array | pa.ChunkedArray, block_bytes: int = BLOCK_BYT
         at = to
 
 
-def find_words(texts: Texts) -> Words:
-    """Bounds of all words of a block; no word spans two texts."""
+def find_words(texts: Texts, is_gap: np.ndarray = IS_SPACE) -> Words:
+    """Bounds of all words of a block; no word spans two texts. ``is_gap`` tells which bytes part words."""
     n = len(texts.data)
-    ink = ~IS_SPACE[texts.data]
+    ink = ~is_gap[texts.data]
     cut = np.zeros(n + 1, bool)
     cut[texts.offsets] = True
     before, after = np.zeros(n, bool), np.zeros(n, bool)
