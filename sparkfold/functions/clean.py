@@ -16,6 +16,9 @@ TRIMMED_CHARS = "".join(chr(code) for code in range(0x00, 0x21))
 # (the very end of the text); Java's $ would also match before a final line terminator.
 DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
+# The same, where the digits may also stand on one side of the point only.
+LOOSE_DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
 # The label the exports use for an unknown attribute.
 UNKNOWN = "Inconnu"
 
@@ -35,7 +38,7 @@ def trim_controls(col: Column | str) -> Column:
     return F.btrim(_c(col), F.lit(TRIMMED_CHARS))
 
 
-def measure(col: Column | str) -> Column:
+def measure(col: Column | str, pattern: str = DECIMAL_TEXT) -> Column:
     """Parse an exported measure to double: '' counts as 0, a decimal comma is a dot.
 
     Returns null when the cleaned text is not a decimal number, so ``isNotNull`` tells
@@ -43,7 +46,7 @@ def measure(col: Column | str) -> Column:
     """
     text = F.replace(clean(col), F.lit(","), F.lit("."))
     return (F.when(text == "", F.lit(0.0))
-             .when(text.rlike(DECIMAL_TEXT), text.try_cast("double")))
+             .when(text.rlike(pattern), text.try_cast("double")))
 
 
 def truncated(value: Column) -> Column:

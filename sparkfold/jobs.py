@@ -5,7 +5,9 @@
 
 Text reports write ``key<TAB>value`` lines to a new folder ``<out>/<job>-<epoch>`` and
 fail rather than overwrite. Loads write their typed table and their rejected lines to
-``<out>/<job>-<epoch>/table`` and ``.../quarantine``. Streaming jobs keep their
+``<out>/<job>-<epoch>/table`` and ``.../quarantine``. Word and retail jobs can read a folder of
+raw text or CSV files instead of tables (``--raw``). Jobs of two stages save the first one's
+lines beside their output, and ``--resume`` goes on from there after a stop. Streaming jobs keep their
 checkpoint and running table under ``<out>/<job>`` so a rerun resumes where the last
 run stopped. Each job is one Spark plan from the raw tables to its folder; Spark's
 commit protocol publishes files only when the whole write succeeds.
@@ -19,9 +21,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sparkfold.plans import (dimensions, integrity, mart_exports, plays, retail, subscriptions, taxi,
-                             tpch, transit, words)
-from sparkfold.sources import sinks, spool, tbl
+from sparkfold.plans import (charts, deliveries, dimensions, enriched, integrity, mart_exports, plays, recommendations,
+                             retail, search, subscriptions, taxi, tpch, transit, words)
+from sparkfold.session import path_exists
+from sparkfold.sources import sinks, spool, tbl, text_files
 from sparkfold.streaming import counts
 from sparkfold.streaming.state_table import stream_table
 from sparkfold.tables import read_table
@@ -80,6 +83,65 @@ def _job_order_basket(spark, tables, out, name, k=None):
     return _lines(basket, [F.col("order_id"), label], out, name)
 
 
+def _staged(spark: SparkSession, run: str, first: Callable[[str], str], second: Callable[[str], DataFrame]) -> DataFrame:
+    """The second stage's rows, read from the lines that the first one wrote beside ``run``.
+
+    The lines appear only when complete; a run that finds them does not repeat the first stage.
+    """
+    lines = f"{run}.lines"
+    if not path_exists(spark, lines):
+        first(lines)
+    return second(lines)
+
+
+def _job_plays_by_genre(spark, tables, out, name, k=None, resume=None):
+    run = resume or sinks.run_folder(out, name)
+    counted = _staged(spark, run, lambda lines: sinks.write_lines(
+        plays.plays_by_content(spark, tables), ["content_id", "genre", "plays"], lines),
+        lambda lines: plays_by_genre_from_lines(spark, lines))
+    return sinks.write_lines(counted, ["genre", "plays"], run)
+
+
+def _job_weekly_chart(spark, tables, out, name, k=None, resume=None):
+    size, run = parse_k(k, 50), resume or sinks.run_folder(out, name)
+    weekly = _staged(spark, run, lambda lines: sinks.write_lines(
+        charts.weekly_plays_of(read_table(spark, tables, "plays")), charts.WEEKLY_COLUMNS, lines),
+        lambda lines: charts.weekly_plays_from_lines(spark, lines))
+    return sinks.write_table(charts.weekly_chart_of(weekly, read_table(spark, tables, "tracks"), size), run)
+
+
+def _job_delivery(spark, tables, out, name, k=None):
+    exports = read_table(spark, tables, "exports")
+    return sinks.publish(spark, sinks.run_folder(out, name), lambda p: deliveries.write_delivery(exports, p))
+
+
+def _job_search_index(spark, tables, out, name, k=None):
+    return search.write_index(search.search_index(spark, tables), sinks.run_folder(out, name))
+
+
+def _from_text(report: Callable[[DataFrame], DataFrame]) -> Callable:
+    """A word report over the lines of all files of a folder."""
+    def job(spark, raw, out, name, k=None):
+        texts = text_files.read_lines(spark, raw).select(F.col("line").alias("text"))
+        rows = report(texts, parse_k(k)) if "k" in inspect.signature(report).parameters else report(texts)
+        return _lines(rows, ["word", "n"], out, name)
+    return job
+
+
+def _from_csv(report: Callable[[DataFrame], DataFrame], keys: list[str], value: str) -> Callable:
+    """A retail report over CSV files; lines that cannot be order lines are set aside."""
+    def job(spark, raw, out, name, k=None):
+        lines, unreadable = retail.superstore_from_csv(spark, raw)
+
+        def write(staging: str) -> None:
+            sinks.write_lines(report(retail.superstore_table(lines)), [*keys, value], f"{staging}/report")
+            text_files.read_csv_rejects(spark, raw, retail.COLUMNS).write.parquet(f"{staging}/quarantine/lines")
+            unreadable.write.parquet(f"{staging}/quarantine/numbers")
+            retail.superstore_rejects(lines).write.parquet(f"{staging}/quarantine/dates")
+        return sinks.publish(spark, sinks.run_folder(out, name), write)
+    return job
+
+
 def _job_plays_by_content(spark, tables, out, name, k=None):
     return _lines(plays.plays_by_content(spark, tables), ["content_id", "genre", "plays"], out, name)
 
@@ -98,14 +160,10 @@ def _job_loads(table_fn, rejects_fn, source):
     return job
 
 
-def _job_profiles(spark, tables, out, name, k=None):
-    target = f"{out.rstrip('/')}/{name}"
-    return dimensions.merge_latest_profiles(spark, read_table(spark, tables, "listener_profiles"), target)
-
-
-def _job_compact_profiles(spark, tables, out, name, k=None):
-    """Fold the delta versions of the profile table written by listener_profile_latest."""
-    return dimensions.compact_profiles(spark, f"{out.rstrip('/')}/listener_profile_latest")
+def _merge_job(merge: Callable[[SparkSession, DataFrame, str], str]) -> Callable:
+    def job(spark, tables, out, name, k=None):
+        return merge(spark, read_table(spark, tables, "listener_profiles"), f"{out.rstrip('/')}/{name}")
+    return job
 
 
 def _stream_job(run):
@@ -144,8 +202,10 @@ JOBS: dict[str, Callable] = {
     "load_taxi_zones": _job_loads(spool.taxi_zones, None, "exports"),
     "unique_listeners": _job_loads(dimensions.unique_listeners_of, None, "listeners"),
     "unique_tracks": _job_loads(dimensions.unique_tracks_of, None, "tracks"),
-    "listener_profile_latest": _job_profiles,
-    "compact_listener_profiles": _job_compact_profiles,
+    "listener_profile_latest": _merge_job(dimensions.merge_latest_profiles),
+    "listener_profile_history": _merge_job(dimensions.merge_profile_history),
+    "mart_delivery_load": _job_delivery,
+    "search_index": _job_search_index,
     "stream_word_count": _stream_job(lambda s, t, loc: counts.run_stream_word_count(
         s, stream_table(s, t, "documents").select("text"), loc)),
     "stream_plays_by_genre": _stream_job(lambda s, t, loc: counts.run_stream_plays_by_genre(
@@ -156,6 +216,22 @@ JOBS: dict[str, Callable] = {
         s, read_table(s, t, "plays"), loc)),
 }
 
+STAGED_JOBS: dict[str, Callable] = {
+    "plays_by_genre": _job_plays_by_genre,
+    "weekly_track_chart": _job_weekly_chart,
+}
+
+# Jobs that can read raw files in place of tables.
+RAW_JOBS: dict[str, Callable] = {
+    "word_count": _from_text(words.word_count_of),
+    "word_count_filtered": _from_text(words.word_count_filtered_of),
+    "top_words": _from_text(words.top_words_of),
+    "repeated_words": _from_text(words.repeated_words_of),
+    "profit_by_customer": _from_csv(retail.profit_by_customer_of, ["customer_id"], "profit"),
+    "sales_by_date_state": _from_csv(retail.sales_by_date_state_of, ["order_date", "state"], "sales"),
+    "sales_by_date_category": _from_csv(retail.sales_by_date_category_of, ["order_date", "category"], "sales"),
+}
+
 # Every other report writes its rows as a Parquet table.
 TABLE_REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "spend_by_customer": tpch.spend_by_customer,
@@ -166,7 +242,8 @@ TABLE_REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "listening_hours_by_tier": dimensions.listening_hours_by_tier,
     "daily_active_listeners_approx": plays.daily_active_listeners_approx,
     "plays_by_location_country": plays.plays_by_location_country,
-    "plays_by_genre": plays.plays_by_genre,
+    "enriched_plays": enriched.enriched_plays,
+    "recommended_tracks": recommendations.recommended_tracks,
     "grid_star_join": plays.grid_star_join,
     "plays_per_day": plays.plays_per_day,
     "plays_by_hour_of_day": plays.plays_by_hour_of_day,
@@ -213,8 +290,21 @@ TABLE_REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 
-def run_job(spark: SparkSession, name: str, tables: str, out: str, k: str | None = None) -> str:
-    """Run job ``name`` and return the folder it wrote."""
+def run_job(spark: SparkSession, name: str, tables: str | None, out: str, k: str | None = None,
+            raw: str | None = None, resume: str | None = None) -> str:
+    """Run job ``name`` and return the folder it wrote.
+
+    ``raw`` is a folder of files to read in place of tables; ``resume`` is the output folder that a
+    stopped job of two stages was to write.
+    """
+    if raw is not None:
+        if name not in RAW_JOBS:
+            raise SystemExit(f"{name} reads tables only; raw files can be given to {', '.join(sorted(RAW_JOBS))}")
+        return RAW_JOBS[name](spark, raw, out, name, k)
+    if tables is None:
+        raise SystemExit("give the job a folder of tables or of raw files")
+    if name in STAGED_JOBS:
+        return STAGED_JOBS[name](spark, tables, out, name, k, resume)
     if name in JOBS:
         return JOBS[name](spark, tables, out, name, k)
     if name in TABLE_REPORTS:
@@ -228,14 +318,16 @@ def run_job(spark: SparkSession, name: str, tables: str, out: str, k: str | None
 def main(argv: list[str] | None = None) -> None:
     from sparkfold.session import build_session
     parser = argparse.ArgumentParser(prog="python -m sparkfold.jobs", description=__doc__.split("\n")[0])
-    parser.add_argument("job", choices=sorted({*JOBS, *TABLE_REPORTS}))
-    parser.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")
+    parser.add_argument("job", choices=sorted({*JOBS, *STAGED_JOBS, *TABLE_REPORTS}))
+    parser.add_argument("--tables", help="folder holding <table>.parquet inputs")
+    parser.add_argument("--raw", help="folder of raw text or CSV files, in place of --tables")
     parser.add_argument("--out", required=True, help="folder receiving the job's output")
     parser.add_argument("--k", default=None, help="size of top-k reports")
+    parser.add_argument("--resume", default=None, help="output folder of a stopped job of two stages")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     args = parser.parse_args(argv)
     spark = build_session(f"sparkfold-{args.job}", master=args.master)
-    print(run_job(spark, args.job, args.tables, args.out, args.k))
+    print(run_job(spark, args.job, args.tables, args.out, args.k, args.raw, args.resume))
 
 
 if __name__ == "__main__":

@@ -38,6 +38,21 @@ def lookup(fact: DataFrame, dim: DataFrame, on: str | Sequence[str],
     return fact.join(F.broadcast(dim) if bounded else dim, on, how)
 
 
+def spread_lookup(fact: DataFrame, dim: DataFrame, key: str, matches: Column | None = None,
+                  parts: int = 16) -> DataFrame:
+    """Left join to a dimension, with the rows of a frequent key dealt over ``parts`` tasks.
+
+    The dimension is repeated once per part, so it should be much smaller than the fact.
+    ``matches`` narrows the match further, such as to a period; at most one row may match, and the
+    other columns of both sides must have different names.
+    """
+    rows = fact.withColumn("_part", F.pmod(F.xxhash64(*fact.columns), F.lit(parts)).cast("int"))
+    copies = (dim.withColumnRenamed(key, "_key")
+                 .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))))
+    same = (F.col(key) == F.col("_key")) & (F.col("_part") == F.col("_copy"))
+    return rows.join(copies, same if matches is None else same & matches, "left").drop("_part", "_key", "_copy")
+
+
 def drop_unknown(df: DataFrame, cols: Sequence[str], sentinel: str) -> DataFrame:
     """Drop rows whose attribute equals the 'unknown' label exactly."""
     cond = None

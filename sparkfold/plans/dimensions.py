@@ -7,12 +7,14 @@ so that joins never multiply plays and results repeat from run to run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from collections.abc import Callable
 
-from sparkfold.session import list_subfolders, path_exists
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from sparkfold.functions.clean import clean
 from sparkfold.operators.relational import greatest_per_key
+from sparkfold.session import list_subfolders
+from sparkfold.sources.sinks import write_table
 from sparkfold.tables import read_table
 
 
@@ -53,87 +55,86 @@ def listener_age_bands(profiles: DataFrame) -> DataFrame:
 
 
 PROFILE_COLUMNS = ["user_id", "snapshot_date", "age", "age_band", "tier", "listening_hours"]
+TIE_ORDER = ["age_band", "age", "tier", "listening_hours"]
+
+
+def _listener_snapshots(snapshots: DataFrame) -> DataFrame:
+    rows = snapshots.select(clean("user_id").alias("user_id"), *PROFILE_COLUMNS[1:])
+    return rows.where(F.col("user_id") != "")
 
 
 def latest_profiles_of(snapshots: DataFrame) -> DataFrame:
     """Each listener's latest snapshot; ties go to the greatest band, age, tier, hours."""
-    rows = snapshots.select(clean("user_id").alias("user_id"), *PROFILE_COLUMNS[1:])
-    best = greatest_per_key(rows.where(F.col("user_id") != ""), ["user_id"], PROFILE_COLUMNS[1:])
+    best = greatest_per_key(_listener_snapshots(snapshots), ["user_id"], ["snapshot_date", *TIE_ORDER])
     return best.select(*PROFILE_COLUMNS)
 
 
-def merge_latest_profiles(spark: SparkSession, snapshots: DataFrame, table: str) -> str:
-    """Upsert snapshots into the current-state profile table at ``table``.
-
-    The table is a folder of numbered versions: ``v=000001-base`` holds a full state,
-    later ``-delta`` versions hold what merges added. A merge writes only the incoming
-    snapshots, reduced to the latest one per listener, as the next delta, so its cost
-    follows the size of the input rather than of the table. Readers fold the newest
-    finished base with the finished versions not folded into it, using the same latest-wins rule, a
-    maximum, so the order of arrival does not matter, merging the same input twice
-    changes nothing, an older snapshot never replaces a newer one, and a merge stopped
-    half-way leaves an unfinished version (no ``_SUCCESS``) that readers ignore.
-    ``compact_profiles`` folds the deltas into a new base. Returns the new version's folder.
-    """
-    target = _next_version(spark, table, "delta")
-    latest_profiles_of(snapshots.select(*PROFILE_COLUMNS)).write.mode("errorifexists").parquet(target)
-    return target
+def daily_profiles_of(snapshots: DataFrame) -> DataFrame:
+    """One snapshot per listener and date, chosen by the same ties."""
+    best = greatest_per_key(_listener_snapshots(snapshots), ["user_id", "snapshot_date"], TIE_ORDER)
+    return best.select(*PROFILE_COLUMNS)
 
 
-def compact_profiles(spark: SparkSession, table: str) -> str:
-    """Write the current state as a new base version; later reads skip the versions it holds.
+def profile_history_of(snapshots: DataFrame) -> DataFrame:
+    """Periods in which a listener kept one age band and tier, from their first snapshot on.
 
-    The names of those versions are written first, so a merge that ends while the base is being
-    written is not among them and stays visible.
+    A period ends the day before the next one begins; the last one is open. Returning to an
+    earlier tier begins a new period.
     """
-    finished = _finished_versions(spark, table)
-    current = _folded(spark, _live(spark, table, finished))
-    target = _next_version(spark, table, "base")
-    names = spark.createDataFrame([(name,) for name in finished], "version string")
-    names.coalesce(1).write.mode("errorifexists").parquet(_contents(target))
-    current.write.mode("errorifexists").parquet(target)
-    return target
-
-
-def _contents(base: str) -> str:
-    """Where the names of the versions held by a base are kept."""
-    folder, name = base.rsplit("/", 1)
-    return f"{folder}/contents-{name[2:]}"
-
-
-def _live(spark: SparkSession, table: str, finished: list[str]) -> list[str]:
-    """Folders of the newest finished base and of all finished versions that it does not hold."""
-    root = table.rstrip("/")
-    bases = [name for name in finished if name.endswith("-base")]
-    held = {r.version for r in spark.read.parquet(_contents(f"{root}/{bases[-1]}")).collect()} if bases else set()
-    return [f"{root}/{name}" for name in finished if name not in held]
+    in_order = Window.partitionBy("user_id").orderBy("snapshot_date")
+    state = F.struct("age_band", "tier")
+    changed = F.lag(state).over(in_order).isNull() | ~F.lag(state).over(in_order).eqNullSafe(state)
+    periods = (daily_profiles_of(snapshots).withColumn("changed", changed)
+               .withColumn("period", F.count_if("changed").over(in_order))
+               .groupBy("user_id", "period")
+               .agg(F.min("snapshot_date").alias("valid_from"), F.first("age_band").alias("age_band"),
+                    F.first("tier").alias("tier"), F.count("*").alias("snapshots")))
+    following = F.lead("valid_from").over(Window.partitionBy("user_id").orderBy("period"))
+    return periods.select("user_id", "valid_from", F.date_sub(following, 1).alias("valid_to"),
+                          "age_band", "tier", "snapshots")
+
+
+def _merge(spark: SparkSession, snapshots: DataFrame, table: str,
+           reduce: Callable[[DataFrame], DataFrame]) -> str:
+    """Write the stored and the new snapshots, reduced together, as the next state of ``table``.
+
+    Reducing keeps a greatest row per key, so the order of arrival does not matter and merging
+    the same rows twice changes nothing. The new state appears under its name only when it is
+    complete, so a rerun after a stop begins from the last complete one.
+    """
+    states = _states(spark, table)
+    rows = snapshots.select(*PROFILE_COLUMNS)
+    if states:
+        rows = rows.unionByName(spark.read.parquet(states[-1]))
+    number = int(states[-1].rsplit("-", 1)[1]) + 1 if states else 1
+    return write_table(reduce(rows), f"{table.rstrip('/')}/state-{number:06d}")
 
 
-def _folded(spark: SparkSession, versions: list[str]) -> DataFrame:
-    if not versions:
-        raise FileNotFoundError("no finished version of the profile table")
-    return latest_profiles_of(spark.read.parquet(*versions).select(*PROFILE_COLUMNS))
+def _states(spark: SparkSession, table: str) -> list[str]:
+    return [f"{table.rstrip('/')}/{name}" for name in list_subfolders(spark, table) if name.startswith("state-")]
 
 
-def _finished_versions(spark: SparkSession, table: str) -> list[str]:
-    root = table.rstrip("/")
-    return [name for name in list_subfolders(spark, table)
-            if name.startswith("v=") and path_exists(spark, f"{root}/{name}/_SUCCESS")]
+def merge_latest_profiles(spark: SparkSession, snapshots: DataFrame, table: str) -> str:
+    """Upsert snapshots into the table of each listener's latest one; returns the new state's folder."""
+    return _merge(spark, snapshots, table, latest_profiles_of)
 
 
-def _next_version(spark: SparkSession, table: str, kind: str) -> str:
-    numbers = [int(name[2:8]) for name in list_subfolders(spark, table) if name.startswith("v=")]
-    return f"{table.rstrip('/')}/v={max(numbers, default=0) + 1:06d}-{kind}"
+def merge_profile_history(spark: SparkSession, snapshots: DataFrame, table: str) -> str:
+    """Add snapshots to the stored history; one that arrives late corrects the periods around it."""
+    return _merge(spark, snapshots, table, daily_profiles_of)
 
 
-def current_profiles_versions(spark: SparkSession, table: str) -> list[str]:
-    """Folders that make up the current state."""
-    return _live(spark, table, _finished_versions(spark, table))
+def read_profiles_table(spark: SparkSession, table: str) -> DataFrame:
+    """The newest state that a merge has written."""
+    states = _states(spark, table)
+    if not states:
+        raise FileNotFoundError(f"no merge has written {table} yet")
+    return spark.read.parquet(states[-1])
 
 
-def read_profiles_table(spark: SparkSession, table: str) -> DataFrame:
-    """The current-state profile table: one latest snapshot per listener."""
-    return _folded(spark, current_profiles_versions(spark, table))
+def read_profile_history(spark: SparkSession, table: str) -> DataFrame:
+    """The periods of all snapshots merged so far."""
+    return profile_history_of(read_profiles_table(spark, table))
 
 
 def listening_hours_by_tier_of(snapshots: DataFrame) -> DataFrame:
@@ -174,6 +175,10 @@ def listener_profile_latest(spark: SparkSession, folder: str) -> DataFrame:
     return latest_profiles_of(read_table(spark, folder, "listener_profiles"))
 
 
+def listener_profile_history(spark: SparkSession, folder: str) -> DataFrame:
+    return profile_history_of(read_table(spark, folder, "listener_profiles"))
+
+
 def listening_hours_by_tier(spark: SparkSession, folder: str) -> DataFrame:
     return listening_hours_by_tier_of(read_table(spark, folder, "listener_profiles"))
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from sparkfold.functions.clean import UNKNOWN, clean, measure, play_date, time_key_hour
+from sparkfold.functions.clean import LOOSE_DECIMAL_TEXT, UNKNOWN, clean, measure, play_date, time_key_hour
 from sparkfold.operators.grid import grid_join, square_shares
 from sparkfold.operators.relational import drop_unknown, greatest_per_key, lookup, top_k
 from sparkfold.plans.dimensions import (listener_age_bands, listener_countries, track_genres,
@@ -33,8 +33,8 @@ def typed_plays(plays: DataFrame) -> DataFrame:
     return plays.select(
         play_date("id_date").alias("play_date"), clean("id_time").alias("time_id"),
         *[clean(k).alias(k) for k in PLAY_KEYS],
-        measure("duration_sec").alias("duration_sec"), "n_streams",
-        measure("revenue_usd").alias("revenue_usd"), "n_valid_streams", "logged_at")
+        measure("duration_sec", LOOSE_DECIMAL_TEXT).alias("duration_sec"), "n_streams",
+        measure("revenue_usd", LOOSE_DECIMAL_TEXT).alias("revenue_usd"), "n_valid_streams", "logged_at")
 
 
 def load_plays_of(plays: DataFrame) -> DataFrame:
@@ -48,8 +48,8 @@ def rejection_reason() -> F.Column:
     """The first check a raw play row fails, or null when it passes them all."""
     return (F.when(clean("user_id") == "", F.lit("empty_user"))
              .when(clean("content_id") == "", F.lit("empty_content"))
-             .when(measure("duration_sec").isNull(), F.lit("bad_duration"))
-             .when(measure("revenue_usd").isNull(), F.lit("bad_revenue")))
+             .when(measure("duration_sec", LOOSE_DECIMAL_TEXT).isNull(), F.lit("bad_duration"))
+             .when(measure("revenue_usd", LOOSE_DECIMAL_TEXT).isNull(), F.lit("bad_revenue")))
 
 
 def plays_quarantine_of(plays: DataFrame) -> DataFrame:

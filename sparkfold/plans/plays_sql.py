@@ -5,6 +5,8 @@ clean(x) is spelled out as
 regexp_replace(replace(coalesce(x, ''), '"', ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g').
 """
 
+from sparkfold.plans import mart_exports
+
 LOAD_PLAYS_SQL = r"""
 WITH c AS (
   SELECT regexp_replace(replace(coalesce(id_date, ''), '"', ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS d,
@@ -23,8 +25,8 @@ WITH c AS (
   SELECT *,
     CASE WHEN regexp_full_match(d, '[0-9]{8}') THEN CAST(try_strptime(d, '%Y%m%d') AS DATE)
          WHEN regexp_full_match(d, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(d AS DATE) END AS play_date,
-    CASE WHEN dur = '' THEN 0.0 WHEN regexp_full_match(dur, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN TRY_CAST(dur AS DOUBLE) END AS duration_sec,
-    CASE WHEN rev = '' THEN 0.0 WHEN regexp_full_match(rev, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN TRY_CAST(rev AS DOUBLE) END AS revenue_usd
+    CASE WHEN dur = '' THEN 0.0 WHEN regexp_full_match(dur, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(dur AS DOUBLE) END AS duration_sec,
+    CASE WHEN rev = '' THEN 0.0 WHEN regexp_full_match(rev, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(rev AS DOUBLE) END AS revenue_usd
   FROM c
 )
 SELECT play_date, time_id, user_id, location_id, source_id, content_id, device_id, duration_sec,
@@ -45,8 +47,8 @@ WITH c AS (
   SELECT *,
     CASE WHEN u = '' THEN 'empty_user'
          WHEN k = '' THEN 'empty_content'
-         WHEN NOT (dur = '' OR regexp_full_match(dur, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')) THEN 'bad_duration'
-         WHEN NOT (rev = '' OR regexp_full_match(rev, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')) THEN 'bad_revenue'
+         WHEN NOT (dur = '' OR regexp_full_match(dur, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')) THEN 'bad_duration'
+         WHEN NOT (rev = '' OR regexp_full_match(rev, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')) THEN 'bad_revenue'
     END AS reason
   FROM c
 )
@@ -334,3 +336,78 @@ p AS (
 SELECT CAST(row_number() OVER (ORDER BY plays DESC, artist ASC NULLS LAST) AS INTEGER) AS rank, artist, plays
 FROM a ORDER BY plays DESC, artist ASC NULLS LAST LIMIT 10
 """
+
+LISTENER_PROFILE_HISTORY_SQL = r"""
+WITH c AS (
+  SELECT regexp_replace(replace(coalesce(user_id, ''), '"', ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS user_id,
+         snapshot_date, age, age_band, tier, listening_hours
+  FROM listener_profiles
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id, snapshot_date ORDER BY age_band DESC NULLS LAST, age DESC NULLS LAST,
+                               tier DESC NULLS LAST, listening_hours DESC NULLS LAST) AS rn
+  FROM c WHERE user_id <> ''
+), d AS (
+  SELECT *, row_number() OVER w = 1 OR lag(age_band) OVER w IS DISTINCT FROM age_band
+            OR lag(tier) OVER w IS DISTINCT FROM tier AS changed
+  FROM r WHERE rn = 1 WINDOW w AS (PARTITION BY user_id ORDER BY snapshot_date)
+), p AS (
+  SELECT *, count(*) FILTER (WHERE changed) OVER (PARTITION BY user_id ORDER BY snapshot_date) AS period FROM d
+), g AS (
+  SELECT user_id, period, min(snapshot_date) AS valid_from, any_value(age_band) AS age_band, any_value(tier) AS tier,
+         count(*) AS snapshots
+  FROM p GROUP BY 1, 2
+)
+SELECT user_id, valid_from, CAST(lead(valid_from) OVER (PARTITION BY user_id ORDER BY period) - 1 AS DATE) AS valid_to,
+       age_band, tier, snapshots
+FROM g
+"""
+
+ENRICHED_PLAYS_SQL = (
+    "WITH p AS (" + LOAD_PLAYS_SQL + "), u AS (" + UNIQUE_LISTENERS_SQL + "), t AS (" + UNIQUE_TRACKS_SQL + r"""),
+s AS (
+  SELECT regexp_replace(replace(coalesce(user_id, ''), '"', ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS user_id, snapshot_date,
+         max({'band': age_band, 'tier': tier}) AS state
+  FROM listener_profiles GROUP BY 1, 2
+), d AS (
+  SELECT device_id, max(device_type) AS device_type FROM (""" + mart_exports.LOAD_DEVICES_SPOOL_SQL + r""") x GROUP BY 1
+), o AS (
+  SELECT source_id, max(source_type) AS source_type FROM (""" + mart_exports.LOAD_SOURCES_SPOOL_SQL + r""") x GROUP BY 1
+), l AS (
+  SELECT location_id, max(country) AS location_country FROM (""" + mart_exports.LOAD_LOCATIONS_SPOOL_SQL + r""") x GROUP BY 1
+)
+SELECT p.play_date, p.user_id, p.content_id, p.duration_sec, p.revenue_usd, p.logged_at, u.signup_country,
+       s.state.band AS age_band, s.state.tier AS tier, t.artist, t.genre, d.device_type, o.source_type, l.location_country
+FROM p ASOF LEFT JOIN s ON p.user_id = s.user_id AND p.play_date >= s.snapshot_date
+LEFT JOIN u ON p.user_id = u.user_id LEFT JOIN t ON p.content_id = t.content_id
+LEFT JOIN d ON p.device_id = d.device_id LEFT JOIN o ON p.source_id = o.source_id
+LEFT JOIN l ON p.location_id = l.location_id
+""")
+
+WEEKLY_TRACK_CHART_SQL = r"""
+WITH c AS (
+  SELECT regexp_replace(replace(coalesce(content_id, ''), '"', ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS content_id,
+         regexp_replace(replace(coalesce(id_date, ''), '"', ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS d
+  FROM plays
+), p AS (
+  SELECT content_id, CASE WHEN regexp_full_match(d, '[0-9]{8}') THEN CAST(try_strptime(d, '%Y%m%d') AS DATE)
+         WHEN regexp_full_match(d, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(d AS DATE) END AS day
+  FROM c WHERE content_id <> ''
+), n AS (
+  SELECT CAST(date_trunc('week', day) AS DATE) AS week_start, content_id, count(*) AS plays
+  FROM p WHERE day IS NOT NULL GROUP BY 1, 2
+), k AS (
+  SELECT *, row_number() OVER (PARTITION BY week_start ORDER BY plays DESC, content_id) AS position FROM n
+), t AS (
+  SELECT regexp_replace(replace(coalesce(content_id, ''), '"', ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS content_id,
+         max(title) AS title
+  FROM tracks GROUP BY 1
+)
+SELECT a.week_start, CAST(a.position AS INTEGER) AS position, a.content_id, t.title, a.plays,
+       CAST((SELECT max(b.position) FROM k b WHERE b.content_id = a.content_id AND b.position <= 50
+             AND b.week_start = a.week_start - 7) AS INTEGER) AS previous_position,
+       CAST((SELECT min(b.position) FROM k b WHERE b.content_id = a.content_id AND b.position <= 50
+             AND b.week_start <= a.week_start) AS INTEGER) AS peak_position,
+       (SELECT count(*) FROM k b WHERE b.content_id = a.content_id AND b.position <= 50
+        AND b.week_start <= a.week_start) AS weeks_on_chart
+FROM k a LEFT JOIN t ON a.content_id = t.content_id WHERE a.position <= 50
+"""

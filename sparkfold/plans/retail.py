@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sparkfold.functions.clean import us_date
+from sparkfold.functions.clean import DECIMAL_TEXT, integer_text, us_date
 from sparkfold.operators.relational import top_k
+from sparkfold.sources.text_files import read_csv
 from sparkfold.tables import read_table
 
 COLUMNS = ["row_id", "order_id", "order_date", "ship_date", "ship_mode", "customer_id",
@@ -33,6 +34,17 @@ def superstore_rejects(lines: DataFrame) -> DataFrame:
     return lines.where(us_date("order_date").isNull())
 
 
+def superstore_from_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Order lines of a folder of CSV files with typed numbers, and the rows whose numbers cannot be read."""
+    rows = read_csv(spark, path, COLUMNS, title="Row ID")
+    typed = {c: integer_text(c) for c in ("row_id", "quantity")} | {
+        c: F.when(F.col(c).rlike(DECIMAL_TEXT), F.col(c).try_cast("double")) for c in ("sales", "discount", "profit")}
+    readable = F.lit(True)
+    for value in typed.values():
+        readable &= value.isNotNull()
+    return rows.where(readable).withColumns(typed), rows.where(~readable)
+
+
 def profit_by_customer_of(lines: DataFrame) -> DataFrame:
     return lines.groupBy("customer_id").agg(F.sum("profit").alias("profit"))
 

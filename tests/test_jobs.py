@@ -1,12 +1,11 @@
 """Jobs write their outputs to new folders, never overwrite, and round-trip exactly."""
 
-import datetime
 import os
 
 import pytest
 
 from sparkfold import jobs
-from sparkfold.plans import dimensions, plays, words
+from sparkfold.plans import dimensions, plays, retail, words
 from sparkfold.sources import sinks
 from tests.conftest import assert_rows_equal, folder, spark_rows
 
@@ -47,21 +46,6 @@ def test_load_plays_writes_table_and_quarantine(spark, scratch_dir):
         "empty_user", "empty_content", "bad_duration", "bad_revenue"}
 
 
-def test_merge_that_ends_after_a_compaction_stays_visible(spark, scratch_dir, monkeypatch):
-    schema = "user_id string, snapshot_date date, age int, age_band string, tier string, listening_hours double"
-    day, table = datetime.date(2025, 1, 1), os.path.join(scratch_dir, "profiles")
-    one, two = (spark.createDataFrame([(u, day, 20, "18-24", "free", 1.0)], schema) for u in ("a", "b"))
-    dimensions.merge_latest_profiles(spark, one, table)
-    slow = dimensions._next_version(spark, table, "delta")  # chosen before the compaction, written after it
-    dimensions.compact_profiles(spark, table)
-    monkeypatch.setattr(dimensions, "_next_version", lambda *_: slow)
-    dimensions.merge_latest_profiles(spark, two, table)
-    monkeypatch.undo()
-    assert sorted(r.user_id for r in dimensions.read_profiles_table(spark, table).collect()) == ["a", "b"]
-    dimensions.compact_profiles(spark, table)
-    assert dimensions.read_profiles_table(spark, table).count() == 2
-
-
 def test_profile_merge_is_idempotent_and_order_free(spark, scratch_dir):
     tables = folder("sf0.01")
     snaps = spark.read.parquet(f"{tables}/listener_profiles.parquet")
@@ -87,9 +71,9 @@ def test_mart_report_job_writes_one_line_per_group(spark, scratch_dir):
 
 def test_every_report_has_a_job():
     import importlib
-    names = set(jobs.JOBS) | set(jobs.TABLE_REPORTS)
+    names = {*jobs.JOBS, *jobs.STAGED_JOBS, *jobs.TABLE_REPORTS}
     for module in ("plays", "retail", "subscriptions", "taxi", "transit", "words", "tpch", "mart_exports",
-                   "dimensions"):
+                   "dimensions", "enriched", "charts", "search", "deliveries", "recommendations"):
         mod = importlib.import_module(f"sparkfold.plans.{module}")
         for name in dir(mod):
             fn = getattr(mod, name)
@@ -113,19 +97,15 @@ def test_failed_job_leaves_no_output(spark, scratch_dir):
         sinks.write_table(spark.range(3), target)
 
 
-def test_profile_compaction_keeps_state_and_skips_old_versions(spark, scratch_dir):
+def test_profile_merges_keep_the_latest_state(spark, scratch_dir):
     tables = folder("sf0.01")
     snaps = spark.read.parquet(f"{tables}/listener_profiles.parquet")
-    want = spark_rows(dimensions.listener_profile_latest(spark, tables))
     table = os.path.join(scratch_dir, "profiles")
-    dimensions.merge_latest_profiles(spark, snaps.where("snapshot_date < '2024-03-01'"), table)
-    dimensions.merge_latest_profiles(spark, snaps.where("snapshot_date >= '2024-03-01'"), table)
-    base = dimensions.compact_profiles(spark, table)
-    assert dimensions.current_profiles_versions(spark, table) == [base]
-    assert_rows_equal(spark_rows(dimensions.read_profiles_table(spark, table)), want)
-    os.makedirs(os.path.join(table, "v=000009-delta"))  # an unfinished merge: no _SUCCESS marker
-    dimensions.merge_latest_profiles(spark, snaps.where("snapshot_date < '2024-01-01'"), table)
-    assert_rows_equal(spark_rows(dimensions.read_profiles_table(spark, table)), want)
+    for part in ("snapshot_date >= '2024-03-01'", "snapshot_date < '2024-03-01'", "snapshot_date < '2024-01-01'"):
+        dimensions.merge_latest_profiles(spark, snaps.where(part), table)
+    os.makedirs(os.path.join(table, "_state-000009.inprogress-1"))  # left by a merge that was stopped
+    assert_rows_equal(spark_rows(dimensions.read_profiles_table(spark, table)),
+                      spark_rows(dimensions.listener_profile_latest(spark, tables)))
 
 
 def test_command_line_job(scratch_dir):
@@ -142,15 +122,54 @@ def test_command_line_job(scratch_dir):
     assert any(name.startswith("part-") for name in os.listdir(out))
 
 
-def test_profile_jobs_merge_then_compact(spark, scratch_dir):
-    tables = folder("sf0.001")
-    jobs.run_job(spark, "listener_profile_latest", tables, scratch_dir)
-    jobs.run_job(spark, "listener_profile_latest", tables, scratch_dir)
-    base = jobs.run_job(spark, "compact_listener_profiles", tables, scratch_dir)
-    table = os.path.join(scratch_dir, "listener_profile_latest")
-    assert dimensions.current_profiles_versions(spark, table) == [base]
-    assert_rows_equal(spark_rows(dimensions.read_profiles_table(spark, table)),
-                      spark_rows(dimensions.listener_profile_latest(spark, tables)))
+def test_profile_history_is_corrected_by_late_snapshots(spark, scratch_dir):
+    tables = folder("sf0.01")
+    snaps = spark.read.parquet(f"{tables}/listener_profiles.parquet")
+    table = os.path.join(scratch_dir, "history")
+    for part in ("month(snapshot_date) % 2 = 0", "month(snapshot_date) % 2 = 1", "month(snapshot_date) = 3"):
+        dimensions.merge_profile_history(spark, snaps.where(part), table)
+    assert_rows_equal(spark_rows(dimensions.read_profile_history(spark, table)),
+                      spark_rows(dimensions.listener_profile_history(spark, tables)))
+
+
+def test_stopped_job_goes_on_from_its_first_stage(spark, scratch_dir, monkeypatch):
+    tables, run = folder("odd"), os.path.join(scratch_dir, "plays_by_genre-1")
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(jobs, "plays_by_genre_from_lines", stop)
+        with pytest.raises(RuntimeError):
+            jobs.run_job(spark, "plays_by_genre", tables, scratch_dir, resume=run)
+    monkeypatch.setattr(plays, "plays_by_content", stop)  # the first stage must not run again
+    assert jobs.run_job(spark, "plays_by_genre", tables, scratch_dir, resume=run) == run
+    back = sinks.read_lines(spark, run).selectExpr("key AS genre", "CAST(value AS BIGINT) AS plays")
+    assert_rows_equal(spark_rows(back), spark_rows(plays.plays_by_genre(spark, tables)))
+
+
+def test_reports_from_raw_files(spark, scratch_dir):
+    tables = folder("odd")
+    texts, orders = os.path.join(scratch_dir, "texts"), os.path.join(scratch_dir, "orders")
+    documents = spark.read.parquet(f"{tables}/documents.parquet").where("text is not null")
+    documents.select("text").repartition(3).write.text(texts)
+    path = jobs.run_job(spark, "word_count", None, scratch_dir, raw=texts)
+    back = sinks.read_lines(spark, path).selectExpr("key AS word", "CAST(value AS BIGINT) AS n")
+    assert_rows_equal(spark_rows(back), spark_rows(words.word_count(spark, tables)))
+
+    lines = spark.read.parquet(f"{tables}/superstore.parquet").select(*retail.COLUMNS)
+    titled = lines.withColumnRenamed("row_id", "Row ID").repartition(3)
+    titled.write.csv(orders, header=True, escape='"', emptyValue="", lineSep="\n")
+    with open(os.path.join(orders, "late.csv"), "w") as extra:  # made-up lines: one cut short, one without a number
+        extra.write("1,2\n" + ",".join(["x"] * len(retail.COLUMNS)) + "\n")
+    path = jobs.run_job(spark, "profit_by_customer", None, scratch_dir, raw=orders)
+    back = sinks.read_lines(spark, f"{path}/report").selectExpr("key AS customer_id", "CAST(value AS DOUBLE) AS profit")
+    loaded = retail.profit_by_customer_of(retail.superstore_table(lines))
+    assert_rows_equal(spark_rows(back), spark_rows(loaded))
+    assert spark.read.parquet(f"{path}/quarantine/lines").count() == 1
+    assert spark.read.parquet(f"{path}/quarantine/numbers").count() == 1
+    with pytest.raises(SystemExit):
+        jobs.run_job(spark, "top_stations", None, scratch_dir, raw=orders)
 
 
 def test_lines_keep_tabs_line_ends_and_backslashes(spark, scratch_dir):

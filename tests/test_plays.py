@@ -2,7 +2,7 @@
 
 import pytest
 
-from sparkfold.plans import dimensions, plays, tpch
+from sparkfold.plans import charts, dimensions, enriched, plays, search, tpch
 from sparkfold.plans import plays_sql as sql
 from tests.conftest import assert_rows_equal, duckdb_rows, folder, spark_rows
 
@@ -16,7 +16,6 @@ CASES = [
     (plays.top_tracks, sql.TOP_TRACKS_SQL),
     (plays.top_artists, sql.TOP_ARTISTS_SQL),
     (plays.plays_per_day, sql.PLAYS_PER_DAY_SQL),
-    (plays.plays_per_day, sql.PLAYS_PER_DAY_SQL),
     (plays.plays_by_hour_of_day, sql.PLAYS_BY_HOUR_OF_DAY_SQL),
     (plays.late_play_share_by_day, sql.LATE_PLAY_SHARE_BY_DAY_SQL),
     (plays.avg_revenue_by_country_age, sql.AVG_REVENUE_BY_COUNTRY_AGE_SQL),
@@ -26,7 +25,10 @@ CASES = [
     (dimensions.unique_tracks, sql.UNIQUE_TRACKS_SQL),
     (dimensions.listener_profile_latest, sql.LISTENER_PROFILE_LATEST_SQL),
     (dimensions.dimension_key_conflicts, sql.DIMENSION_KEY_CONFLICTS_SQL),
-    (dimensions.dimension_key_conflicts, sql.DIMENSION_KEY_CONFLICTS_SQL),
+    (dimensions.listener_profile_history, sql.LISTENER_PROFILE_HISTORY_SQL),
+    (enriched.enriched_plays, sql.ENRICHED_PLAYS_SQL),
+    (charts.weekly_track_chart, sql.WEEKLY_TRACK_CHART_SQL),
+    (search.search_index, search.SEARCH_INDEX_SQL),
     (dimensions.listening_hours_by_tier, sql.LISTENING_HOURS_BY_TIER_SQL),
     (tpch.load_customers_tbl, tpch.LOAD_CUSTOMERS_TBL_SQL),
     (tpch.load_orders_tbl, tpch.LOAD_ORDERS_TBL_SQL),
@@ -47,15 +49,17 @@ def test_quarantine_reason_order(spark):
             (None, "3010", "u", "1", "1", '""', "1", "x", 1, "n/a", 1, None),
             (None, "3010", "u", "1", "1", "c", "1", "x", 1, "n/a", 1, None),
             (None, "3010", "u", "1", "1", "c", "1", "1,5", 1, "n/a", 1, None),
+            (None, "3010", "u", "1", "1", "c", "1", "1", 1, ".", 1, None),
+            (None, "3010", "v", "1", "1", "c", "1", "5.", 1, ",5", 1, None),
             (None, "3010", '"u"', "1", "1", "c", "1", "", 1, "0,015", 1, None)]
     schema = ("id_date string, id_time string, user_id string, location_id string, source_id string, "
               "content_id string, device_id string, duration_sec string, n_streams int, revenue_usd string, "
               "n_valid_streams int, logged_at timestamp")
     df = spark.createDataFrame(rows, schema)
     reasons = [r.reason for r in plays.plays_quarantine_of(df).collect()]
-    assert reasons == ["empty_user", "empty_content", "bad_duration", "bad_revenue"]
-    (kept,) = plays.load_plays_of(df).collect()
-    assert (kept.user_id, kept.duration_sec, kept.revenue_usd) == ("u", 0.0, 0.015)
+    assert reasons == ["empty_user", "empty_content", "bad_duration", "bad_revenue", "bad_revenue"]
+    kept = [(r.user_id, r.duration_sec, r.revenue_usd) for r in plays.load_plays_of(df).collect()]
+    assert kept == [("v", 5.0, 0.5), ("u", 0.0, 0.015)]
 
 
 def test_daily_listeners_estimate_within_five_percent(spark):
