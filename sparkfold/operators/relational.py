@@ -47,8 +47,9 @@ def spread_lookup(fact: DataFrame, dim: DataFrame, key: str, matches: Column | N
     other columns of both sides must have different names.
     """
     rows = fact.withColumn("_part", F.pmod(F.xxhash64(*fact.columns), F.lit(parts)).cast("int"))
+    # Dealt by both columns, or Spark may keep a partitioning by the key alone.
     copies = (dim.withColumnRenamed(key, "_key")
-                 .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))))
+                 .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))).repartition("_key", "_copy"))
     same = (F.col(key) == F.col("_key")) & (F.col("_part") == F.col("_copy"))
     return rows.join(copies, same if matches is None else same & matches, "left").drop("_part", "_key", "_copy")
 

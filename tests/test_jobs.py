@@ -71,13 +71,14 @@ def test_mart_report_job_writes_one_line_per_group(spark, scratch_dir):
 
 def test_every_report_has_a_job():
     import importlib
+    import inspect
     names = {*jobs.JOBS, *jobs.STAGED_JOBS, *jobs.TABLE_REPORTS}
     for module in ("plays", "retail", "subscriptions", "taxi", "transit", "words", "tpch", "mart_exports",
                    "dimensions", "enriched", "charts", "search", "deliveries", "recommendations"):
         mod = importlib.import_module(f"sparkfold.plans.{module}")
         for name in dir(mod):
             fn = getattr(mod, name)
-            if callable(fn) and getattr(fn, "__module__", "") == mod.__name__ and not name.startswith("_") \
+            if inspect.isfunction(fn) and getattr(fn, "__module__", "") == mod.__name__ and not name.startswith("_") \
                     and fn.__code__.co_varnames[:2] == ("spark", "folder"):
                 assert name in names, name
 
