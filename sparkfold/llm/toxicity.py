@@ -1,110 +1,135 @@
 """Toxicity by compression distance between two zstandard dictionaries.
 
-One dictionary is trained on toxic, one on ordinary text. Both hold the words that are common
-everywhere; each adds the words that its own texts use far more often than the others do. A
-window of text that the toxic dictionary compresses better than the ordinary one speaks for
-toxicity. Windows are single words set in a frame that both dictionaries know, so the two
-lengths differ only by what a dictionary knows of the word or its parts, and each distinct
-word is compressed once. How many bytes count, and how many such windows, is calibrated on
-the training documents.
+One dictionary is trained on ordinary text, one on toxic text. Toxic texts are mostly made of
+ordinary language, so the toxic dictionary holds what zstandard learns from those passages
+of toxic texts that ordinary texts lack, followed by all of the ordinary dictionary. Every text
+is cut into windows of a few words, and both dictionaries compress each window. What the toxic
+one saves speaks for toxicity. How many bytes count, and how many such windows, is calibrated on
+training documents, and so is the length from which a match counts: short ones find new forms of
+a known word, long ones are surer where toxic words are made of ordinary parts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sparkfold.llm.columns import boxed, unboxed
-from sparkfold.llm.text_batches import LOWER, find_words, per_text, span_hashes, text_blocks
+from sparkfold.llm.saved import saved
+from sparkfold.llm.text_batches import LOWER, find_words, mix, per_text, text_blocks
 from sparkfold.tables import read_table
 
-FRAME = b"the text reads as follows here:"  # stands after the word: an input's last bytes start no reference
-LEVEL = 1
+WINDOW_WORDS = 8
+DICTIONARY_BYTES = 4096  # of each trained part; larger ones also hold what is rare and fits anywhere
+PIECES = 5, 7  # bytes that a match has at least; the better one on training documents is taken
 MAX_BYTES = 8  # margins are counted up to this many bytes
+# Both dictionaries end with this text and every window is followed by it. A window that cannot
+# be made smaller is stored as it is, which would hide what a dictionary knows of it.
+FRAME = b" the text reads as follows here:"
 
 
 class Detector(NamedTuple):
-    """Both dictionaries and the weights of the score: a constant, then one for each tally."""
+    """Contents of both dictionaries and the weights of the score: a constant, then one for each tally."""
     toxic: bytes
     ordinary: bytes
+    piece: int = PIECES[0]
     weights: tuple[float, ...] = (-5.0, *[0.0] * (MAX_BYTES + 1))
 
 
-class Margins:
-    """What the toxic dictionary saves over the ordinary one, in bytes, remembered by word."""
-
-    def __init__(self, detector: Detector, max_entries: int = 2_000_000):
-        self.coders = [zstandard.ZstdCompressor(level=LEVEL, write_content_size=False, dict_data=self._ready(d))
-                       for d in (detector.ordinary, detector.toxic)]
-        self.max_entries = max_entries
-        self.keys, self.values = np.zeros(0, np.uint64), np.zeros(0, np.int8)
-
-    @staticmethod
-    def _ready(content: bytes) -> zstandard.ZstdCompressionDict:
-        dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        dictionary.precompute_compress(level=LEVEL)
-        return dictionary
-
-    def of(self, word: bytes) -> int:
-        window = b" " + word + b" " + FRAME
-        ordinary, toxic = (len(c.compress(window)) for c in self.coders)
-        return max(min(ordinary - toxic, MAX_BYTES), 0)
-
-    def of_words(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """Margins of the words at the given bounds of a block."""
-        distinct, first, which = np.unique(span_hashes(data, start, end, lower=True),
-                                           return_index=True, return_inverse=True)
-        if len(self.keys) > self.max_entries:
-            self.keys, self.values = self.keys[:0], self.values[:0]
-        new = np.flatnonzero(~np.isin(distinct, self.keys, assume_unique=True))
-        if len(new):
-            text = LOWER[data].tobytes()
-            found = [self.of(text[a:b]) for a, b in zip(start[first[new]].tolist(), end[first[new]].tolist())]
-            at = np.searchsorted(self.keys, distinct[new])
-            self.keys = np.insert(self.keys, at, distinct[new])
-            self.values = np.insert(self.values, at, np.array(found, np.int8))
-        return self.values[np.searchsorted(self.keys, distinct)][which]
+def _compressor(content: bytes, piece: int):
+    settings = zstandard.ZstdCompressionParameters(
+        strategy=zstandard.STRATEGY_DFAST, min_match=piece, window_log=16, hash_log=14, chain_log=14, search_log=4,
+        write_content_size=0, write_checksum=0, write_dict_id=0)
+    dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary.precompute_compress(compression_params=settings)
+    return zstandard.ZstdCompressor(compression_params=settings, dict_data=dictionary).compress
 
 
 def _tally_column(detector: Detector):
-    """Per text: its words, and those of a margin of at least 1, 2, ... bytes."""
+    """Per text: its windows, and those of a margin of at least 1, 2, ... bytes."""
     def tallied(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        margins = Margins(detector)
+        ordinary, toxic = (_compressor(d, detector.piece) for d in (detector.ordinary, detector.toxic))
+
+        def margin(window: bytes) -> int:
+            return len(ordinary(window)) - len(toxic(window))
+
         for column in columns:
-            rows = []
+            rows = [np.zeros((0, MAX_BYTES + 1), np.int64)]
             for texts in text_blocks(column):
-                words = find_words(texts)
-                found = margins.of_words(texts.data, words.start, words.end) if len(words.start) else np.zeros(0)
-                rows.append(np.stack([np.diff(words.offsets), *[per_text(found >= m, words.offsets)
-                                                                for m in range(1, MAX_BYTES + 1)]], 1))
-            table = np.concatenate(rows) if rows else np.zeros((0, MAX_BYTES + 1), np.int64)
+                words, lower = find_words(texts), LOWER[texts.data].tobytes()
+                counts = -(-np.diff(words.offsets) // WINDOW_WORDS)
+                firsts = np.concatenate([[0], np.cumsum(counts)])
+                begin = np.repeat(words.offsets[:-1] - firsts[:-1] * WINDOW_WORDS, counts) + np.arange(firsts[-1]) * WINDOW_WORDS
+                last = np.minimum(begin + WINDOW_WORDS, np.repeat(words.offsets[1:], counts)) - 1
+                margins = np.array([margin(b" " + lower[a:b] + FRAME) for a, b in
+                                    zip(words.start[begin].tolist(), words.end[last].tolist())], np.int64)
+                rows.append(np.stack([counts, *[per_text(margins >= m, firsts) for m in range(1, MAX_BYTES + 1)]], 1))
+            table = np.concatenate(rows)
             yield pa.ListArray.from_arrays(pa.array(np.arange(len(table) + 1) * (MAX_BYTES + 1), pa.int32()),
                                            pa.array(table.ravel(), pa.int64()))
     return F.arrow_udf(tallied, "array<long>").asNondeterministic()
 
 
-def _word_list(words: DataFrame, order: Column, size: int) -> list[str]:
-    return [r.word for r in words.where(F.length("word") <= 40).orderBy(order.desc(), "word").limit(size).collect()]
+def _trained(samples: list[bytes]) -> bytes:
+    """What zstandard learns from the samples; the most frequent ones where they are too few to learn from."""
+    try:
+        return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
+    except zstandard.ZstdError:
+        distinct, counts = np.unique(np.array(samples, object), return_counts=True)
+        return b"".join(distinct[np.argsort(counts, kind="stable")].tolist())[-DICTIONARY_BYTES:]
+
+
+def _pieces(text: bytes, piece: int, bits: int = 24) -> np.ndarray:
+    """A number for each run of ``piece`` bytes."""
+    data = np.frombuffer(text, np.uint8).astype(np.uint64)
+    runs = np.zeros(max(len(data) - piece + 1, 0), np.uint64)
+    for i in range(piece):
+        runs = (runs << np.uint64(8)) | data[i:len(runs) + i]
+    return (mix(runs) >> np.uint64(64 - bits)).astype(np.int64)
 
 
-def _dictionaries(common: list[str], *own: list[str]) -> list[bytes]:
-    """Contents of dictionaries that differ only in their own words.
+def _texts_with(texts: Iterable[bytes], piece: int, bits: int = 24) -> np.ndarray:
+    """In how many texts each run of bytes occurs."""
+    found = np.zeros(1 << bits, np.int32)
+    for text in texts:
+        found[np.unique(_pieces(text, piece, bits))] += 1
+    return found
 
-    The shared part begins at the same byte in all, so references to it cost the same.
+
+def train_dictionaries(toxic: list[bytes], ordinary: list[bytes], piece: int, least_odds: float = 20,
+                       least_texts: int = 5) -> Detector:
+    """Dictionaries from lower-case passages of both kinds.
+
+    What toxic texts have of their own are runs of ``piece`` bytes or more that are at least
+    ``least_odds`` times as frequent in them, and occur in ``least_texts`` of them.
     """
-    parts = [" ".join(["", *reversed(words), ""]).encode() for words in own]
-    shared = " ".join(["", *reversed(common), ""]).encode() + FRAME
-    return [part.rjust(max(map(len, parts)), b"\0") + shared for part in parts]
+    here, there = _texts_with(toxic, piece), _texts_with(ordinary, piece)
+    own = (here >= least_texts) & (here * float(len(ordinary)) >= least_odds * len(toxic) * (there + 0.5))
+    passages = set()
+    for text in toxic:
+        marked = np.zeros(len(text) + 2, np.int8)
+        for at in np.flatnonzero(own[_pieces(text, piece)]).tolist():
+            marked[at + 1:at + 1 + piece] = 1
+        edges = np.flatnonzero(np.diff(marked)).tolist()
+        passages.update(b" " + text[a:b] + b" " for a, b in zip(edges[::2], edges[1::2]))
+    shared = _trained([text[a:a + 50] for text in ordinary for a in range(0, min(len(text), 5000), 50)]) + FRAME
+    special = _trained(sorted(passages)) if passages else b""
+    # The shared part lies equally far from a window in both, so references to it cost the same.
+    return Detector(special + shared, bytes(len(special)) + shared, piece)
+
+
+def _inputs(tallies: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.ones(len(tallies)), np.log1p(tallies)])
 
 
 def _fit(tallies: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Logistic weights of a constant and the tallies' logarithms, by damped Newton steps."""
-    x = np.column_stack([np.ones(len(tallies)), np.log1p(tallies)])
+    x = _inputs(tallies)
     width = x.shape[1]
 
     def loss(w: np.ndarray) -> float:
@@ -121,40 +146,37 @@ def _fit(tallies: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     return w
 
 
-def train_detector(labelled: DataFrame, max_rows: int = 40_000, common_words: int = 500,
-                   own_words: int = 300, least_odds: float = 1.5) -> Detector:
-    """Train on columns ``text`` and ``toxic`` (1 or 0), using about ``max_rows`` rows at most.
+def train_detector(documents: DataFrame, labels: DataFrame, max_rows: int = 10_000, passage_chars: int = 8000,
+                   doc_id: str = "doc_id", text: str = "text") -> Detector:
+    """Train on documents with a label ``toxic`` (1 or 0), on about ``max_rows`` of them at most.
 
-    Words are counted by documents in Spark; only the dictionaries' words and one line of
-    counts per sampled document reach the driver. A word belongs to one side if the lower bound
-    of its log odds is over ``least_odds``; those of most weight are taken. Without
-    examples of both sides, the detector finds nothing toxic.
+    Rows are drawn by a hash of their id before any text is read. The driver gets one passage of
+    at most ``passage_chars`` characters of each, from anywhere in it, and a line of counts over its
+    whole text. Without examples of both sides, the detector finds nothing toxic.
     """
-    labelled = labelled.where("text is not null and toxic in (0, 1)").select("text", "toxic")
-    rows = labelled.count()
-    if rows > max_rows:
-        labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1e6 * max_rows / rows))
-    sizes = {r.toxic: r["count"] for r in labelled.groupBy("toxic").count().collect()}
-    if len(sizes) < 2:
-        return Detector(*_dictionaries([], [], []))
-    words = (labelled.select("toxic", F.explode(F.array_distinct(F.split(F.lower("text"), r"[ \t\n\x0B\f\r]+")))
-                             .alias("word")).where("word != ''")
-                     .groupBy("word").agg(F.sum("toxic").alias("n1"), F.count("*").alias("n"))
-                     .where("n >= 4").withColumn("n0", F.col("n") - F.col("n1")).persist())
-
-    def own(a: str, b: str, n_a: int, n_b: int) -> list[str]:
-        mine, others = F.col(a) + 0.5, F.col(b) + 0.5
-        bound = F.log(mine / n_a) - F.log(others / n_b) - 1.64 * F.sqrt(1 / mine + 1 / others)
-        return _word_list(words.where(bound > least_odds), F.col(a) * bound, own_words)
-
-    toxic_words, ordinary_words = own("n1", "n0", sizes[1], sizes[0]), own("n0", "n1", sizes[0], sizes[1])
-    common = _word_list(words, F.least(F.col("n0") / sizes[0], F.col("n1") / sizes[1]), common_words)
-    common = [w for w in common if w not in {*toxic_words, *ordinary_words}]
-    detector = Detector(*_dictionaries(common, toxic_words, ordinary_words))
-    words.unpersist()
-    tallies = labelled.select("toxic", _tally_column(detector)("text").alias("t")).collect()
-    toxic, table = np.array([r.toxic for r in tallies], float), np.array([r.t for r in tallies], float)
-    return detector._replace(weights=tuple(map(float, _fit(table, toxic))))
+    known = labels.where("toxic in (0, 1)").groupBy(F.col(doc_id).alias("id")).agg(F.max("toxic").alias("toxic"))
+    share = max_rows / max(known.count(), 1)
+    chosen = known.where(F.pmod(F.xxhash64("id"), F.lit(10**9)) < int(min(share, 1) * 10**9))
+    rows = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).where("text is not null")
+    sample = saved(rows.join(F.broadcast(chosen), "id").select("id", "text", "toxic"), "labelled")
+    start = F.pmod(F.xxhash64("id"), F.greatest(F.length("text") - passage_chars, F.lit(0)) + 1) + 1
+    part = F.pmod(F.xxhash64("id"), F.lit(4)).alias("part")  # one in four rows only judges the dictionaries
+    passages = sample.select("toxic", part, F.substring("text", start.cast("int"), F.lit(passage_chars)).alias("text"))
+    sides = [[], []]
+    for row in passages.where("part > 0").limit(2 * max_rows).toLocalIterator():
+        sides[row.toxic].append(LOWER[np.frombuffer(row.text.encode(), np.uint8)].tobytes())
+    if not all(sides):
+        return Detector(FRAME, FRAME)
+    fitted = []
+    for piece in PIECES:
+        detector = train_dictionaries(sides[1], sides[0], piece)
+        rows = sample.select("toxic", part, _tally_column(detector)("text").alias("t")).collect()
+        toxic, group, table = (np.array([r[i] for r in rows], float) for i in range(3))
+        judges = group == 0
+        z = _inputs(table[judges]) @ _fit(table[~judges], toxic[~judges])
+        loss = (np.logaddexp(0, z) - toxic[judges] * z).sum()
+        fitted.append((loss, piece, detector._replace(weights=tuple(map(float, _fit(table, toxic))))))
+    return min(fitted)[2]
 
 
 def score_toxicity(documents: DataFrame, detector: Detector, text: str = "text") -> DataFrame:
@@ -174,8 +196,7 @@ def toxicity_report(spark: SparkSession, folder: str) -> DataFrame:
     """Scores of all documents by a detector that never saw the fifth marked as held out."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
-    labels = read_table(spark, folder, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    detector = train_detector(documents.where(~held_out).join(labels, "doc_id"))
+    detector = train_detector(documents, read_table(spark, folder, "labels").where(~held_out))
     return score_toxicity(documents, detector).select(
         "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))

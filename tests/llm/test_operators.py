@@ -117,14 +117,25 @@ def test_quality_limits_follow_the_labelled_texts(spark):
 
 
 def test_toxicity_learns_from_labels(spark, documents, nothing):
-    plain = [(f"{LONG} number {i}", 0) for i in range(60)]
-    rude = [(f"{LONG} dreadful nonsense {i}", 1) for i in range(60)]  # made up for the test
-    detector = train_detector(spark.createDataFrame(plain + rude, "text string, toxic int"))
-    texts = spark.createDataFrame([(1, f"{LONG} dreadful nonsense"), (2, f"{LONG} calm text"), (3, None)], "doc_id long, text string")
-    scores = {r.doc_id: r.toxicity for r in score_toxicity(texts, detector).collect()}
-    assert scores[1] > 0.5 > scores[2] and 0 <= scores[3] < 0.5
-    untrained = train_detector(nothing.select("text", F.lit(1).alias("toxic")))
-    assert score_toxicity(documents, untrained).where("toxicity >= 0.5").count() == 0
+    # Made up for the test: toxic words share a stem, and most of their endings were never seen in training.
+    rng = random.Random(3)
+
+    def text(toxic):
+        words = rng.choices(WORDS, k=150)
+        for _ in range(4 * toxic):
+            words.insert(rng.randrange(150), "dreadf" + "".join(rng.choices("uvwxyz", k=3)))
+        return " ".join(words)
+
+    rows = [(i, text(i % 4 == 0), int(i % 4 == 0)) for i in range(600)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    detector = train_detector(table, table.where("doc_id < 400"))
+    scores = {r.doc_id: r.toxicity for r in score_toxicity(table, detector).collect()}
+    wrong = [i for i, _, toxic in rows[400:] if (scores[i] > 0.5) != (toxic == 1)]
+    assert len(wrong) <= 6, [(i, scores[i]) for i in wrong]
+    assert score_toxicity(documents, detector).where("toxicity >= 0.5 or toxicity is null").count() == 0
+    assert score_toxicity(nothing, detector).count() == 0
+    untrained = train_detector(nothing, table.limit(0))
+    assert score_toxicity(table, untrained).where("toxicity >= 0.5").count() == 0
 
 
 def test_language_model_scores_every_row(documents, nothing):
