@@ -203,8 +203,9 @@ def _even_bounds(edges: DataFrame, ranges: int, sample: int = 20_000) -> list[tu
 
     They only decide which task does what, never the result.
     """
-    rows = sorted((bytes(r.edge), r.block) for r in
-                  edges.orderBy(F.xxhash64("edge", "block")).limit(sample).select("edge", "block").collect())
+    order = F.xxhash64("edge", "block")
+    some = edges.where(F.pmod(order, F.lit(16)) == 0).orderBy(order).limit(sample)
+    rows = sorted((bytes(r.edge), r.block) for r in some.select("edge", "block").collect())
     return [rows[len(rows) * i // ranges] for i in range(1, ranges)] if rows else []
 
 
