@@ -23,6 +23,7 @@ from sparkfold.tables import read_table
 
 MATCH, CHANGE, GAP = 2, -1, -1
 CELLS = 1 << 20  # of alignment tables worked on at once
+SURE_WORDS = 8  # that any match is worth at least; shorter items are found whole only
 MATCHES = "array<struct<item:int,score:double,word_at:long>>"
 
 
@@ -77,6 +78,7 @@ def match_items(items: list[np.ndarray], seed_words: int, min_score: float):
     bounds = np.searchsorted(seed_of[by_seed], np.arange(len(seeds) + 1))
     grids = counts // 2 + 1  # stretches lie on a grid of half an item's length along the diagonal
     lists = [i.tolist() for i in items]
+    least = np.maximum(min_score, np.minimum(SURE_WORDS / np.maximum(counts, 1), 1)).tolist()
 
     def stretches(starts: np.ndarray, found: np.ndarray) -> np.ndarray:
         """Distinct text, item and grid cell of all windows found."""
@@ -103,11 +105,11 @@ def match_items(items: list[np.ndarray], seed_words: int, min_score: float):
                 a = max(cell * grid - grid, 0)
                 passage = hashes[begin + a:min(begin + cell * grid + 2 * grid + size, int(words.offsets[text + 1]))]
                 # The score is at most the share of the item's words that stand in the passage.
-                if sum(map(set(passage.tolist()).__contains__, lists[item])) >= min_score * size:
+                if sum(map(set(passage.tolist()).__contains__, lists[item])) >= least[item] * size:
                     passages.append(passage)
                     places.append((text, item, a))
             for (text, item, a), score in zip(places, align(passages, [items[i] for _, i, _ in places]).tolist()):
-                if score >= min_score:
+                if score >= least[item]:
                     rows[text].append({"item": item, "score": score, "word_at": a})
             out += rows
         return out
@@ -131,8 +133,8 @@ def find_test_items(documents: DataFrame, benchmark: DataFrame, min_score: float
 
     ``score`` is the alignment's share of a full match, 1 for a whole copy; ``word_at`` is the
     word of the document near which the stretch begins. A stretch is found by any window of
-    ``seed_words`` words that it shares with the item. Items of fewer words, null texts and empty
-    texts match nothing. Repeated items and documents give one pair per distinct document id, text
+    ``seed_words`` words that it shares with the item. A match must be worth eight words or the whole
+    item, so a common turn of phrase is no find. Items of fewer words, null texts and empty texts match nothing. Repeated items and documents give one pair per distinct document id, text
     and item id.
     """
     spark = documents.sparkSession

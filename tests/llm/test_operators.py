@@ -78,6 +78,13 @@ def test_frequent_edited_copies_are_found(spark):
     assert find_test_items(texts, bench).where("score > 0.7").count() == 61
 
 
+def test_short_items_are_found_whole_only(spark):
+    texts = spark.createDataFrame([(1, "It was one of the reasons why the shop closed early last year."), (2, "So name one of the planets now")],
+                                  "doc_id long, text string")
+    bench = spark.createDataFrame([(7, "Name one of the planets")], "item_id long, text string")
+    assert [(r.doc_id, r.score) for r in find_test_items(texts, bench).collect()] == [(2, 1.0)]
+
+
 def test_packing_covers_every_token_once(documents, nothing):
     out = pack_documents(documents, read_tokenizer(), with_ids=True, group_pieces=4).collect()
     spans = {}
