@@ -13,8 +13,8 @@ from sparkfold.functions.clean import clean, play_date, time_key_hour
 from sparkfold.functions.text import raw_tokens
 from sparkfold.plans.dimensions import track_genres
 from sparkfold.session import new_run_dir
-from sparkfold.streaming.replay import land_by_arrival
-from sparkfold.streaming.state_table import read_current, run_update_query, stream_files, stream_table
+from sparkfold.streaming.replay import arrivals
+from sparkfold.streaming.state_table import read_current, run_update_query, stream_table
 from sparkfold.tables import read_table
 
 
@@ -97,10 +97,12 @@ def run_late_plays_by_hour(spark: SparkSession, plays: DataFrame, location: str,
 
 def replay_late_plays_by_hour(spark: SparkSession, plays: DataFrame, location: str,
                               lateness: str = "1 day") -> DataFrame:
-    """The report over a stored table of plays, replayed in the order in which they were logged."""
-    landing = land_by_arrival(plays.select("id_date", "id_time", "logged_at"), "logged_at", f"{location}/arrivals")
-    source = stream_files(spark, landing, spark.read.parquet(landing).schema, max_files_per_trigger=1)
-    return run_late_plays_by_hour(spark, source, location, lateness)
+    """The report over a stored table of plays, replayed in the periods in which they were logged."""
+    rows = plays.select("id_date", "id_time", "logged_at")
+    for source in arrivals(rows, "logged_at", f"{location}/arrivals"):
+        windows = watermarked_hourly_plays_stream(source, lateness)
+        run_update_query(windows, location, small_state=True)
+    return read_current(spark, location, ["window_start", "window_end"], watermarked_hourly_plays_stream(rows, lateness).schema)
 
 
 # Jobs over a folder of tables: each run keeps its state in a new folder under the

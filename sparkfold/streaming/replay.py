@@ -1,40 +1,46 @@
-"""Replaying a stored table as a stream: files cut and stamped in order of arrival."""
+"""Replaying a stored table as a stream: period by period, in order of arrival."""
 
 from __future__ import annotations
 
-import time
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sparkfold.session import path_exists
+from sparkfold.session import list_subfolders, path_exists
 
-LEAST_SLICES = 16
-SLICE_ROWS = 5_000_000
+PERIOD_DAYS = 28
 
 
-def land_by_arrival(rows: DataFrame, arrived_at: str, path: str) -> str:
-    """Write ``rows`` to ``path`` as files that a file stream reads in order of ``arrived_at``.
+def arrivals(rows: DataFrame, arrived_at: str, path: str, days: int = PERIOD_DAYS) -> Iterator[DataFrame]:
+    """A stream over ``rows``, yielded once for every period of ``days`` that has just arrived.
 
-    Each file holds one slice of the time line. Slices are cut at quantiles, so they are about
-    equal and the same in every run, and there is one more for every ``SLICE_ROWS`` rows. A file
-    stream goes by modification times, which are set here; the file system must allow that.
-    A finished ``path`` is left as it is.
+    Rows are first written in a folder per period, with as many files as they fill. Each period's
+    folder then moves to where the stream looks, so one run of the stream takes in one whole
+    period. Periods depend on the clock only, never on the number of rows. A replay that was
+    stopped goes on with the stream's checkpoint: the first yield is for what has arrived already.
     """
     spark = rows.sparkSession
-    if path_exists(spark, f"{path}/_SUCCESS"):
-        return path
-    arrival = F.col(arrived_at).cast("timestamp").cast("double")
-    slices = LEAST_SLICES + rows.count() // SLICE_ROWS
-    cuts = rows.agg(F.percentile_approx(arrival, [i / slices for i in range(1, slices)], 100_000)).first()[0] or []
-    number = F.size(F.filter(F.lit(cuts).cast("array<double>"), lambda cut: arrival > cut))
-    (rows.withColumn("_slice", number).repartitionById(slices, "_slice").drop("_slice")
-         .write.mode("errorifexists").parquet(path))
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(path)
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    files = sorted((f.getPath() for f in fs.listStatus(folder) if f.getPath().getName().startswith("part-")),
-                   key=lambda file: file.getName())
-    first = int(time.time() * 1000) - 1000 * (len(files) + 60)
-    for i, file in enumerate(files):
-        fs.setTimes(file, first + 1000 * i, -1)
-    return path
+    waiting, arrived = f"{path}/waiting", f"{path}/arrived"
+    if not path_exists(spark, f"{waiting}/_SUCCESS"):
+        seconds = F.coalesce(F.unix_seconds(F.col(arrived_at).cast("timestamp")), F.lit(0))
+        number = F.lpad(F.floor(seconds / (days * 86400)).cast("string"), 6, "0")
+        (rows.withColumn("period", number).repartition("period", F.pmod(F.xxhash64(*rows.columns), F.lit(16)))
+             .write.partitionBy("period").mode("errorifexists").parquet(waiting))
+    stream = (spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true").parquet(_made(spark, arrived)))
+    if list_subfolders(spark, arrived):
+        yield stream
+    for name in list_subfolders(spark, waiting):
+        _move(spark, f"{waiting}/{name}", f"{arrived}/{name.replace('=', '-')}")
+        yield stream
+
+
+def _made(spark: SparkSession, folder: str) -> str:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
+    return folder
+
+
+def _move(spark: SparkSession, old: str, new: str) -> None:
+    here, there = (spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p) for p in (old, new))
+    if not here.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(here, there):
+        raise OSError(f"could not move {old} to {new}")

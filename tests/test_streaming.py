@@ -87,6 +87,15 @@ def test_stored_plays_are_replayed_in_order_of_arrival(spark, scratch_dir):
     assert sorted((r.window_start.day, r.plays) for r in out) == [(d, 1) for d in range(1, 29)]
 
 
+def test_replay_does_not_depend_on_the_number_of_rows(spark, scratch_dir):
+    plays = spark.read.parquet(folder("sf0.001") + "/plays.parquet").where("logged_at < '2024-05-01'")
+    once, tenfold = (
+        {r.window_start: r.plays for r in counts.replay_late_plays_by_hour(spark, rows, os.path.join(scratch_dir, name)).collect()}
+        for name, rows in (("once", plays), ("tenfold", plays.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(10)))))))
+    assert tenfold == {hour: 10 * n for hour, n in once.items()}
+    assert 0 < sum(once.values()) < plays.count()
+
+
 def test_new_tracks_count_for_earlier_plays(spark, scratch_dir):
     landing, location = os.path.join(scratch_dir, "plays"), os.path.join(scratch_dir, "job")
     _land(spark, [("x",), ("y",), ("x",)], landing, "content_id string")
