@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from sparkfold.llm.columns import boxed, unboxed
+from sparkfold.llm.saved import saved
 from sparkfold.tables import read_table
 
 ASCII_SPACES = " \t\n\x0b\f\r"
@@ -54,8 +55,9 @@ def drop_shared_lines(documents: DataFrame, min_chars: int = 40, min_docs: int =
                    .select("id", "body_hash", "pos", line_key(F.col("line")).alias("key"))
                    .where(F.length("key") >= min_chars)
                    .select("id", "body_hash", "pos", F.xxhash64("key").alias("h1"), F.hash("key").alias("h2")))
-    shared = (lines.groupBy("h1", "h2").agg(F.count_distinct("id").alias("docs"), F.max("id").alias("keeper"))
-                   .where(F.col("docs") >= min_docs).select("h1", "h2", "keeper"))
+    # Written first: Spark can split a very common line's part of the join only if neither side is an aggregate.
+    shared = saved(lines.groupBy("h1", "h2").agg(F.count_distinct("id").alias("docs"), F.max("id").alias("keeper"))
+                        .where(F.col("docs") >= min_docs).select("h1", "h2", "keeper"), "shared_lines")
     # Identical rows lose the same lines, so positions are gathered per document id and text.
     dropped = (lines.join(shared, ["h1", "h2"]).where(~F.col("id").eqNullSafe(F.col("keeper")))
                     .groupBy("id", "body_hash").agg(F.sort_array(F.collect_set("pos")).alias("dropped")))
