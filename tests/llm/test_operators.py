@@ -2,11 +2,12 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from sparkfold.llm.chat import chat_digest, chat_examples, escaped, unescaped
-from sparkfold.llm.decontamination import drop_leaked, find_test_items
+from sparkfold.llm.decontamination import align, drop_leaked, find_test_items
 from sparkfold.llm.language_model import score_texts
 from sparkfold.llm.licenses import find_licenses
 from sparkfold.llm.line_dedup import drop_shared_lines
@@ -78,6 +79,28 @@ def test_frequent_edited_copies_are_found(spark):
     assert find_test_items(texts, bench).where("score > 0.7").count() == 61
 
 
+def test_finds_equal_an_alignment_of_everything_with_everything(spark):
+    rng = random.Random(3)
+    items = [[rng.choice(WORDS) for _ in range(n)] for n in (3, 5, 8, 12, 20, 35, 60, 90, 200, 400)]
+    texts = [[rng.choice(WORDS) for _ in range(rng.choice([0, 2, 30, 300]))] for _ in range(40)]
+    for text in texts[:30]:
+        copy = list(rng.choice(items))
+        for _ in range(len(copy) // 12):
+            at = rng.randrange(len(copy))
+            copy[at:at + rng.choice([0, 1, 2])] = rng.choice([[], ["edited"], ["edited", "words"]])
+        at = rng.randrange(len(text) + 1)
+        text[at:at] = copy
+    words = {w: i for i, w in enumerate([*WORDS, "edited", "words"])}
+    codes = [[np.array([words[w] for w in t], np.uint64) for t in side] for side in (texts, items)]
+    pairs = [(t, i) for t in range(len(texts)) for i in range(len(items))]
+    scores = align([codes[0][t] for t, _ in pairs], [codes[1][i] for _, i in pairs])
+    expected = {p: s for p, s in zip(pairs, scores.tolist()) if s >= max(0.5, min(8 / len(items[p[1]]), 1))}
+    tables = [spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(side)], f"{name} long, text string")
+              for side, name in ((texts, "doc_id"), (items, "item_id"))]
+    found = {(r.doc_id, r.item_id): r.score for r in find_test_items(*tables).collect()}
+    assert len(expected) >= 25 and found == pytest.approx(expected)
+
+
 def test_short_items_are_found_whole_only(spark):
     texts = spark.createDataFrame([(1, "It was one of the reasons why the shop closed early last year."), (2, "So name one of the planets now")],
                                   "doc_id long, text string")
