@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
+BATCH, CELLS = 1024, 1 << 22  # sequences worked on in step, and the cells of their table
 
 class Model(NamedTuple):
     """Probabilities of the first state, of the next state by state, and of each class by state."""
@@ -31,12 +33,23 @@ def padded(sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return table, np.searchsorted(-lengths, -np.arange(len(table)), "left")
 
 
-def log_likelihoods(model: Model, sequences: list[np.ndarray], batch: int = 1024) -> np.ndarray:
+def batches(sequences: list[np.ndarray]) -> Iterator[np.ndarray]:
+    """Places of the sequences, longest first, in batches whose padded tables are of bounded size.
+
+    A sequence longer than the bound is a batch of its own.
+    """
+    order = np.argsort([-len(s) for s in sequences], kind="stable")
+    at = 0
+    while at < len(order):
+        size = min(max(CELLS // max(len(sequences[order[at]]), 1), 1), BATCH)
+        yield order[at:at + size]
+        at += size
+
+
+def log_likelihoods(model: Model, sequences: list[np.ndarray]) -> np.ndarray:
     """Natural logarithm of each whole sequence's probability, by the scaled forward recursion."""
     out = np.zeros(len(sequences))
-    order = np.argsort([-len(s) for s in sequences], kind="stable")
-    for at in range(0, len(order), batch):
-        own = order[at:at + batch]
+    for own in batches(sequences):
         table, active = padded([sequences[i] for i in own])
         total, alpha = np.zeros(len(own)), np.tile(model.first, (len(own), 1))
         for t, n in enumerate(active.tolist()):
@@ -48,13 +61,12 @@ def log_likelihoods(model: Model, sequences: list[np.ndarray], batch: int = 1024
     return out
 
 
-def expected_counts(model: Model, sequences: list[np.ndarray], batch: int = 1024) -> Model:
+def expected_counts(model: Model, sequences: list[np.ndarray]) -> Model:
     """Baum-Welch counts of first states, moves and emissions, summed over the sequences."""
     first, move, emit = (np.zeros_like(part) for part in model)
     states = len(first)
-    order = np.argsort([-len(s) for s in sequences], kind="stable")
-    for at in range(0, len(order), batch):
-        table, active = padded([sequences[i] for i in order[at:at + batch]])
+    for own in batches(sequences):
+        table, active = padded([sequences[i] for i in own])
         n_all = table.shape[1]
         alphas, scales = np.zeros((len(table), n_all, states)), np.ones((len(table), n_all))
         alpha = np.tile(model.first, (n_all, 1))

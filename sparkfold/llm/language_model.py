@@ -131,8 +131,9 @@ def train(encoded: DataFrame, vocabulary: Vocabulary, states: int = 8, passes: i
           first_passes: int = 15) -> Model:
     """Baum-Welch over all encoded training texts.
 
-    The model starts from a few passes over a sample of ``first_texts`` texts; each of the
-    ``passes`` that follow counts over the whole training corpus.
+    The model starts from a few passes over a sample of ``first_texts`` texts, of which the first
+    windows are taken, eight a text on average; each of the ``passes`` that follow counts over
+    the whole training corpus.
     """
     sample = encoded.select("classes").orderBy(F.xxhash64("classes")).limit(first_texts).toArrow()["classes"]
     windows = _windows(_sequences(sample))[:8 * first_texts]

@@ -10,7 +10,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from sparkfold.llm.decontamination import align
-from sparkfold.llm.hmm import Model, expected_counts, log_likelihoods
+from sparkfold.llm.hmm import CELLS, Model, batches, expected_counts, log_likelihoods
 from sparkfold.llm.license_texts import TEMPLATES
 from sparkfold.llm.licenses import license_finder, text_bigrams
 from sparkfold.llm.near_dedup import sketches
@@ -80,6 +80,14 @@ def test_hidden_markov_probabilities_match_all_state_paths():
         assert np.allclose(expected, found)
 
 
+def test_a_million_words_beside_short_texts_take_little_memory():
+    sequences = [np.zeros(1_000_000, np.uint16), *[np.ones(3, np.uint16)] * 2000]
+    model = Model(np.array([0.5, 0.5]), np.full((2, 2), 0.5), np.full((2, 2), 0.5))
+    sizes = [len(own) * len(sequences[own[0]]) for own in batches(sequences)]
+    assert max(sizes) <= CELLS and sorted(np.concatenate(list(batches(sequences)))) == list(range(2001))
+    assert np.allclose(log_likelihoods(model, sequences[1:]), 3 * np.log(0.5))
+
+
 def test_alignment_matches_the_textbook_table():
     rng = random.Random(5)
     for _ in range(30):
