@@ -19,9 +19,12 @@ from sparkfold.tables import read_table
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Without short, repetitive or incompressible texts."""
-    bands = fit_bands(docs, read_table(spark, sf_dir, "labels"))
-    return judge_quality(docs, bands=bands).where("kept").select(*docs.columns)
+    """Without empty, repetitive or incompressible texts.
+
+    Most short texts are good ones, so length alone rejects none: limits for their size tell.
+    """
+    bands = fit_bands(docs, read_table(spark, sf_dir, "labels"), min_words=1)
+    return judge_quality(docs, min_words=1, bands=bands).where("kept").select(*docs.columns)
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
