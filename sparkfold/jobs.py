@@ -21,7 +21,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sparkfold.plans import (charts, deliveries, dimensions, enriched, integrity, mart_exports, plays, recommendations,
+from sparkfold.plans import (charts, cube, deliveries, dimensions, enriched, integrity, mart_exports, plays, recommendations,
                              retail, search, subscriptions, taxi, tpch, transit, words)
 from sparkfold.session import path_exists
 from sparkfold.sources import sinks, spool, tbl, text_files
@@ -243,6 +243,7 @@ TABLE_REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "daily_active_listeners_approx": plays.daily_active_listeners_approx,
     "plays_by_location_country": plays.plays_by_location_country,
     "enriched_plays": enriched.enriched_plays,
+    "mart_cube": cube.mart_cube,
     "recommended_tracks": recommendations.recommended_tracks,
     "grid_star_join": plays.grid_star_join,
     "plays_per_day": plays.plays_per_day,

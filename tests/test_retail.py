@@ -35,16 +35,13 @@ def test_order_matches_duckdb(spark, query, sql, scale):
     tables = folder(scale)
     got = spark_rows(query(spark, tables))
     want = duckdb_rows(sql, tables)
-    if query is retail.customers_by_profit:
-        # Profit totals are double sums; compare the order of ids and the values with a tolerance.
-        assert [r[0] for r in got] == [r[0] for r in want] or _ties_only(got, want)
-        assert_rows_equal(got, want)
-    else:
-        assert_rows_equal(got, want, ordered=True)
+    assert_rows_equal(got, want, ordered=query is not retail.customers_by_profit)
 
 
-def _ties_only(got, want):
-    return sorted(r[0] for r in got) == sorted(r[0] for r in want)
+def test_customers_come_by_falling_profit(spark):
+    rows = [("b", "B", 2.0), ("a", "A", 1.0), ("c", "C", -4.0), ("a", "A2", 1.0), ("d", "D", 8.5), ("d", "D", -1.5)]
+    lines = spark.createDataFrame(rows, "customer_id string, customer_name string, profit double")
+    assert spark_rows(retail.customers_by_profit_of(lines)) == [("d", "D", 7.0), ("a", "A2", 2.0), ("b", "B", 2.0), ("c", "C", -4.0)]
 
 
 def test_dates_compare_as_dates(spark):
