@@ -71,7 +71,8 @@ def grid_join(fact: DataFrame, dims: Sequence[tuple[DataFrame, str]], shares: Se
                                          + offset).cast("int"))
                      .drop("_copy")
                      .repartition(n_parts, _CELL))
-        out = out.join(placed, [_CELL, key], "inner")
+        # Spark's size estimate leaves the copies out, so it might broadcast a dimension that outgrows the driver.
+        out = out.join(placed.hint("merge"), [_CELL, key], "inner")
     return out.drop(_CELL)
 
 

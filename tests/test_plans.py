@@ -33,6 +33,13 @@ def test_grid_join_shuffles_each_table_once(spark):
     assert "CartesianProduct" not in plan
 
 
+def test_grid_join_broadcasts_no_copied_dimension(spark):
+    """Small files hold many rows, and the grid copies each one: too much for a broadcast."""
+    tables = folder("sf0.001")
+    p, t, l = (spark.read.parquet(f"{tables}/{n}.parquet") for n in ("plays", "tracks", "listeners"))
+    assert "Broadcast" not in _plan(plays.grid_star_join_of(p, t, l, (3, 2)))
+
+
 @pytest.mark.parametrize("report", [words.top_words, retail.top_lines_by_profit,
                                     retail.top_customers_by_profit, taxi.trip_busiest_days])
 def test_top_k_plans_take_ordered(spark, report):
