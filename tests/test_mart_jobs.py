@@ -4,6 +4,7 @@ import datetime
 import os
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from sparkfold import jobs
@@ -58,6 +59,14 @@ def test_busiest_listener_is_dealt_over_tasks(spark):
             spark.conf.set(key, value)
 
 
+@pytest.mark.parametrize("report", [enriched.enriched_plays])
+def test_copied_dimensions_are_not_broadcast(spark, report):
+    """Small files hold many rows, and each is copied for the busiest keys: too much for a broadcast."""
+    plan = report(spark, folder("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "_copy" in line and "Join" in line]
+    assert joins and not [line for line in joins if "Broadcast" in line]
+
+
 def test_track_that_returns_to_the_chart(spark, scratch_dir):
     weeks = ["2024-01-01", "2024-01-07", "2024-01-08", "2024-01-22", "2024-01-29"]
     rows = [play("u", "a", d) for d in weeks for _ in range(2)] + [play("u", "b", "2024-01-15"), play("u", "b", "2024-01-22")]
