@@ -16,6 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sparkfold.llm.columns import boxed, unboxed
+from sparkfold.llm.saved import saved
 from sparkfold.llm.text_batches import (IS_SPACE, Texts, Words, find_words, mix, per_text, span_hashes,
                                         text_blocks, window_hashes)
 from sparkfold.tables import read_table
@@ -161,29 +162,32 @@ def judge_quality(documents: DataFrame, min_words: int = 50, max_repeat_percent:
                                              "base_failed": failed, "kept": ~failed & F.col("m.in_limits")})
 
 
-def fit_bands(documents: DataFrame, labels: DataFrame, max_texts: int = 20_000, min_class: int = 20,
-              min_words: int = 50, doc_id: str = "doc_id", text: str = "text") -> tuple[Band, ...]:
-    """Limits drawn from the corpus itself: from its documents that ``labels`` gives the ``quality`` 1.
+def fit_bands(documents: DataFrame, labels: DataFrame, min_class: int = 20, min_words: int = 50,
+              doc_id: str = "doc_id", text: str = "text") -> tuple[Band, ...]:
+    """Limits drawn from the corpus itself: from all its documents that ``labels`` gives the ``quality`` 1.
 
     Around every half power of two in size, the lowest is the 1 % quantile of the compressed shares,
-    less their trend within the class, and the highest a tenth above the greatest. Only sizes and
-    shares of at most ``max_texts`` labelled ids are gathered. Classes of fewer than ``min_class``
-    texts are left to their neighbours; without any, ``BANDS`` hold. ``min_words`` is that of the
-    judgement to come, so that shorter texts have limits where they may stay.
+    less their trend within the class, to four decimals, and the highest a tenth above the greatest.
+    Only the limits are gathered. Classes of fewer than ``min_class`` texts are left to their
+    neighbours; without any, ``BANDS`` hold. ``min_words`` is that of the judgement to come, so that
+    shorter texts have limits where they may stay.
     """
-    ids = (labels.where("quality = 1").select(F.col("doc_id").alias("_good")).distinct()
-           .orderBy(F.xxhash64("_good"), "_good").limit(max_texts))
-    good = documents.join(F.broadcast(ids), F.col(doc_id) == F.col("_good"), "left_semi").select(F.col(text).alias("text"))
-    shares = (judge_quality(good, min_words, chunk_bytes=1 << 40).where("not base_failed")
-              .select(F.octet_length("text").alias("size"), "ratio").toArrow())
-    size, ratio = np.log2(np.maximum(shares["size"].to_numpy(), 1)), shares["ratio"].to_numpy()
-    bands = []
-    for centre in np.unique(np.round(2 * size)) / 2:
-        near = np.abs(size - centre) <= 0.25
-        if near.sum() >= min_class:
-            away, own = size[near] - centre, ratio[near]
-            slope = np.cov(away, own)[0, 1] / max(np.var(away, ddof=1), 1e-9)
-            bands.append(Band(round(2 ** centre), float(np.quantile(own - slope * away, 0.01)), float(own.max() * 1.1)))
+    good = labels.where("quality = 1").select(F.col("doc_id").alias("_good"))
+    size = F.log2(F.greatest(F.octet_length("text"), F.lit(1)))
+    # Measured before the join, so that no texts are shuffled.
+    judged = judge_quality(documents.select(F.col(doc_id).alias("_id"), F.col(text).alias("text")), min_words,
+                           chunk_bytes=1 << 40).where("not base_failed").select("_id", size.alias("size"), "ratio")
+    shares = saved(judged.join(good, F.col("_id") == F.col("_good"), "left_semi")
+                   .withColumn("centre", F.rint(2 * F.col("size")) / 2)
+                   .select("centre", (F.col("size") - F.col("centre")).alias("away"), "ratio"), "compressed_shares")
+    slope = F.covar_samp("away", "ratio") / F.greatest(F.var_samp("away"), F.lit(1e-9))
+    classes = (shares.groupBy("centre").agg(F.count("*").alias("texts"), F.coalesce(slope, F.lit(0.0)).alias("slope"),
+                                            F.max("ratio").alias("greatest")).where(F.col("texts") >= min_class))
+    # Equal rounded shares are counted first, so a class has some thousands of them whatever its size.
+    level = F.round(F.col("ratio") - F.col("slope") * F.col("away"), 4).alias("level")
+    limits = (shares.join(F.broadcast(classes), "centre").groupBy("centre", "greatest", level).agg(F.count("*").alias("n"))
+              .groupBy("centre", "greatest").agg(F.percentile("level", 0.01, F.col("n")).alias("lowest")).orderBy("centre"))
+    bands = [Band(round(2 ** r.centre), r.lowest, r.greatest * 1.1) for r in limits.collect()]
     if not bands:
         return BANDS
     # Outside the sizes seen, limits widen: short texts compress worse, long ones better.

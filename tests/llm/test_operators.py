@@ -146,6 +146,27 @@ def test_quality_limits_follow_the_labelled_texts(spark):
     assert fit_bands(rows, labels.limit(0)) == BANDS
 
 
+@pytest.fixture(scope="module")
+def many_good_texts(spark):
+    """Made-up texts of few words, all good; one of them, 11, is of random characters and so compresses far less."""
+    rng = random.Random(5)
+    noise = " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", k=7)) for _ in range(60))
+    words = F.array(*map(F.lit, WORDS))
+    text = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(70)), lambda i: F.get(words, F.pmod(F.hash("id", i), F.lit(100)))), " ")
+    return spark.range(24_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") == 11, noise).otherwise(text).alias("text"))
+
+
+def test_quality_limits_are_drawn_from_every_labelled_text(many_good_texts):
+    labels = many_good_texts.select("doc_id", F.lit(1).alias("quality"))
+    band = fit_bands(many_good_texts, labels)[1]
+    rows = judge_quality(many_good_texts).select("ratio", F.octet_length("text").alias("size")).collect()
+    ratio, away = np.array([r.ratio for r in rows]), np.log2([r.size for r in rows]) - 9
+    assert band.size == 512 and np.abs(away).max() < 0.25
+    slope = np.cov(away, ratio)[0, 1] / np.var(away, ddof=1)
+    assert band.highest == pytest.approx(ratio.max() * 1.1)
+    assert band.lowest == pytest.approx(np.quantile(ratio - slope * away, 0.01), abs=1e-4)
+
+
 def test_toxicity_learns_from_labels(spark, documents, nothing):
     # Made up for the test: toxic words share a stem, and most of their endings were never seen in training.
     rng = random.Random(3)
