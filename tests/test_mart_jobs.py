@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkfold import jobs
-from sparkfold.plans import charts, deliveries, enriched, recommendations, search
+from sparkfold.plans import charts, cube, deliveries, enriched, recommendations, search
 from tests.conftest import assert_rows_equal, folder, spark_rows
 
 PLAYS = ("id_date string, id_time string, user_id string, location_id string, source_id string, content_id string, "
@@ -59,7 +59,7 @@ def test_busiest_listener_is_dealt_over_tasks(spark):
             spark.conf.set(key, value)
 
 
-@pytest.mark.parametrize("report", [enriched.enriched_plays])
+@pytest.mark.parametrize("report", [enriched.enriched_plays, cube.mart_cube])
 def test_copied_dimensions_are_not_broadcast(spark, report):
     """Small files hold many rows, and each is copied for the busiest keys: too much for a broadcast."""
     plan = report(spark, folder("sf0.001"))._jdf.queryExecution().executedPlan().toString()
