@@ -59,7 +59,7 @@ def test_busiest_listener_is_dealt_over_tasks(spark):
             spark.conf.set(key, value)
 
 
-@pytest.mark.parametrize("report", [enriched.enriched_plays, cube.mart_cube])
+@pytest.mark.parametrize("report", [enriched.enriched_plays, cube.mart_cube, recommendations.recommended_tracks])
 def test_copied_dimensions_are_not_broadcast(spark, report):
     """Small files hold many rows, and each is copied for the busiest keys: too much for a broadcast."""
     plan = report(spark, folder("sf0.001"))._jdf.queryExecution().executedPlan().toString()
