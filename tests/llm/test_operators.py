@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_good_texts
 from sparkfold.llm.chat import chat_digest, chat_examples, escaped, unescaped
 from sparkfold.llm.decontamination import align, drop_leaked, find_test_items
 from sparkfold.llm.language_model import score_texts
@@ -148,12 +149,12 @@ def test_quality_limits_follow_the_labelled_texts(spark):
 
 @pytest.fixture(scope="module")
 def many_good_texts(spark):
-    """Made-up texts of few words, all good; one of them, 11, is of random characters and so compresses far less."""
+    """Made-up texts of few words, all good; one of them, 22921, is of random characters and so compresses far less."""
     rng = random.Random(5)
     noise = " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", k=7)) for _ in range(60))
     words = F.array(*map(F.lit, WORDS))
     text = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(70)), lambda i: F.get(words, F.pmod(F.hash("id", i), F.lit(100)))), " ")
-    return spark.range(24_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") == 11, noise).otherwise(text).alias("text"))
+    return spark.range(24_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") == 22921, noise).otherwise(text).alias("text"))
 
 
 def test_quality_limits_are_drawn_from_every_labelled_text(many_good_texts):
@@ -167,6 +168,11 @@ def test_quality_limits_are_drawn_from_every_labelled_text(many_good_texts):
     assert band.lowest == pytest.approx(np.quantile(ratio - slope * away, 0.01), abs=1e-4)
 
 
+def test_pipeline_keeps_a_rare_kind_of_good_text(spark, many_good_texts, scratch_dir):
+    many_good_texts.select("doc_id", F.lit(1).alias("quality")).write.parquet(f"{scratch_dir}/labels.parquet")
+    assert keep_good_texts(spark, many_good_texts, scratch_dir).where("doc_id = 22921").count() == 1
+
+
 def test_toxicity_learns_from_labels(spark, documents, nothing):
     # Made up for the test: toxic words share a stem, and most of their endings were never seen in training.
     rng = random.Random(3)
