@@ -67,6 +67,15 @@ def test_copied_dimensions_are_not_broadcast(spark, report):
     assert joins and not [line for line in joins if "Broadcast" in line]
 
 
+def test_recommendations_broadcast_no_listeners_or_tracks(spark, scratch_dir):
+    """Only the few places where a number of listeners begins are sent whole to every task."""
+    spark.createDataFrame([play("u", "a"), play("v", "b")], PLAYS).write.parquet(f"{scratch_dir}/plays.parquet")
+    spark.createDataFrame([("a", "title")], "content_id string, title string").write.parquet(f"{scratch_dir}/tracks.parquet")
+    plan = recommendations.recommended_tracks(spark, scratch_dir)._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "BroadcastHashJoin" in line]
+    assert joins and all("BroadcastHashJoin [listeners#" in line and "BuildRight" in line for line in joins)
+
+
 def test_track_that_returns_to_the_chart(spark, scratch_dir):
     weeks = ["2024-01-01", "2024-01-07", "2024-01-08", "2024-01-22", "2024-01-29"]
     rows = [play("u", "a", d) for d in weeks for _ in range(2)] + [play("u", "b", "2024-01-15"), play("u", "b", "2024-01-22")]
